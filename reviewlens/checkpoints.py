@@ -8,24 +8,33 @@ there survives the loss of any executor, unlike a local checkpoint.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a session
+    running in local mode, where every task shares one machine, gets a new private
+    folder when none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="reviewlens-checkpoints-")
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster "
-            "(or call sparkContext.setCheckpointDir) before running this job"
+            "before running this job"
         )
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

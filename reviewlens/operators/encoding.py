@@ -69,7 +69,8 @@ def encode_ids(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFr
     """
     u = users.select(F.col("id").alias("reviewerID"), F.col("idx").alias("user_idx"))
     i = items.select(F.col("id").alias("asin"), F.col("idx").alias("item_idx"))
-    return ratings.join(u, "reviewerID").join(i, "asin")
+    encoded = ratings.join(u, "reviewerID").join(i, "asin")
+    return encoded.select(*ratings.columns, "user_idx", "item_idx")
 
 
 _VALID = """SELECT asin, overall, reviewerID, unixReviewTime FROM reviews

@@ -88,3 +88,43 @@ def global_mean_baseline_rmse(train: DataFrame, scored: DataFrame) -> DataFrame:
     err = mean - F.col("overall")
     stats = scored.agg(F.count("*").alias("n"), F.avg(err * err).alias("_mse"))
     return stats.select(mean.alias("mean_train"), "n", F.sqrt("_mse").alias("rmse"))
+
+
+def _sql():
+    from reviewlens.operators.sampling import SAMPLE_BUCKET_SQL, SPLIT_BUCKET_SQL
+    from reviewlens.operators.scoring import STAND_IN_CTES_SQL
+
+    w = f"WITH {STAND_IN_CTES_SQL}"
+    valid = """SELECT asin, overall, reviewerID, unixReviewTime FROM reviews
+      WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)"""
+    split = f"""WITH v AS (SELECT *, {SPLIT_BUCKET_SQL} AS bucket FROM ({valid})),
+      train AS (SELECT * FROM v WHERE bucket < 8000), test AS (SELECT * FROM v WHERE bucket >= 8000)"""
+    sampled = f"(SELECT * FROM predicted WHERE {SAMPLE_BUCKET_SQL} < 100)"
+    return {
+        "prediction_pairs": f"{w} SELECT overall, prediction FROM predicted",
+        "prediction_errors": f"""{w} SELECT asin, reviewerID, unixReviewTime, overall, prediction,
+            prediction - overall AS error FROM predicted""",
+        "prediction_rmse": f"{w} SELECT count(*) AS n, sqrt(avg((prediction - overall) ^ 2)) AS rmse FROM predicted",
+        "predicted_vs_actual": f"""{w} SELECT overall, count(*) AS n, avg(prediction) AS mean_prediction,
+            min(prediction) AS min_prediction, max(prediction) AS max_prediction FROM predicted GROUP BY overall""",
+        "error_histogram": f"""{w} SELECT floor((prediction - overall) / 0.25) * 0.25 AS bin_start,
+            (floor((prediction - overall) / 0.25) + 1) * 0.25 AS bin_end, count(*) AS prediction_count
+            FROM predicted GROUP BY ALL""",
+        "sample_predictions": f"{w} SELECT asin, reviewerID, unixReviewTime, overall, prediction FROM {sampled}",
+        "sampled_prediction_diagnostics": f"""{w} SELECT overall, count(*) AS n, avg(prediction) AS mean_prediction,
+            min(prediction) AS min_prediction, max(prediction) AS max_prediction FROM {sampled} GROUP BY overall""",
+        "drop_cold_start": f"""{split} SELECT asin, overall, reviewerID, unixReviewTime FROM test
+            WHERE reviewerID IN (SELECT reviewerID FROM train) AND asin IN (SELECT asin FROM train)""",
+        "cold_start_report": f"""{split}, f AS (
+            SELECT reviewerID NOT IN (SELECT reviewerID FROM train) AS cu, asin NOT IN (SELECT asin FROM train) AS ci FROM test)
+            SELECT count(*) AS n_test, count(*) FILTER (WHERE cu) AS cold_user, count(*) FILTER (WHERE ci) AS cold_item,
+                   count(*) FILTER (WHERE cu OR ci) AS cold_any, count(*) FILTER (WHERE NOT cu AND NOT ci) AS n_scored FROM f""",
+        "global_mean_baseline_rmse": f"""{split}, s AS (SELECT * FROM test
+            WHERE reviewerID IN (SELECT reviewerID FROM train) AND asin IN (SELECT asin FROM train))
+            SELECT (SELECT avg(overall) FROM train) AS mean_train, count(*) AS n,
+                   CASE WHEN count(*) > 0 THEN sqrt(avg(((SELECT avg(overall) FROM train) - overall) ^ 2)) END AS rmse FROM s""",
+    }
+
+
+# DuckDB references for the evaluation queries over the stand-in model and the split, by query name.
+EVALUATION_SQL = _sql()

@@ -54,7 +54,8 @@ def drop_cold_start(test: DataFrame, train: DataFrame, user_col="reviewerID", it
     """
     users = train.select(user_col).distinct()
     items = train.select(item_col).distinct()
-    return test.join(users, user_col, "left_semi").join(items, item_col, "left_semi")
+    kept = test.join(users, user_col, "left_semi").join(items, item_col, "left_semi")
+    return kept.select(*test.columns)
 
 
 def predict_ratings(
@@ -225,3 +226,52 @@ def recommendation_table(lists: DataFrame, users: DataFrame, items: DataFrame) -
         F.col("rec.rating").cast("double").alias("score"),
     )
     return decode_recommendations(flat, users, items)
+
+
+def _stand_in_sql() -> str:
+    from reviewlens.operators.encoding import ENCODED_CTES_SQL
+    from reviewlens.operators.sampling import SPLIT_BUCKET_SQL
+
+    return f"""{ENCODED_CTES_SQL},
+split AS (SELECT *, {SPLIT_BUCKET_SQL} AS bucket FROM encoded),
+train AS (SELECT * FROM split WHERE bucket < 8000),
+test AS (SELECT * FROM split WHERE bucket >= 8000),
+scored AS (
+  SELECT * FROM test
+  WHERE reviewerID IN (SELECT reviewerID FROM train) AND asin IN (SELECT asin FROM train)),
+predicted AS (
+  SELECT *, (1 + CAST(user_idx % 4 AS DOUBLE) / 4) * (1 + CAST(item_idx % 5 AS DOUBLE) / 4)
+            + (CAST(user_idx % 3 AS DOUBLE) / 2) * (1 + CAST(item_idx % 2 AS DOUBLE) / 2) AS prediction
+  FROM scored),
+top5 AS (
+  SELECT * FROM (
+    SELECT u.user_idx, i.item_idx,
+           (1 + CAST(u.user_idx % 4 AS DOUBLE) / 4) * (1 + CAST(i.item_idx % 5 AS DOUBLE) / 4)
+           + (CAST(u.user_idx % 3 AS DOUBLE) / 2) * (1 + CAST(i.item_idx % 2 AS DOUBLE) / 2) AS score,
+           row_number() OVER (PARTITION BY u.user_idx ORDER BY
+             (1 + CAST(u.user_idx % 4 AS DOUBLE) / 4) * (1 + CAST(i.item_idx % 5 AS DOUBLE) / 4)
+             + (CAST(u.user_idx % 3 AS DOUBLE) / 2) * (1 + CAST(i.item_idx % 2 AS DOUBLE) / 2) DESC,
+             i.item_idx ASC) AS rank
+    FROM (SELECT DISTINCT user_idx FROM train) u CROSS JOIN (SELECT DISTINCT item_idx FROM train) i)
+  WHERE rank <= 5)"""
+
+
+# Scoring with the stand-in factors, in DuckDB: CTEs ``predicted`` (scored test rows with
+# their prediction) and ``top5`` (each trained user's five best trained items).
+STAND_IN_CTES_SQL = _stand_in_sql()
+
+PREDICT_RATINGS_SQL = f"""WITH {STAND_IN_CTES_SQL}
+SELECT asin, overall, reviewerID, unixReviewTime, user_idx, item_idx, prediction FROM predicted"""
+
+TOP_N_FROM_FACTORS_SQL = f"""WITH {STAND_IN_CTES_SQL}
+SELECT user_idx, list(struct_pack(item_idx := item_idx, rating := CAST(score AS FLOAT)) ORDER BY rank) AS recommendations
+FROM top5 GROUP BY user_idx"""
+
+RECOMMENDATION_TABLE_SQL = f"""WITH {STAND_IN_CTES_SQL}
+SELECT u.id AS reviewerID, CAST(t.rank AS INTEGER) AS rank, i.id AS asin, CAST(CAST(t.score AS FLOAT) AS DOUBLE) AS score
+FROM top5 t JOIN users u ON t.user_idx = u.idx JOIN items i ON t.item_idx = i.idx"""
+
+RECOMMENDATIONS_ALREADY_RATED_SQL = f"""WITH {STAND_IN_CTES_SQL}
+SELECT count(DISTINCT user_idx) AS n_users, count(*) AS n_recommendations,
+       count(*) FILTER (WHERE (user_idx, item_idx) IN (SELECT (user_idx, item_idx) FROM train)) AS already_rated
+FROM top5"""

@@ -243,3 +243,44 @@ def feed_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "merged_reviews")
     merge_feed(reviews, feed).write.parquet(out)
     return spark.read.parquet(out)
+
+
+RUN_REQUEST_VALIDATION_SQL = """
+WITH r AS (
+  SELECT run_id,
+         CASE WHEN dataset IS NULL OR dataset = '' THEN NULL WHEN suffix(dataset, '.json') THEN dataset
+              ELSE dataset || '.json' END AS dataset_file,
+         CAST(coalesce(num_predictions, 5) AS INTEGER) AS num_predictions,
+         CAST(coalesce("rows", 10) AS INTEGER) AS "rows",
+         coalesce("verbose", false) AS "verbose", coalesce(show_visualizations, false) AS show_visualizations
+  FROM run_requests),
+c AS (
+  SELECT *, CASE WHEN dataset_file IS NULL THEN 'missing dataset'
+    WHEN dataset_file NOT IN (SELECT source_file FROM reviews WHERE source_file IS NOT NULL) THEN 'unknown dataset'
+    WHEN num_predictions NOT BETWEEN 1 AND 20 THEN 'num_predictions out of range'
+    WHEN "rows" NOT BETWEEN 1 AND 5000 THEN 'rows out of range' END AS reason
+  FROM r)
+SELECT run_id, dataset_file, num_predictions, "rows", "verbose", show_visualizations, reason IS NULL AS accepted, reason FROM c
+"""
+
+
+def _merge_sql() -> str:
+    from reviewlens.sources.json_lines import FEED_RECORDS_SQL
+
+    fields = ", ".join(MERGED_FIELDS)
+    key_match = "r.reviewerID = w.reviewerID AND r.asin = w.asin AND r.unixReviewTime = w.unixReviewTime"
+    return f"""
+WITH w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY reviewerID, asin, unixReviewTime
+                                 ORDER BY arrived_at DESC, feed_offset DESC) AS rn
+    FROM ({FEED_RECORDS_SQL}) WHERE reason IS NULL)
+  WHERE rn = 1)
+SELECT {fields} FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM w WHERE {key_match})
+UNION ALL
+SELECT {fields} FROM w
+"""
+
+
+# Reviews with the feed merged in by review key, newest arrival winning (DuckDB).
+FEED_MERGE_UPSERT_SQL = _merge_sql()

@@ -144,3 +144,60 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     row of nulls (permissive mode), which the rating model later drops.
     """
     return spark.read.schema(REVIEW_SCHEMA).option("mode", "PERMISSIVE").json(path)
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    t = f"json_type(line, '$.{name}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(line, '$.{name}') END AS {name}"
+    if kind == "vote":
+        return (
+            f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(line, '$.{name}') "
+            f"WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.{name}') AS VARCHAR) END AS {name}"
+        )
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.{name}') AS DOUBLE) END AS {name}"
+    if kind == "bigint":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(line, '$.{name}') AS BIGINT) END AS {name}"
+    return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(line, '$.{name}') AS BOOLEAN) END AS {name}"
+
+
+_FIELD_KINDS = {
+    "asin": "string", "overall": "double", "reviewText": "string", "reviewTime": "string",
+    "reviewerID": "string", "reviewerName": "string", "summary": "string", "unixReviewTime": "bigint",
+    "verified": "boolean", "vote": "vote",
+}
+
+_LINE_REASON_SQL = """CASE WHEN line IS NULL OR regexp_matches(line, '^\\s*$') THEN 'blank'
+  WHEN NOT json_valid(line) THEN 'not json'
+  WHEN json_type(line) <> 'OBJECT' THEN 'not an object' END"""
+
+_RECORD_REASON_SQL = """CASE
+  WHEN coalesce(json_type(line, '$.asin'), 'NULL') = 'NULL' OR coalesce(json_type(line, '$.reviewerID'), 'NULL') = 'NULL'
+    OR coalesce(json_type(line, '$.overall'), 'NULL') = 'NULL' OR coalesce(json_type(line, '$.unixReviewTime'), 'NULL') = 'NULL'
+    THEN 'missing field'
+  WHEN json_type(line, '$.asin') <> 'VARCHAR' OR json_extract_string(line, '$.asin') = ''
+    OR json_type(line, '$.reviewerID') <> 'VARCHAR' OR json_extract_string(line, '$.reviewerID') = ''
+    OR json_type(line, '$.overall') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    OR json_type(line, '$.unixReviewTime') NOT IN ('UBIGINT', 'BIGINT') THEN 'bad field' END"""
+
+# Feed lines with their validity reason and the ten typed review fields (DuckDB).
+FEED_RECORDS_SQL = f"""
+SELECT feed_offset, arrived_at, source_file, line,
+       coalesce(line_reason, CASE WHEN line_reason IS NULL THEN {_RECORD_REASON_SQL} END) AS reason,
+       {", ".join(f"CASE WHEN line_reason IS NULL THEN {_typed_sql(n, k).rsplit(' AS ', 1)[0]} END AS {n}" for n, k in _FIELD_KINDS.items())}
+FROM (SELECT *, {_LINE_REASON_SQL} AS line_reason FROM review_feed)
+"""
+
+FEED_BAD_LINES_SQL = f"SELECT feed_offset, source_file, reason FROM ({FEED_RECORDS_SQL}) WHERE reason IS NOT NULL"
+
+_FIELDS_SQL = ", ".join(_FIELD_KINDS)
+
+PARSE_REVIEW_LINES_SQL = f"""
+SELECT {_FIELDS_SQL} FROM ({FEED_RECORDS_SQL}) WHERE reason IS NULL OR reason <> 'blank'
+"""
+
+REVIEW_FILE_INGEST_SQL = f"""
+SELECT feed_offset, source_file, {_FIELDS_SQL} FROM ({FEED_RECORDS_SQL})
+WHERE reason IS NULL OR reason NOT IN ('blank', 'not json', 'not an object')
+"""

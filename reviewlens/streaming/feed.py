@@ -63,6 +63,22 @@ def _run(query_writer, checkpoint: str) -> None:
 RECORD_COLUMNS = ["feed_offset", "arrived_at", "source_file"] + REVIEW_FIELDS
 
 
+def first_occurrences(spark: SparkSession, valid: DataFrame, accepted_root: str, batch_id: int, columns) -> DataFrame:
+    """Valid records of one micro-batch whose line text no earlier batch accepted.
+
+    Within the batch the lowest offset of each line wins; lines accepted by an
+    earlier batch (found by hash in ``accepted_root``) are dropped.  Reading only
+    batches before ``batch_id`` keeps a replayed batch from seeing its own output.
+    """
+    first = valid.groupBy("line_hash").agg(F.min_by(F.struct(*columns), F.col("feed_offset")).alias("r"))
+    first = first.select("line_hash", "r.*")
+    accepted = _read_if_present(spark, accepted_root)
+    if accepted is not None:
+        seen = accepted.where(F.col("batch_id") < batch_id).select("line_hash")
+        first = first.join(seen, "line_hash", "left_anti")
+    return first
+
+
 def ingest_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
     """Append every distinct valid feed record once, quarantining invalid lines.
 
@@ -79,13 +95,7 @@ def ingest_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
         bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
         bad.write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
         good = parsed.where(F.col("reason").isNull())
-        first = good.groupBy("line_hash").agg(
-            F.min_by(F.struct(*RECORD_COLUMNS), F.col("feed_offset")).alias("r")
-        ).select("line_hash", "r.*")
-        accepted = _read_if_present(spark, records_dir)
-        if accepted is not None:
-            seen = accepted.where(F.col("batch_id") < batch_id).select("line_hash")
-            first = first.join(seen, "line_hash", "left_anti")
+        first = first_occurrences(spark, good, records_dir, batch_id, RECORD_COLUMNS)
         first.write.mode("overwrite").parquet(_batch_path(out_dir, "records", batch_id))
 
     stream = feed_stream(spark, source, max_files_per_trigger)
@@ -197,21 +207,28 @@ def count_daily_items_with_cutoff(
 ) -> None:
     """Count records per item and review day, setting aside those that arrive too late.
 
-    A record is late when it arrives more than ``late_after_seconds`` after it was
-    written.  Late records go to a side output (``late``) as whole records; every
-    micro-batch also writes its counts per ``(asin, review_day, late)``.
+    A record is late when its first delivery arrives more than ``late_after_seconds``
+    after it was written.  Each micro-batch keeps the first occurrence of every new
+    line (``accepted``), writes the late ones whole to a side output (``late``) and
+    its counts per ``(asin, review_day, late)`` to ``counts``.
     """
-    records = _distinct_valid(feed_stream(spark, source, max_files_per_trigger))
+    accepted_dir = os.path.join(out_dir, "accepted")
     late = F.col("arrived_at") > F.timestamp_seconds(F.col("unixReviewTime") + F.lit(late_after_seconds))
-    flagged = records.withColumn("late", late).withColumn("review_day", review_day("unixReviewTime"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        side = batch.where("late").select("feed_offset", "arrived_at", "source_file", *REVIEW_FIELDS)
-        side.write.mode("overwrite").parquet(_batch_path(out_dir, "late", batch_id))
-        counts = batch.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
+        valid = parsed_stream(batch).where(F.col("reason").isNull())
+        first = first_occurrences(spark, valid, accepted_dir, batch_id, RECORD_COLUMNS)
+        first = first.withColumn("late", late).withColumn("review_day", review_day("unixReviewTime"))
+        first.write.mode("overwrite").parquet(_batch_path(out_dir, "accepted", batch_id))
+        written = spark.read.parquet(_batch_path(out_dir, "accepted", batch_id))
+        written.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
+            _batch_path(out_dir, "late", batch_id)
+        )
+        counts = written.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
         counts.write.mode("overwrite").parquet(_batch_path(out_dir, "counts", batch_id))
 
-    _run(flagged.writeStream.foreachBatch(write_batch), checkpoint)
+    stream = feed_stream(spark, source, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -256,3 +273,29 @@ def current_store(spark: SparkSession, reviews: DataFrame, store_dir: str) -> Da
     winners = log.where(F.col("batch_id") == last).select(*MERGED_FIELDS)
     kept = reviews.join(winners.select(*REVIEW_KEY), REVIEW_KEY, "left_anti").select(*MERGED_FIELDS)
     return kept.unionByName(winners)
+
+
+def _stream_sql() -> dict[str, str]:
+    from reviewlens.sources.json_lines import FEED_RECORDS_SQL
+
+    fields = ", ".join(REVIEW_FIELDS)
+    firsts = f"""WITH v AS (SELECT * FROM ({FEED_RECORDS_SQL}) WHERE reason IS NULL),
+      f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line ORDER BY feed_offset) AS rn FROM v) WHERE rn = 1)"""
+    return {
+        "feed_stream_ingest": f"{firsts} SELECT feed_offset, arrived_at, source_file, {fields} FROM f",
+        "stream_item_review_counts": f"{firsts} SELECT asin, count(*) AS review_count FROM f GROUP BY asin",
+        "stream_top_items": f"""{firsts} SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, asin) AS INTEGER) AS rank,
+            asin, count(*) AS review_count FROM f GROUP BY asin ORDER BY rank LIMIT 10""",
+        "stream_hourly_arrivals": f"""SELECT source_file, to_timestamp(floor(epoch(arrived_at) / 3600) * 3600) AS window_start,
+            count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+            count(*) FILTER (WHERE reason IS NOT NULL) AS invalid_lines
+            FROM ({FEED_RECORDS_SQL}) GROUP BY ALL""",
+        "stream_daily_item_counts_with_cutoff": f"""{firsts}
+            SELECT asin, CAST(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS DATE) AS review_day,
+                   epoch(arrived_at) > unixReviewTime + {LATE_AFTER_SECONDS} AS late, count(*) AS records
+            FROM f GROUP BY ALL""",
+    }
+
+
+# DuckDB references for the final results of the feed streams, by query name.
+STREAM_SQL = _stream_sql()

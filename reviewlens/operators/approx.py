@@ -1,8 +1,8 @@
 """Approximate profiles that stay cheap at any scale.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-summaries; both are merged map-side, so a shuffle carries one small sketch per
-key and task instead of raw rows.
+Table-wide distinct counts use HyperLogLog++ sketches and per-item quantiles use
+Greenwald-Khanna summaries; both are merged map-side, so a shuffle carries one
+small sketch per key and task instead of raw rows.
 """
 
 from __future__ import annotations
@@ -18,10 +18,18 @@ DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_reviewers_per_item(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct reviewers per item."""
+def approx_distinct_reviewers_per_item(reviews: DataFrame) -> DataFrame:
+    """Estimated distinct reviewers per item, as the distinct 64-bit hashes of reviewer IDs.
+
+    A dense HyperLogLog sketch per item is larger than the few IDs a long-tail item
+    has and cannot count small items exactly, so this counts distinct
+    ``(item, hash(reviewer))`` pairs instead: exact up to 64-bit hash collisions.
+    The first aggregation is keyed by the pair, so even the most popular item's
+    reviewers spread over all partitions; the second is a map-side partial count.
+    """
     rows = reviews.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull())
-    return rows.groupBy("asin").agg(F.approx_count_distinct("reviewerID", rsd).alias("est_reviewers"))
+    pairs = rows.select("asin", F.xxhash64("reviewerID").alias("_h")).distinct()
+    return pairs.groupBy("asin").agg(F.count("*").alias("est_reviewers"))
 
 
 def approx_item_rating_quartiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

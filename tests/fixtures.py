@@ -46,3 +46,14 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     return out.getvalue()
+
+
+def row_bag(df):
+    """Rows as a multiset, with NaN made comparable."""
+    import collections
+    import math
+
+    def fix(v):
+        return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+    return collections.Counter(tuple(fix(v) for v in r) for r in df.collect())

@@ -5,9 +5,9 @@ ID is numbered by frequency (count descending, then ID ascending in binary order
 the order a string indexer fitted on all valid ratings would give.
 
 Numbering is distributed: the counts are range-partitioned and sorted, every row
-learns its partition and its position there, the result is checkpointed so every
-later pass sees the same partition boundaries, and a small table of per-partition
-offsets (one row per partition) turns positions into global numbers.  No step
+is tagged with its partition and its position there, the tagged rows are written
+once to the shared checkpoint folder, and a small table of per-partition offsets
+(one row per partition) turns positions into global numbers.  No step
 gathers the IDs on the driver or in one task.
 """
 
@@ -16,32 +16,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.checkpoints import checkpoint_root
+from reviewlens.checkpoints import work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def dense_rank_ids(counts: DataFrame, id_col: str = "id", count_col: str = "n") -> DataFrame:
-    """Number rows ``0..k-1`` by ``count_col`` descending, then ``id_col`` ascending."""
-    checkpoint_root(counts.sparkSession)
-    ordered = counts.orderBy(F.desc(count_col), F.asc(id_col)).withColumn(
+def dense_rank_ids(counts: DataFrame, id_col: str = "id", count_col: str = "n", side_col: str | None = None) -> DataFrame:
+    """Number rows ``0..k-1`` by ``count_col`` descending, then ``id_col`` ascending.
+
+    With ``side_col`` the numbering restarts at 0 for every value of that column, so
+    several dictionaries share one sort and one write.
+    """
+    spark = counts.sparkSession
+    sides = [side_col] if side_col else []
+    ordered = counts.orderBy(*sides, F.desc(count_col), F.asc(id_col)).withColumn(
         "_tag", F.monotonically_increasing_id()
     )
-    # Reliable checkpoint: the sampled range boundaries must not change between the
-    # pass that sizes partitions and the pass that numbers rows.
-    ordered = ordered.checkpoint(eager=True)
-    tagged = ordered.select(
+    # The sorted rows are written once with their tag (partition and position), so
+    # every later pass reads the same numbering, whatever the range boundaries of a
+    # recomputation would have been.
+    path = work_dir(spark, "dictionary")
+    ordered.write.parquet(path)
+    tagged = spark.read.parquet(path).select(
+        *sides,
         id_col,
         count_col,
         F.shiftright("_tag", _POSITION_BITS).alias("_part"),
         (F.col("_tag").bitwiseAND((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
-    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_size"))
-    # One row per partition, so a single-partition running sum is bounded by the partition count.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select(id_col, count_col, (F.col("_offset") + F.col("_pos")).cast("int").alias("idx"))
+    # A sorted partition can hold the end of one side and the start of the next, so
+    # positions count from the side's first row in the partition.
+    sizes = tagged.groupBy(*sides, "_part").agg(F.count("*").alias("_size"), F.min("_pos").alias("_first"))
+    # One row per sorted partition and side, so this running sum is bounded by the partition count.
+    before = Window.partitionBy(*sides).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *sides, "_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = tagged.join(F.broadcast(offsets), [*sides, "_part"])
+    idx = F.col("_offset") + F.col("_pos") - F.col("_first")
+    return numbered.select(*sides, id_col, count_col, idx.cast("int").alias("idx"))
 
 
 def id_dictionary(ratings: DataFrame, column: str) -> DataFrame:
@@ -50,6 +63,17 @@ def id_dictionary(ratings: DataFrame, column: str) -> DataFrame:
     return dense_rank_ids(counts)
 
 
+def dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """User and item dictionaries from one pass: ``(users, items)``, each ``(id, n, idx)``."""
+    users = ratings.groupBy(F.col("reviewerID").alias("id")).agg(F.count("*").alias("n"))
+    items = ratings.groupBy(F.col("asin").alias("id")).agg(F.count("*").alias("n"))
+    both = users.withColumn("side", F.lit(0)).unionByName(items.withColumn("side", F.lit(1)))
+    numbered = dense_rank_ids(both, side_col="side")
+    users_out = numbered.where(F.col("side") == 0).select("id", "n", "idx")
+    items_out = numbered.where(F.col("side") == 1).select("id", "n", "idx")
+    return users_out, items_out
+
+
 def user_dictionary(ratings: DataFrame) -> DataFrame:
     """Dense numbering of reviewers, most active first."""
     return id_dictionary(ratings, "reviewerID")

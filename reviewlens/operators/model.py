@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,13 @@ def fit_recommender(
         ratingCol="overall",
         coldStartStrategy="drop",
     )
-    return als.fit(train.select("user_idx", "item_idx", "overall"))
+    # ALS passes over its input several times while it builds rating blocks; keep the
+    # triples materialised for the fit instead of re-running the encoding each time.
+    triples = train.select("user_idx", "item_idx", "overall").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return als.fit(triples)
+    finally:
+        triples.unpersist()
 
 
 def factor_table(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.encoding import encode_ids, item_dictionary, user_dictionary
+from reviewlens.operators.encoding import dictionaries, encode_ids
 from reviewlens.operators.projections import valid_ratings
 from reviewlens.operators.sampling import split_train_test
 from reviewlens.operators.scoring import drop_cold_start
@@ -43,8 +43,7 @@ class ModelInputs:
 def model_inputs(reviews: DataFrame, train_share: float = 0.8, seed: int = 42) -> ModelInputs:
     """Valid ratings, both dictionaries, encoded ratings and their seeded hash split."""
     valid = valid_ratings(reviews)
-    users = user_dictionary(valid)
-    items = item_dictionary(valid)
+    users, items = dictionaries(valid)
     encoded = encode_ids(valid, users, items)
     train, test = split_train_test(encoded, train_share, seed)
     return ModelInputs(valid, users, items, encoded, train, test)

@@ -152,3 +152,14 @@ def test_stand_in_factors_are_exact(spark):
 def test_column_functions_are_codegen_only(spark):
     text = plan_text(helpfulness.item_vote_summary(ten_reviews(spark)))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_shared_dictionaries_number_each_side_densely(spark):
+    # Made-up ratings where users and items share sorted partitions.
+    data = [(f"i{i % 37:03d}", 3.0, f"u{(i * 7) % 101:03d}", i) for i in range(900)]
+    df = spark.createDataFrame(data, "asin string, overall double, reviewerID string, unixReviewTime bigint")
+    users, items = encoding.dictionaries(df.repartition(9))
+    for got, col in ((users, "reviewerID"), (items, "asin")):
+        want = encoding.id_dictionary(df, col)
+        assert rows(got, "idx") == rows(want, "idx")
+        assert [r[2] for r in rows(got, "idx")] == list(range(got.count()))

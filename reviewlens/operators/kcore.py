@@ -36,4 +36,5 @@ def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
         size = new_size
     else:
         raise RuntimeError(f"k-core did not converge in {max_rounds} rounds")
-    return ratings.join(pairs.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_semi")
+    kept = ratings.join(pairs.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_semi")
+    return kept.select(*ratings.columns)

@@ -54,6 +54,11 @@ def date_mismatch(reviews: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame):
+    """SHA-256 of a row's JSON form, equal exactly for rows equal in every column (nulls equal)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def deduplicate_reviews(reviews: DataFrame) -> DataFrame:
     """One copy of each distinct review row, comparing every column (nulls equal nulls)."""
     return reviews.dropDuplicates()
@@ -81,8 +86,10 @@ def review_quality_report(reviews: DataFrame) -> DataFrame:
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()],
         F.count("*").alias("_rows"),
     )
-    # Distinct rows, as a scalar subquery evaluated once.
-    distinct_rows = reviews.dropDuplicates().agg(F.count("*")).scalar()
+    # Distinct rows, as a scalar subquery evaluated once.  Rows are compared by a
+    # SHA-256 digest of all their columns, so the shuffle carries 32 bytes per row
+    # instead of whole reviews.
+    distinct_rows = reviews.select(row_digest(reviews).alias("_d")).distinct().agg(F.count("*")).scalar()
     names = list(checks) + ["duplicate_row"]
     values = [F.col(n) for n in checks] + [F.col("_rows") - distinct_rows]
     stacked = F.explode(

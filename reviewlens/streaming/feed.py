@@ -5,18 +5,20 @@ Sinks are written per micro-batch into a folder named by the batch ID
 replaces its own earlier output instead of adding to it.  Together with the
 checkpointed source offsets and state this gives exactly-once results.
 
-Re-deliveries (a line text seen before under a lower offset) are dropped with
-Spark's streaming deduplication on a SHA-256 of the line, kept in the checkpointed
-state store, so the state holds a fixed-size hash per distinct line.
+Re-deliveries (a line text seen before under a lower offset) are dropped by a
+SHA-256 of the line kept in the checkpointed state store, so the state holds a
+fixed-size entry per distinct line.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlens.functions.columns import review_day
 from reviewlens.plans.runs import MERGED_FIELDS, feed_winners
@@ -63,43 +65,55 @@ def _run(query_writer, checkpoint: str) -> None:
 RECORD_COLUMNS = ["feed_offset", "arrived_at", "source_file"] + REVIEW_FIELDS
 
 
-def first_occurrences(spark: SparkSession, valid: DataFrame, accepted_root: str, batch_id: int, columns) -> DataFrame:
-    """Valid records of one micro-batch whose line text no earlier batch accepted.
+_SEEN_STATE = "seen boolean"
 
-    Within the batch the lowest offset of each line wins; lines accepted by an
-    earlier batch (found by hash in ``accepted_root``) are dropped.  Reading only
-    batches before ``batch_id`` keeps a replayed batch from seeing its own output.
+
+def _first_copy_schema(stream: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields)
+
+
+def first_copies(valid: DataFrame) -> DataFrame:
+    """Each distinct line's first delivery, from a stream of valid parsed feed rows.
+
+    Lines are keyed by the SHA-256 of their text.  The checkpointed state store keeps
+    one flag per line already accepted; within a micro-batch the copy with the lowest
+    offset wins.  So with the feed read in offset order each line is accepted once,
+    as its first occurrence, and later re-deliveries are dropped, and the work per
+    batch grows with the batch, not with the feed seen so far.
     """
-    first = valid.groupBy("line_hash").agg(F.min_by(F.struct(*columns), F.col("feed_offset")).alias("r"))
-    first = first.select("line_hash", "r.*")
-    accepted = _read_if_present(spark, accepted_root)
-    if accepted is not None:
-        seen = accepted.where(F.col("batch_id") < batch_id).select("line_hash")
-        first = first.join(seen, "line_hash", "left_anti")
-    return first
+    schema = _first_copy_schema(valid)
+
+    def pick(key, batches, state):
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        state.update((True,))
+        yield rows.loc[[rows["feed_offset"].idxmin()]]
+
+    return valid.groupBy("line_hash").applyInPandasWithState(
+        pick, schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def ingest_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
     """Append every distinct valid feed record once, quarantining invalid lines.
 
-    Output under ``out_dir``: ``records`` (one row per distinct valid line text, its
-    first occurrence) and ``quarantine`` (offset, source file, raw line, reason).
-    Within a micro-batch the lowest offset of a line wins; a line already accepted
-    by an earlier batch is skipped, so with the feed read in offset order each
-    accepted row is the line's first occurrence.
+    Two streaming queries over the same source, each with its own checkpoint and
+    Spark's exactly-once Parquet sink: ``records`` receives one row per distinct
+    valid line text (its first occurrence) and ``quarantine`` every invalid line
+    with its offset, source file, raw text and reason.
     """
-    records_dir = os.path.join(out_dir, "records")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_stream(batch)
-        bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
-        bad.write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
-        good = parsed.where(F.col("reason").isNull())
-        first = first_occurrences(spark, good, records_dir, batch_id, RECORD_COLUMNS)
-        first.write.mode("overwrite").parquet(_batch_path(out_dir, "records", batch_id))
-
-    stream = feed_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
+    bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
+    _run(
+        bad.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine")),
+        os.path.join(checkpoint, "quarantine"),
+    )
+    valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
+    _run(
+        first_copies(valid).writeStream.format("parquet").option("path", os.path.join(out_dir, "records")),
+        os.path.join(checkpoint, "records"),
+    )
 
 
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -208,27 +222,26 @@ def count_daily_items_with_cutoff(
     """Count records per item and review day, setting aside those that arrive too late.
 
     A record is late when its first delivery arrives more than ``late_after_seconds``
-    after it was written.  Each micro-batch keeps the first occurrence of every new
-    line (``accepted``), writes the late ones whole to a side output (``late``) and
-    its counts per ``(asin, review_day, late)`` to ``counts``.
+    after it was written.  Each micro-batch writes its late records whole to a side
+    output (``late``) and its counts per ``(asin, review_day, late)`` to ``counts``.
     """
-    accepted_dir = os.path.join(out_dir, "accepted")
+    parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
+    valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
     late = F.col("arrived_at") > F.timestamp_seconds(F.col("unixReviewTime") + F.lit(late_after_seconds))
+    flagged = first_copies(valid).withColumn("late", late).withColumn("review_day", review_day("unixReviewTime"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = parsed_stream(batch).where(F.col("reason").isNull())
-        first = first_occurrences(spark, valid, accepted_dir, batch_id, RECORD_COLUMNS)
-        first = first.withColumn("late", late).withColumn("review_day", review_day("unixReviewTime"))
-        first.write.mode("overwrite").parquet(_batch_path(out_dir, "accepted", batch_id))
-        written = spark.read.parquet(_batch_path(out_dir, "accepted", batch_id))
-        written.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(out_dir, "late", batch_id)
-        )
-        counts = written.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
-        counts.write.mode("overwrite").parquet(_batch_path(out_dir, "counts", batch_id))
-
-    stream = feed_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+        batch.persist()
+        try:
+            batch.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
+                _batch_path(out_dir, "late", batch_id)
+            )
+            counts = batch.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
+            counts.write.mode("overwrite").parquet(_batch_path(out_dir, "counts", batch_id))
+        finally:
+            batch.unpersist()
+
+    _run(flagged.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:

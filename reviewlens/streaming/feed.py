@@ -253,28 +253,55 @@ def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- upsert ---------------------------------------------------------------------------------
 
 
-def upsert_feed(spark: SparkSession, source: str, store_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
-    """Upsert valid feed records into the review store by review key, per micro-batch.
+_WINNER_STATE = "arrived_at timestamp, feed_offset bigint"
+
 
-    The store keeps, per review key, the winning feed record (latest arrival, ties
-    to the higher offset) in a snapshot folder per batch.  Batch ``N`` merges its
-    records into snapshot ``N - 1`` by the same rule, so an older record processed
-    later never replaces a newer one, and a replayed batch rewrites the same
-    snapshot.  Invalid lines are quarantined per batch.
+def newer_versions(records: DataFrame) -> DataFrame:
+    """From a stream of valid records, each record that beats its key's current winner.
+
+    The state store keeps, per review key, the arrival time and offset of the
+    record currently winning (latest arrival, ties to the higher offset).  A batch
+    emits its best record for a key only when it beats that winner, so an older
+    record processed later is never emitted.
     """
+    schema = _first_copy_schema(records)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_stream(batch)
-        bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
-        bad.write.mode("overwrite").parquet(_batch_path(store_dir, "quarantine", batch_id))
-        fresh = parsed.where(F.col("reason").isNull()).select(*MERGED_FIELDS, "arrived_at", "feed_offset")
-        previous = _read_if_present(spark, _batch_path(store_dir, "upserts", batch_id - 1)) if batch_id > 0 else None
-        if previous is not None:
-            fresh = fresh.unionByName(previous)
-        feed_winners(fresh).write.mode("overwrite").parquet(_batch_path(store_dir, "upserts", batch_id))
+    def pick(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
+        best = rows.iloc[[-1]]
+        candidate = (best["arrived_at"].iloc[0], int(best["feed_offset"].iloc[0]))
+        if state.exists:
+            held_at, held_offset = state.get
+            if (pd.Timestamp(candidate[0]), candidate[1]) <= (pd.Timestamp(held_at), held_offset):
+                return
+        state.update((candidate[0], candidate[1]))
+        yield best
+
+    return records.groupBy(*REVIEW_KEY).applyInPandasWithState(
+        pick, schema, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def upsert_feed(spark: SparkSession, source: str, store_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
+    """Upsert valid feed records into the review store by review key, per micro-batch.
 
-    stream = feed_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    Every record that becomes its key's newest version is appended, exactly once, to
+    the store's update log (``upserts``); invalid lines go to ``quarantine``.  Reading
+    the store (:func:`current_store`) applies the newest version of every key to the
+    base reviews, so the work per batch grows with the batch, not with the store.
+    """
+    parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
+    bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
+    _run(
+        bad.writeStream.format("parquet").option("path", os.path.join(store_dir, "quarantine")),
+        os.path.join(checkpoint, "quarantine"),
+    )
+    fresh = parsed.where(F.col("reason").isNull()).select(*MERGED_FIELDS, "arrived_at", "feed_offset")
+    _run(
+        newer_versions(fresh).writeStream.format("parquet").option("path", os.path.join(store_dir, "upserts")),
+        os.path.join(checkpoint, "upserts"),
+    )
 
 
 def current_store(spark: SparkSession, reviews: DataFrame, store_dir: str) -> DataFrame:
@@ -282,8 +309,7 @@ def current_store(spark: SparkSession, reviews: DataFrame, store_dir: str) -> Da
     log = _read_if_present(spark, os.path.join(store_dir, "upserts"))
     if log is None:
         return reviews.select(*MERGED_FIELDS)
-    last = log.agg(F.max("batch_id")).scalar()
-    winners = log.where(F.col("batch_id") == last).select(*MERGED_FIELDS)
+    winners = feed_winners(log).select(*MERGED_FIELDS)
     kept = reviews.join(winners.select(*REVIEW_KEY), REVIEW_KEY, "left_anti").select(*MERGED_FIELDS)
     return kept.unionByName(winners)
 

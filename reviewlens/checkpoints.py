@@ -21,20 +21,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     running in local mode, where every task shares one machine, gets a new private
     folder when none is set.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session has no local SparkContext
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
         root = tempfile.mkdtemp(prefix="reviewlens-checkpoints-")
     if not root:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster "
             "before running this job"
         )
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir()
+    if context is not None:
+        context.setCheckpointDir(root)
+        return context.getCheckpointDir()
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -3,24 +3,34 @@
 The filter peels users and items with too few ratings until none remain.  It runs
 on distinct user-item pairs with their repeat counts (a review's weight), which is
 smaller than the rating table, and joins back to the ratings once at the end.
-Each round is checkpointed so the lineage stays one round long however many
-rounds the data needs.
+Each round is written to the shared checkpoint folder and read back, so the
+lineage stays one round long however many rounds the data needs, and a lost
+executor never forces earlier rounds to be recomputed.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.checkpoints import checkpoint_root
+from reviewlens.checkpoints import work_dir
 
 
 def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
     """The largest subset of ratings where every reviewer and item occurs in at least ``k`` rows."""
-    checkpoint_root(ratings.sparkSession)
-    pairs = ratings.groupBy("reviewerID", "asin").agg(F.count("*").alias("w")).checkpoint(eager=True)
+    spark = ratings.sparkSession
+    root = work_dir(spark, "k_core")
+
+    def materialise(df: DataFrame, step: int) -> DataFrame:
+        path = os.path.join(root, f"round={step}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    pairs = materialise(ratings.groupBy("reviewerID", "asin").agg(F.count("*").alias("w")), 0)
     size = pairs.count()
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         if size == 0:
             break
         users = pairs.groupBy("reviewerID").agg(F.sum("w").alias("uw")).where(F.col("uw") >= k)
@@ -28,7 +38,7 @@ def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
         kept = pairs.join(users.select("reviewerID"), "reviewerID", "left_semi").join(
             items.select("asin"), "asin", "left_semi"
         )
-        kept = kept.checkpoint(eager=True)
+        kept = materialise(kept.select("reviewerID", "asin", "w"), step)
         new_size = kept.count()
         pairs = kept
         if new_size == size:

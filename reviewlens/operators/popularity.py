@@ -89,6 +89,22 @@ def item_monthly_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
+def yearly_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per UTC calendar year: reviews, rated reviews, their mean rating and the verified share.
+
+    Shows how review volume and ratings drift over the years.  The verified share
+    is over reviews whose ``verified`` flag is known.
+    """
+    rows = reviews.where(F.col("unixReviewTime").isNotNull())
+    rated = has_rating("overall")
+    return rows.groupBy(F.year(review_day("unixReviewTime")).alias("year")).agg(
+        F.count("*").alias("review_count"),
+        F.count(F.when(rated, 1)).alias("rated_count"),
+        F.avg(F.when(rated, F.col("overall"))).alias("mean_rating"),
+        F.avg(F.col("verified").cast("double")).alias("verified_share"),
+    )
+
+
 TOP_ITEM_SQL = """
 SELECT asin FROM reviews WHERE asin IS NOT NULL
 GROUP BY asin ORDER BY count(*) DESC, asin ASC LIMIT 1
@@ -132,3 +148,13 @@ GROUP BY ALL
 """
 
 TOP_ITEM_REVIEWS_SQL = f"SELECT reviewerID, overall, vote FROM reviews WHERE asin = ({TOP_ITEM_SQL})"
+
+YEARLY_RATING_TREND_SQL = """
+SELECT CAST(year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)) AS INTEGER) AS year,
+       count(*) AS review_count,
+       count(CASE WHEN overall IS NOT NULL AND NOT isnan(overall) THEN 1 END) AS rated_count,
+       avg(CASE WHEN overall IS NOT NULL AND NOT isnan(overall) THEN overall END) AS mean_rating,
+       avg(CAST(verified AS DOUBLE)) AS verified_share
+FROM reviews WHERE unixReviewTime IS NOT NULL
+GROUP BY ALL
+"""

@@ -69,6 +69,24 @@ def rating_histogram(reviews: DataFrame) -> DataFrame:
     return rated.groupBy("overall").agg(F.count("*").alias("review_count"))
 
 
+def verified_rating_gap(reviews: DataFrame) -> DataFrame:
+    """Per item: valid ratings from verified and from other reviews, their means and the gap.
+
+    A large gap between verified purchases and the rest can point at unreliable
+    reviews.  ``gap`` is the verified mean minus the other mean, null unless both
+    exist; reviews with an unknown ``verified`` flag count as not verified.
+    """
+    valid = reviews.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull() & has_rating("overall"))
+    verified = F.coalesce(F.col("verified"), F.lit(False))
+    out = valid.groupBy("asin").agg(
+        F.count(F.when(verified, 1)).alias("verified_count"),
+        F.count(F.when(~verified, 1)).alias("other_count"),
+        F.avg(F.when(verified, F.col("overall"))).alias("verified_mean"),
+        F.avg(F.when(~verified, F.col("overall"))).alias("other_mean"),
+    )
+    return out.withColumn("gap", F.col("verified_mean") - F.col("other_mean"))
+
+
 RATED_SQL = "SELECT * FROM reviews WHERE overall IS NOT NULL AND NOT isnan(overall)"
 
 RATING_SUMMARY_SQL = f"""
@@ -89,3 +107,13 @@ FROM r GROUP BY asin
 """
 
 RATING_HISTOGRAM_SQL = f"SELECT overall, count(*) AS review_count FROM ({RATED_SQL}) GROUP BY overall"
+
+VERIFIED_RATING_GAP_SQL = """
+WITH v AS (
+  SELECT asin, overall, coalesce(verified, false) AS ver FROM reviews
+  WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall))
+SELECT asin, count(*) FILTER (WHERE ver) AS verified_count, count(*) FILTER (WHERE NOT ver) AS other_count,
+       avg(overall) FILTER (WHERE ver) AS verified_mean, avg(overall) FILTER (WHERE NOT ver) AS other_mean,
+       avg(overall) FILTER (WHERE ver) - avg(overall) FILTER (WHERE NOT ver) AS gap
+FROM v GROUP BY asin
+"""

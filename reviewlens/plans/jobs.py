@@ -65,6 +65,10 @@ def item_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.item_monthly_ratings(reviews_table(spark, data_dir))
 
 
+def yearly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.yearly_rating_trend(reviews_table(spark, data_dir))
+
+
 # --- reviews: ratings and helpfulness -----------------------------------------------
 
 
@@ -80,6 +84,10 @@ def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.item_rating_summary(reviews_table(spark, data_dir))
 
 
+def verified_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.verified_rating_gap(reviews_table(spark, data_dir))
+
+
 def parsed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return helpfulness.vote_values(reviews_table(spark, data_dir))
 

@@ -180,7 +180,7 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(requests, files)
 
 
-def requested_runs_recommendations(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
+def requested_runs_recommendations(spark: SparkSession, data_dir: str, parallel: int = 8) -> DataFrame:
     """Serve every accepted request: one model per request, fitted on its dataset file alone.
 
     Requests are validated first.  The accepted ones are a handful of control rows,

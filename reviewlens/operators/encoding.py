@@ -54,7 +54,10 @@ def dense_rank_ids(counts: DataFrame, id_col: str = "id", count_col: str = "n",
     )
     numbered = tagged.join(F.broadcast(offsets), [*sides, "_part"])
     idx = F.col("_offset") + F.col("_pos") - F.col("_first")
-    return numbered.select(*sides, id_col, count_col, idx.cast("int").alias("idx"))
+    # The finished dictionary is stored as well, so every lookup reads a plain table.
+    final = f"{path}-numbered"
+    numbered.select(*sides, id_col, count_col, idx.cast("int").alias("idx")).write.parquet(final)
+    return spark.read.parquet(final)
 
 
 def id_dictionary(ratings: DataFrame, column: str) -> DataFrame:

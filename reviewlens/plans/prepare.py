@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.checkpoints import work_dir
 from reviewlens.operators.encoding import dictionaries, encode_ids
 from reviewlens.operators.projections import valid_ratings
 from reviewlens.operators.sampling import split_train_test
@@ -41,9 +42,16 @@ class ModelInputs:
 
 
 def model_inputs(reviews: DataFrame, train_share: float = 0.8, seed: int = 42) -> ModelInputs:
-    """Valid ratings, both dictionaries, encoded ratings and their seeded hash split."""
+    """Valid ratings, both dictionaries, encoded ratings and their seeded hash split.
+
+    The dictionaries and the encoded ratings are written once to the shared
+    checkpoint folder: training, scoring and the cold-start checks all read the
+    stored tables instead of repeating the scan and the dictionary joins.
+    """
     valid = valid_ratings(reviews)
     users, items = dictionaries(valid)
-    encoded = encode_ids(valid, users, items)
+    path = work_dir(reviews.sparkSession, "encoded_ratings")
+    encode_ids(valid, users, items).write.parquet(path)
+    encoded = reviews.sparkSession.read.parquet(path)
     train, test = split_train_test(encoded, train_share, seed)
     return ModelInputs(valid, users, items, encoded, train, test)

@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import row_bag
 from reviewlens.plans import runs

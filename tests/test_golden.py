@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import plan_text, reviews_from, ten_reviews
 from reviewlens.operators import encoding, evaluation, helpfulness, popularity, projections, ratings, scoring

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluation, model, scoring
 from reviewlens.plans import jobs, runs

@@ -2,7 +2,6 @@
 the split's laws, request validation and scan pruning."""
 
 import collections
-import math
 
 import pandas as pd
 import pytest
@@ -10,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fixtures import plan_text, reviews_from
-from reviewlens.operators import approx, kcore, popularity, projections, sampling
+from reviewlens.operators import kcore, popularity, projections, sampling
 from reviewlens.plans import jobs, runs
 from reviewlens.sources.tables import reviews_table
 
@@ -151,9 +150,8 @@ def test_analyses_never_read_review_text(spark, sf001):
     reviews = reviews_table(spark, sf001)
     for df in (popularity.top_item_timeline(reviews), jobs.rating_summary(spark, sf001),
                jobs.reviewer_activity(spark, sf001)):
-        text = plan_text(df)
-        assert "reviewText" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
-        assert "reviewText" not in "".join(l for l in text.splitlines() if "ReadSchema" in l)
+        schemas = [line for line in plan_text(df).splitlines() if "ReadSchema" in line]
+        assert schemas and not any("reviewText" in line for line in schemas)
 
 
 def test_filters_reach_the_scan(spark, sf001):

@@ -86,9 +86,10 @@ def first_copies(valid: DataFrame) -> DataFrame:
     def pick(key, batches, state):
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         state.update((True,))
-        yield rows.loc[[rows["feed_offset"].idxmin()]]
+        yield rows.iloc[[int(rows["feed_offset"].to_numpy().argmin())]]
 
     return valid.groupBy("line_hash").applyInPandasWithState(
         pick, schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
@@ -267,8 +268,10 @@ def newer_versions(records: DataFrame) -> DataFrame:
     schema = _first_copy_schema(records)
 
     def pick(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
         best = rows.iloc[[-1]]
         candidate = (best["arrived_at"].iloc[0], int(best["feed_offset"].iloc[0]))
         if state.exists:

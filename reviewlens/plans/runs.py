@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ MAX_PREDICTIONS = 20
 MAX_ROWS = 5000
 
 
-def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews under the explicit ten-column review schema (nothing inferred)."""
     return spark.read.schema(REVIEW_SCHEMA).parquet(table_path(data_dir, "reviews"))
 
@@ -43,10 +44,43 @@ def recommend(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> DataFrame:
     return _fit(inputs).recommend(n)
 
 
+@dataclass
+class PipelineResult:
+    """Everything one run produces: the fitted model and the named stages behind it."""
+
+    model: SavedRecommender
+    inputs: ModelInputs
+    predictions: DataFrame
+    evaluation: DataFrame
+    recommendations: DataFrame
+    summary: DataFrame
+
+
+def run_pipeline(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> PipelineResult:
+    """Profile, encode, split, fit, score, evaluate and recommend, as one call.
+
+    Only the ID encoding and the fit run eagerly; every returned DataFrame is a
+    plan the caller can show, write or aggregate further.
+    """
+    if not 1 <= n <= MAX_PREDICTIONS:
+        raise ValueError("n must be between 1 and 20")
+    inputs = model_inputs(reviews)
+    fitted = _fit(inputs)
+    predictions = model.score(fitted.model, inputs.test)
+    return PipelineResult(
+        model=fitted,
+        inputs=inputs,
+        predictions=predictions,
+        evaluation=evaluation.prediction_rmse(predictions),
+        recommendations=fitted.recommend(n),
+        summary=ratings.rating_summary(reviews),
+    )
+
+
 def default_recommendation_run(spark: SparkSession, data_dir: str, n: int = DEFAULT_PREDICTIONS) -> DataFrame:
     """Default run: write the recommendation table and return it as written."""
     out = work_dir(spark, "recommendations")
-    recommend(read_reviews(spark, data_dir), n).write.parquet(out)
+    recommend(read_review_table(spark, data_dir), n).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -57,7 +91,7 @@ def verbose_evaluation_run(spark: SparkSession, data_dir: str, rows: int = DEFAU
     the metrics; the returned row is ``n_reviews, n_ratings, n_train, n_test,
     n_scored, rmse``.
     """
-    reviews = read_reviews(spark, data_dir)
+    reviews = read_review_table(spark, data_dir)
     inputs = model_inputs(reviews)
     fitted = _fit(inputs)
     predictions = model.score(fitted.model, inputs.test)
@@ -99,7 +133,7 @@ def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     helpfulness views of the top item, and the trained model's prediction
     diagnostics and error histogram on the seeded 1% sample of scored test rows.
     """
-    reviews = read_reviews(spark, data_dir)
+    reviews = read_review_table(spark, data_dir)
     inputs = model_inputs(reviews)
     fitted = _fit(inputs)
     sampled = sampling.sample_rows(model.score(fitted.model, inputs.test), 0.01, 0)
@@ -125,7 +159,7 @@ def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit as the default run, save the model with both dictionaries, reload it and score the test rows."""
-    inputs = model_inputs(read_reviews(spark, data_dir))
+    inputs = model_inputs(read_review_table(spark, data_dir))
     path = work_dir(spark, "saved_model")
     _fit(inputs).save(path)
     reloaded = SavedRecommender.load(spark, path)

@@ -4,7 +4,7 @@ from reviewlens.sources.json_lines import (
     feed_records,
     parse_lines,
     parse_review_lines,
-    read_review_files,
+    read_reviews,
     split_review_lines,
 )
 from reviewlens.sources.tables import read_table, reviews_table
@@ -13,7 +13,7 @@ __all__ = [
     "feed_records",
     "parse_lines",
     "parse_review_lines",
-    "read_review_files",
+    "read_reviews",
     "read_table",
     "reviews_table",
     "split_review_lines",

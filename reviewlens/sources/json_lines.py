@@ -137,9 +137,12 @@ def split_review_lines(lines: DataFrame, line_col: str = "line", keep=()) -> tup
     return good, bad
 
 
-def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines review files under the fixed ten-column schema.
 
+    ``path`` is any Spark path (a file, a folder or a glob); a name without the
+    ``.json`` suffix is read as given, so callers pass the files they mean.
+
     Absent fields are null, extra fields are ignored, and a malformed line becomes a
     row of nulls (permissive mode), which the rating model later drops.
     """

@@ -10,7 +10,7 @@ import pytest
 from fixtures import row_bag
 from reviewlens.plans import runs
 from reviewlens.schema import FEED_SCHEMA
-from reviewlens.sources.json_lines import feed_records, parse_review_lines, read_review_files
+from reviewlens.sources.json_lines import feed_records, parse_review_lines, read_reviews
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import feed
 
@@ -74,7 +74,7 @@ def test_review_file_reader_edge_cases(spark, scratch):
         f.write(json.dumps({"asin": "0001", "overall": 5.0, "reviewerID": "U1", "unixReviewTime": 1}) + "\n")
         f.write(json.dumps({"asin": "0002", "overall": 4.0, "reviewerID": "U2", "vote": 12, "style": {"a": 1}}) + "\n")
         f.write("{not json\n")
-    rows = read_review_files(spark, path).collect()
+    rows = read_reviews(spark, path).collect()
     assert len(rows) == 3
     assert rows[0].vote is None and rows[0].asin == "0001"
     assert rows[1].vote == "12"

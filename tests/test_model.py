@@ -170,3 +170,14 @@ def test_learned_diagnostics_rise_with_rating(spark, sf01):
     assert means == sorted(means) and len(means) >= 2
     hist = jobs.learned_error_histogram(spark, sf01).collect()
     assert sum(r.prediction_count for r in hist) > 0
+
+
+def test_run_pipeline_returns_named_stages(spark, sf001):
+    result = runs.run_pipeline(reviews_table(spark, sf001), n=3)
+    (n, rmse), = [tuple(r) for r in result.evaluation.collect()]
+    assert n == result.predictions.count() and rmse is not None
+    recs = result.recommendations.collect()
+    assert recs and max(r.rank for r in recs) <= 3
+    assert result.summary.columns == ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    with pytest.raises(ValueError):
+        runs.run_pipeline(reviews_table(spark, sf001), n=21)

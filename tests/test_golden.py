@@ -162,3 +162,39 @@ def test_shared_dictionaries_number_each_side_densely(spark):
         want = encoding.id_dictionary(df, col)
         assert rows(got, "idx") == rows(want, "idx")
         assert [r[2] for r in rows(got, "idx")] == list(range(got.count()))
+
+
+def test_lists_hold_every_item_when_n_exceeds_them(spark):
+    users = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "id int, features array<double>")
+    items = spark.createDataFrame([(5, [1.0, 1.0]), (7, [2.0, 0.0]), (9, [0.0, 3.0])], "id int, features array<double>")
+    got = rows(scoring.top_n_pairs(users, items, 20), "user", "rank")
+    assert got == [(0, 1, 7, 2.0), (0, 2, 5, 1.0), (0, 3, 9, 0.0), (1, 1, 9, 3.0), (1, 2, 5, 1.0), (1, 3, 7, 0.0)]
+    excluded = spark.createDataFrame([(0, 7), (1, 9), (3, 5)], "user int, item int")
+    got = rows(scoring.top_n_pairs(users, items, 1, exclude=excluded), "user")
+    assert got == [(0, 1, 5, 1.0), (1, 1, 5, 1.0)]
+
+
+def test_preview_columns_without_epoch(spark):
+    assert projections.review_columns(ten_reviews(spark), epoch=False).columns == [
+        "asin", "overall", "reviewText", "reviewTime", "reviewerID", "reviewerName", "summary", "verified", "vote"
+    ]
+
+
+def test_sample_is_independent_of_split(spark):
+    from reviewlens.operators import sampling
+
+    data = [(f"i{i % 50}", f"u{i}", 3.0, i, None) for i in range(20000)]
+    df = projections.valid_ratings(reviews_from(spark, data))
+    sampled = sampling.sample_rows(df, 0.01, 42)
+    train, _ = sampling.split_train_test(df, 0.8, 42)
+    n, in_train = sampled.count(), sampled.join(train, ["asin", "reviewerID", "unixReviewTime"], "left_semi").count()
+    assert 120 <= n <= 280
+    assert abs(in_train / n - 0.8) < 0.1
+
+
+def test_empty_input_gives_empty_rankings(spark):
+    empty = reviews_from(spark, [])
+    assert popularity.top_item_timeline(empty).count() == 0
+    assert popularity.most_reviewed_items(empty).count() == 0
+    assert rows(evaluation.prediction_rmse(
+        spark.createDataFrame([], "overall double, prediction double"))) == [(0, None)]

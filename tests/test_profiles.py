@@ -158,3 +158,13 @@ def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(projections.valid_ratings(reviews_table(spark, sf001)))
     pushed = "".join(l for l in text.splitlines() if "PushedFilters" in l)
     assert "IsNotNull(asin)" in pushed and "IsNotNull(reviewerID)" in pushed
+
+
+def test_analyses_keep_work_partitioned(spark, sf001):
+    # No keyed analysis may funnel table rows through one partition.  (Whole-table
+    # aggregates such as the quality report gather one partial row per partition.)
+    for job in (jobs.item_review_counts, jobs.item_rating_summary, jobs.reviewer_activity,
+                jobs.most_helpful_reviews_per_item, jobs.source_file_summary,
+                jobs.approx_distinct_reviewers_per_item, jobs.item_daily_timelines):
+        text = plan_text(job(spark, sf001))
+        assert "SinglePartition" not in text, job.__name__

@@ -45,12 +45,13 @@ def approx_item_rating_quartiles(reviews: DataFrame, accuracy: int = QUANTILE_AC
 def approx_top_items(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of all reviews (non-null ``asin``), with their counts.
 
-    Counts are merged map-side, and the total is a scalar subquery evaluated once,
-    so the one very popular item never sends its rows through a single reducer.
+    Counts are merged map-side, so the one very popular item never sends its rows
+    through a single reducer; the total is the sum of those counts, a scalar
+    subquery over the same aggregate, whose shuffle Spark reuses.
     """
     rows = reviews.where(F.col("asin").isNotNull())
-    total = rows.agg(F.count("*")).scalar()
     counts = rows.groupBy("asin").agg(F.count("*").alias("est_count"))
+    total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(share))
 
 

@@ -85,11 +85,19 @@ def first_copies(valid: DataFrame) -> DataFrame:
 
     def pick(key, batches, state):
         if state.exists:
+            for _ in batches:
+                pass
             return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        state.update((True,))
-        yield rows.iloc[[int(rows["feed_offset"].to_numpy().argmin())]]
+        # Copies arrive in Arrow chunks; keep only the running first copy, so a line
+        # delivered many times never has all its copies in memory at once.
+        best = None
+        for rows in batches:
+            cand = rows.iloc[[int(rows["feed_offset"].to_numpy().argmin())]]
+            if best is None or cand["feed_offset"].iloc[0] < best["feed_offset"].iloc[0]:
+                best = cand
+        if best is not None:
+            state.update((True,))
+            yield best
 
     return valid.groupBy("line_hash").applyInPandasWithState(
         pick, schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
@@ -268,17 +276,22 @@ def newer_versions(records: DataFrame) -> DataFrame:
     schema = _first_copy_schema(records)
 
     def pick(key, batches, state):
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
-        best = rows.iloc[[-1]]
-        candidate = (best["arrived_at"].iloc[0], int(best["feed_offset"].iloc[0]))
+        # Keep only the running newest record across the group's Arrow chunks.
+        best, candidate = None, None
+        for rows in batches:
+            if len(rows) > 1:
+                rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
+            top = rows.iloc[[-1]]
+            mark = (pd.Timestamp(top["arrived_at"].iloc[0]), int(top["feed_offset"].iloc[0]))
+            if candidate is None or mark > candidate:
+                best, candidate = top, mark
+        if best is None:
+            return
         if state.exists:
             held_at, held_offset = state.get
-            if (pd.Timestamp(candidate[0]), candidate[1]) <= (pd.Timestamp(held_at), held_offset):
+            if candidate <= (pd.Timestamp(held_at), held_offset):
                 return
-        state.update((candidate[0], candidate[1]))
+        state.update((candidate[0].to_pydatetime(), candidate[1]))
         yield best
 
     return records.groupBy(*REVIEW_KEY).applyInPandasWithState(

@@ -178,3 +178,13 @@ def test_reprocessing_an_older_record_never_wins(spark, scratch):
     feed.upsert_feed(spark, src, f"{scratch}/store", f"{scratch}/ck")
     (row,) = feed.current_store(spark, base, f"{scratch}/store").collect()
     assert row.overall == 5.0
+
+
+def test_line_delivered_many_times_keeps_its_first_copy(spark, scratch):
+    # Made-up line, delivered 25,000 times in one batch (more than one Arrow chunk).
+    line = '{"asin": "A1", "reviewerID": "U1", "overall": 4.0, "unixReviewTime": 1538352000}'
+    rows = [(30000 - i, T0 + datetime.timedelta(seconds=i), "f.json", line) for i in range(25000)]
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(3).write.parquet(f"{scratch}/src")
+    feed.ingest_feed(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    (row,) = feed.ingested_records(spark, f"{scratch}/out").collect()
+    assert row.feed_offset == 30000 - 24999 and row.asin == "A1"

@@ -218,20 +218,29 @@ def requested_runs_recommendations(spark: SparkSession, data_dir: str, parallel:
     """Serve every accepted request: one model per request, fitted on its dataset file alone.
 
     Requests are validated first.  The accepted ones are a handful of control rows,
-    so the driver fetches them and submits one distributed fit per request, a few
-    at a time; each request's table is written under its ``run_id``.
+    so the driver fetches them and submits the work a few files at a time.  A file's
+    encoded ratings and split are built once and shared by the requests for that
+    file; each request then fits its own model and writes its table under its
+    ``run_id``.
     """
     checked = run_request_validation(spark, data_dir)
     accepted = checked.where("accepted").select("run_id", "dataset_file", "num_predictions").collect()
     out = work_dir(spark, "requested_runs")
     source = read_table(spark, data_dir, "reviews").select(*REVIEW_FIELDS, "source_file")
+    by_file: dict[str, list] = {}
+    for request in accepted:
+        by_file.setdefault(request.dataset_file, []).append(request)
+
+    def prepare(dataset_file: str) -> tuple[str, ModelInputs]:
+        subset = source.where(F.col("source_file") == dataset_file).select(*REVIEW_FIELDS)
+        return dataset_file, model_inputs(subset)
 
     def serve(request) -> None:
-        subset = source.where(F.col("source_file") == request.dataset_file).select(*REVIEW_FIELDS)
-        table = recommend(subset, request.num_predictions)
+        table = _fit(inputs[request.dataset_file]).recommend(request.num_predictions)
         table.write.parquet(os.path.join(out, f"run_id={request.run_id}"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        inputs = dict(pool.map(prepare, sorted(by_file)))
         list(pool.map(serve, accepted))
     if not accepted:
         schema = "run_id bigint, reviewerID string, rank int, asin string, score double"

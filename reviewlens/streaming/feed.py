@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlens.functions.columns import review_day
@@ -55,9 +56,17 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    Without ``trigger`` it catches up on everything available and returns when done;
+    with one (for example ``{"processingTime": "1 minute"}``) it keeps running and
+    the caller manages the returned query.
+    """
+    q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        q.awaitTermination()
+    return q
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -104,7 +113,14 @@ def first_copies(valid: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
+def ingest_feed(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Append every distinct valid feed record once, quarantining invalid lines.
 
     Two streaming queries over the same source, each with its own checkpoint and
@@ -112,17 +128,25 @@ def ingest_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     valid line text (its first occurrence) and ``quarantine`` every invalid line
     with its offset, source file, raw text and reason.
     """
+    queries = []
     parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
-    _run(
-        bad.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine")),
-        os.path.join(checkpoint, "quarantine"),
+    queries.append(
+        _run(
+            bad.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine")),
+            os.path.join(checkpoint, "quarantine"),
+            trigger,
+        )
     )
     valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
-    _run(
-        first_copies(valid).writeStream.format("parquet").option("path", os.path.join(out_dir, "records")),
-        os.path.join(checkpoint, "records"),
+    queries.append(
+        _run(
+            first_copies(valid).writeStream.format("parquet").option("path", os.path.join(out_dir, "records")),
+            os.path.join(checkpoint, "records"),
+            trigger,
+        )
     )
+    return queries
 
 
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,7 +169,14 @@ def _write_changes(out_dir: str, name: str):
     return write_batch
 
 
-def count_items(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
+def count_items(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Keep a running review count per item in checkpointed streaming state.
 
     Each micro-batch appends the counts it changed to a change log under ``out_dir``.
@@ -153,7 +184,8 @@ def count_items(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     counts = _distinct_valid(feed_stream(spark, source, max_files_per_trigger)).groupBy("asin").agg(
         F.count("*").alias("review_count")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes")), checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes"))
+    return [_run(writer, checkpoint, trigger)]
 
 
 def latest_values(spark: SparkSession, out_dir: str, keys: list[str], values: list[str], name="changes") -> DataFrame:
@@ -169,8 +201,14 @@ def item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def track_top_items(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, k: int = 10, max_files_per_trigger=None
-) -> None:
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    k: int = 10,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Maintain the ``k`` most-reviewed items; each micro-batch writes the current ranking.
 
     Counts live in streaming state; every trigger ranks the full count table with a
@@ -184,7 +222,8 @@ def track_top_items(
         top = batch.orderBy(F.desc("review_count"), F.asc("asin")).limit(k)
         top.write.mode("overwrite").parquet(_batch_path(out_dir, "ranking", batch_id))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch)
+    return [_run(writer, checkpoint, trigger)]
 
 
 def top_items(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -198,8 +237,13 @@ def top_items(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def count_hourly_arrivals(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None
-) -> None:
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Lines received per source file and UTC arrival hour, valid and invalid, re-deliveries included.
 
     No watermark: every line counts however late it arrives, and the state holds one
@@ -213,7 +257,8 @@ def count_hourly_arrivals(
         F.count(F.when(~valid, 1)).alias("invalid_lines"),
     )
     changes = counts.select("source_file", F.col("w.start").alias("window_start"), "lines", "valid_lines", "invalid_lines")
-    _run(changes.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes")), checkpoint)
+    writer = changes.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes"))
+    return [_run(writer, checkpoint, trigger)]
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -227,7 +272,8 @@ def count_daily_items_with_cutoff(
     checkpoint: str,
     late_after_seconds: int = LATE_AFTER_SECONDS,
     max_files_per_trigger=None,
-) -> None:
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Count records per item and review day, setting aside those that arrive too late.
 
     A record is late when its first delivery arrives more than ``late_after_seconds``
@@ -250,7 +296,8 @@ def count_daily_items_with_cutoff(
         finally:
             batch.unpersist()
 
-    _run(flagged.writeStream.foreachBatch(write_batch), checkpoint)
+    writer = flagged.writeStream.foreachBatch(write_batch)
+    return [_run(writer, checkpoint, trigger)]
 
 
 def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -299,7 +346,14 @@ def newer_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_feed(spark: SparkSession, source: str, store_dir: str, checkpoint: str, max_files_per_trigger=None) -> None:
+def upsert_feed(
+    spark: SparkSession,
+    source: str,
+    store_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
     """Upsert valid feed records into the review store by review key, per micro-batch.
 
     Every record that becomes its key's newest version is appended, exactly once, to
@@ -307,17 +361,25 @@ def upsert_feed(spark: SparkSession, source: str, store_dir: str, checkpoint: st
     the store (:func:`current_store`) applies the newest version of every key to the
     base reviews, so the work per batch grows with the batch, not with the store.
     """
+    queries = []
     parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
-    _run(
-        bad.writeStream.format("parquet").option("path", os.path.join(store_dir, "quarantine")),
-        os.path.join(checkpoint, "quarantine"),
+    queries.append(
+        _run(
+            bad.writeStream.format("parquet").option("path", os.path.join(store_dir, "quarantine")),
+            os.path.join(checkpoint, "quarantine"),
+            trigger,
+        )
     )
     fresh = parsed.where(F.col("reason").isNull()).select(*MERGED_FIELDS, "arrived_at", "feed_offset")
-    _run(
-        newer_versions(fresh).writeStream.format("parquet").option("path", os.path.join(store_dir, "upserts")),
-        os.path.join(checkpoint, "upserts"),
+    queries.append(
+        _run(
+            newer_versions(fresh).writeStream.format("parquet").option("path", os.path.join(store_dir, "upserts")),
+            os.path.join(checkpoint, "upserts"),
+            trigger,
+        )
     )
+    return queries
 
 
 def current_store(spark: SparkSession, reviews: DataFrame, store_dir: str) -> DataFrame:

@@ -188,3 +188,17 @@ def test_line_delivered_many_times_keeps_its_first_copy(spark, scratch):
     feed.ingest_feed(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
     (row,) = feed.ingested_records(spark, f"{scratch}/out").collect()
     assert row.feed_offset == 30000 - 24999 and row.asin == "A1"
+
+
+def test_continuous_trigger_returns_running_queries(spark, data_root, scratch):
+    src = f"{data_root}/odd/{{review_feed.parquet}}"
+    queries = feed.count_items(spark, src, f"{scratch}/live", f"{scratch}/live-ck", trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            assert q.isActive
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    feed.count_items(spark, src, f"{scratch}/once", f"{scratch}/once-ck")
+    assert row_bag(feed.item_counts(spark, f"{scratch}/live")) == row_bag(feed.item_counts(spark, f"{scratch}/once"))

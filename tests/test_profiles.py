@@ -168,3 +168,29 @@ def test_analyses_keep_work_partitioned(spark, sf001):
                 jobs.approx_distinct_reviewers_per_item, jobs.item_daily_timelines):
         text = plan_text(job(spark, sf001))
         assert "SinglePartition" not in text, job.__name__
+
+
+@pytest.mark.parametrize("zone, parts", [("UTC", 1), ("Asia/Kolkata", 7), ("America/Los_Angeles", 13)])
+def test_exact_analyses_ignore_partitioning_and_time_zone(spark, odd, zone, parts):
+    from fixtures import row_bag
+    from reviewlens.operators import encoding, helpfulness, ratings
+
+    base = reviews_table(spark, odd)
+    ops = (ratings.item_rating_summary, helpfulness.reviewer_activity, popularity.item_monthly_ratings,
+           popularity.review_timestamps, lambda df: encoding.id_dictionary(projections.valid_ratings(df), "asin"))
+    want = [row_bag(op(base)) for op in ops]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [row_bag(op(base.repartition(parts))) for op in ops]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    for g, w in zip(got, want):
+        g_rows, w_rows = sorted(g.elements(), key=_sort_key), sorted(w.elements(), key=_sort_key)
+        assert len(g_rows) == len(w_rows)
+        for x, y in zip(g_rows, w_rows):
+            assert all(a == pytest.approx(b, rel=1e-12) if isinstance(a, float) else a == b for a, b in zip(x, y))
+
+
+def _sort_key(row):
+    return tuple("" if v is None else f"{v:.6f}" if isinstance(v, float) else str(v) for v in row)

@@ -33,38 +33,47 @@ from reviewlens.sources.tables import read_table, reviews_table
 
 
 def item_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per item (not distinct reviewers); a null item counts 0."""
     return popularity.item_review_counts(reviews_table(spark, data_dir))
 
 
 def most_reviewed_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k items with the most reviews, ties to the smaller item ID."""
     return popularity.most_reviewed_items(reviews_table(spark, data_dir), k)
 
 
 def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single most-reviewed item; no row when there is none."""
     return popularity.top_item(reviews_table(spark, data_dir))
 
 
 def top_item_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer, rating and raw vote text of every review of the most-reviewed item."""
     return popularity.top_item_reviews(reviews_table(spark, data_dir))
 
 
 def top_item_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-reviewed item's reviews per review second, oldest first: its popularity over time."""
     return popularity.top_item_timeline(reviews_table(spark, data_dir))
 
 
 def review_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct epoch second with its UTC wall-clock time."""
     return popularity.review_timestamps(reviews_table(spark, data_dir))
 
 
 def item_daily_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per item and UTC day, for every item."""
     return popularity.item_daily_timelines(reviews_table(spark, data_dir))
 
 
 def item_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and month: reviews, rated reviews and mean rating."""
     return popularity.item_monthly_ratings(reviews_table(spark, data_dir))
 
 
 def yearly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: reviews, rated reviews, mean rating and verified share."""
     return popularity.yearly_rating_trend(reviews_table(spark, data_dir))
 
 
@@ -72,46 +81,57 @@ def yearly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of all ratings."""
     return ratings.rating_summary(reviews_table(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews at each rating value that occurs."""
     return ratings.rating_histogram(reviews_table(spark, data_dir))
 
 
 def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight rating statistics for every item."""
     return ratings.item_rating_summary(reviews_table(spark, data_dir))
 
 
 def verified_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, verified against other ratings and the gap between their means."""
     return ratings.verified_rating_gap(reviews_table(spark, data_dir))
 
 
 def parsed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct vote text with its parsed number."""
     return helpfulness.vote_values(reviews_table(spark, data_dir))
 
 
 def top_item_rating_vote_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-reviewed item's reviews per (rating, votes) point."""
     return helpfulness.top_item_rating_vote_points(reviews_table(spark, data_dir))
 
 
 def top_item_votes_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the most-reviewed item's votes spread over ratings."""
     return helpfulness.top_item_votes_by_rating(reviews_table(spark, data_dir))
 
 
 def top_item_reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-reviewed item's reviewers: reviews, mean rating, total votes."""
     return helpfulness.top_item_reviewer_profile(reviews_table(spark, data_dir))
 
 
 def item_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: reviews, voted reviews, total and largest votes."""
     return helpfulness.item_vote_summary(reviews_table(spark, data_dir))
 
 
 def most_helpful_reviews_per_item(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each item's k reviews with the most helpfulness votes."""
     return helpfulness.most_helpful_reviews_per_item(reviews_table(spark, data_dir), k)
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: volume, items, mean rating, active period and votes received."""
     return helpfulness.reviewer_activity(reviews_table(spark, data_dir))
 
 
@@ -119,18 +139,22 @@ def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_columns(spark: SparkSession, data_dir: str, epoch: bool = True) -> DataFrame:
+    """The ten review fields, or nine without the epoch time for previews."""
     return projections.review_columns(reviews_table(spark, data_dir), epoch)
 
 
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item, rating and user of every valid rating: the model input."""
     return projections.rating_triples(reviews_table(spark, data_dir))
 
 
 def review_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer, item, rating and raw vote text of every review: the helpfulness input."""
     return projections.review_votes(reviews_table(spark, data_dir))
 
 
 def stage_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first rows of the reviews in a total order, for inspection."""
     return quality.preview_reviews(reviews_table(spark, data_dir), rows)
 
 
@@ -148,6 +172,7 @@ def query_reviews(spark: SparkSession, reviews: DataFrame, statement: str) -> Da
 
 
 def query_reviews_sql(spark: SparkSession, data_dir: str, statement: str = ITEM_COUNTS_STATEMENT) -> DataFrame:
+    """Run a SQL statement over the reviews bound as ``{reviews}``."""
     return query_reviews(spark, reviews_table(spark, data_dir), statement)
 
 
@@ -155,6 +180,7 @@ def query_reviews_sql(spark: SparkSession, data_dir: str, statement: str = ITEM_
 
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews failing each basic data rule, to judge whether a load is fit for modelling."""
     return quality.review_quality_report(reviews_table(spark, data_dir))
 
 
@@ -168,22 +194,27 @@ def invalid_review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct review row."""
     return quality.deduplicate_reviews(reviews_table(spark, data_dir))
 
 
 def repeated_user_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who rated one item more than once, with how their ratings differ."""
     return quality.repeated_user_item_pairs(projections.valid_ratings(reviews_table(spark, data_dir)))
 
 
 def review_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose written date disagrees with their epoch time."""
     return quality.date_mismatch(reviews_table(spark, data_dir))
 
 
 def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category file: rows, valid ratings, users, items, mean rating and time span."""
     return quality.source_file_summary(reviews_table(spark, data_dir))
 
 
 def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Valid ratings reduced to the k-core, where every user and item has k ratings."""
     valid = projections.valid_ratings(reviews_table(spark, data_dir))
     return kcore.k_core(valid, k)
 
@@ -192,18 +223,22 @@ def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def approx_distinct_reviewers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per item."""
     return approx.approx_distinct_reviewers_per_item(reviews_table(spark, data_dir))
 
 
 def approx_item_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: exact count and approximate rating quartiles."""
     return approx.approx_item_rating_quartiles(reviews_table(spark, data_dir))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with at least 1% of all reviews, with their counts."""
     return approx.approx_top_items(reviews_table(spark, data_dir))
 
 
 def approx_model_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings and estimated distinct users, items and pairs, to size the model."""
     return approx.approx_model_size(reviews_table(spark, data_dir))
 
 
@@ -216,6 +251,7 @@ def parse_review_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line that cannot become a review record, with the reason."""
     records = feed_records(read_table(spark, data_dir, "review_feed"))
     return records.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "reason")
 
@@ -234,34 +270,41 @@ def review_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbering of reviewers of valid ratings, most active first."""
     return encoding.user_dictionary(projections.valid_ratings(reviews_table(spark, data_dir)))
 
 
 def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbering of items of valid ratings, most reviewed first."""
     return encoding.item_dictionary(projections.valid_ratings(reviews_table(spark, data_dir)))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with its user and item numbers."""
     return model_inputs(reviews_table(spark, data_dir)).encoded
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with its hash bucket and side of the 80/20 split."""
     return sampling.with_split(projections.valid_ratings(reviews_table(spark, data_dir)))
 
 
 def drop_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test ratings whose user and item both occur in training."""
     valid = projections.valid_ratings(reviews_table(spark, data_dir))
     train, test = sampling.split_train_test(valid)
     return scoring.drop_cold_start(test, train)
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test ratings cannot be scored because their user or item is unseen."""
     valid = projections.valid_ratings(reviews_table(spark, data_dir))
     train, test = sampling.split_train_test(valid)
     return evaluation.cold_start_report(test, train)
 
 
 def global_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of predicting the mean training rating: the bar a model must beat."""
     valid = projections.valid_ratings(reviews_table(spark, data_dir))
     train, test = sampling.split_train_test(valid)
     return evaluation.global_mean_baseline_rmse(train, scoring.drop_cold_start(test, train))
@@ -278,37 +321,45 @@ def _stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored test ratings under the fixed stand-in factors."""
     return _stand_in_scored(spark, data_dir).select(
         "asin", "overall", "reviewerID", "unixReviewTime", "user_idx", "item_idx", "prediction"
     )
 
 
 def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and stand-in predicted rating of every scored test review."""
     return evaluation.prediction_pairs(_stand_in_scored(spark, data_dir))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed error of every scored test review under the stand-in factors."""
     return evaluation.prediction_errors(_stand_in_scored(spark, data_dir))
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and RMSE of the stand-in factors over the scored test reviews."""
     return evaluation.prediction_rmse(_stand_in_scored(spark, data_dir))
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true rating, the stand-in predictions' count, mean and range."""
     return evaluation.predicted_vs_actual(_stand_in_scored(spark, data_dir))
 
 
 def error_histogram(spark: SparkSession, data_dir: str, bin_width: float = 0.25) -> DataFrame:
+    """The stand-in factors' signed error in fixed-width bins."""
     return evaluation.error_histogram(_stand_in_scored(spark, data_dir), bin_width)
 
 
 def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 1% sample of the stand-in predictions, for plotting."""
     sampled = sampling.sample_rows(_stand_in_scored(spark, data_dir), 0.01, 0)
     return sampled.select("asin", "reviewerID", "unixReviewTime", "overall", "prediction")
 
 
 def sampled_prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual on the seeded 1% sample, per true rating."""
     return evaluation.predicted_vs_actual(sampling.sample_rows(_stand_in_scored(spark, data_dir), 0.01, 0))
 
 
@@ -320,6 +371,7 @@ def _stand_in_top(spark: SparkSession, data_dir: str, n: int):
 
 
 def top_n_from_factors(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Every trained user's n best trained items under the stand-in factors, ties to the smaller item."""
     if not 1 <= n <= 20:
         raise ValueError("n must be between 1 and 20")
     _, top = _stand_in_top(spark, data_dir, n)
@@ -327,11 +379,13 @@ def top_n_from_factors(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 
 
 def recommendation_table(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The stand-in top-five lists flattened with original IDs and ranks."""
     m, top = _stand_in_top(spark, data_dir, n)
     return scoring.recommendation_table(scoring.as_recommendation_lists(top), m.users, m.items)
 
 
 def recommendations_already_rated(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """How many stand-in recommendations point at items the user rated in training."""
     m, top = _stand_in_top(spark, data_dir, n)
     rated = m.train.select(F.col("user_idx").alias("user"), F.col("item_idx").alias("item"), F.lit(1).alias("_r"))
     rated = rated.distinct()
@@ -347,12 +401,14 @@ def recommendations_already_rated(spark: SparkSession, data_dir: str, n: int = 5
 
 
 def fit_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit ALS on the training ratings; both factor tables under original IDs."""
     m = model_inputs(reviews_table(spark, data_dir))
     fitted = model.fit_recommender(m.train)
     return model.factor_table(fitted, m.users, m.items)
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Every trained user's n best trained items from the fitted model."""
     m = model_inputs(reviews_table(spark, data_dir))
     return model.recommend_for_users(model.fit_recommender(m.train), n)
 
@@ -363,14 +419,17 @@ def _learned_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true rating, how the fitted model's test predictions spread."""
     return evaluation.predicted_vs_actual(_learned_scored(spark, data_dir))
 
 
 def learned_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted model's signed error on the seeded 1% sample of scored test reviews."""
     return evaluation.error_histogram(sampling.sample_rows(_learned_scored(spark, data_dir), 0.01, 0), 0.25)
 
 
 def recommend_unrated_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Every trained user's n best items that they have not rated."""
     m = model_inputs(reviews_table(spark, data_dir))
     fitted = model.fit_recommender(m.train)
     top = model.recommend_unrated(fitted, m.encoded, n)
@@ -378,6 +437,7 @@ def recommend_unrated_items(spark: SparkSession, data_dir: str, n: int = 5) -> D
 
 
 def refit_all_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Refit on all valid ratings and list every user's n best unrated items."""
     m = model_inputs(reviews_table(spark, data_dir))
     fitted = model.fit_recommender(m.encoded)
     top = model.recommend_unrated(fitted, m.encoded, n)

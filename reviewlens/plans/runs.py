@@ -209,6 +209,7 @@ def validate_requests(requests: DataFrame, known_files: DataFrame) -> DataFrame:
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every requested run's arguments against the known review files; accept or reject each with a reason."""
     requests = read_table(spark, data_dir, "run_requests")
     files = read_table(spark, data_dir, "reviews").select("source_file")
     return validate_requests(requests, files)

@@ -262,6 +262,7 @@ def count_hourly_arrivals(
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current line counts per source file and arrival hour from :func:`count_hourly_arrivals`."""
     return latest_values(spark, out_dir, ["source_file", "window_start"], ["lines", "valid_lines", "invalid_lines"])
 
 

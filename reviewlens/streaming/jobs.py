@@ -32,36 +32,42 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, quarantine invalid lines and append each distinct valid line once, as first delivered."""
     out, ckpt = _dirs(spark, "feed_ingest")
     feed.ingest_feed(spark, feed_source(data_dir), out, ckpt)
     return feed.ingested_records(spark, out)
 
 
 def stream_item_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running review count per item over the streamed feed, re-deliveries dropped."""
     out, ckpt = _dirs(spark, "item_counts")
     feed.count_items(spark, feed_source(data_dir), out, ckpt)
     return feed.item_counts(spark, out)
 
 
 def stream_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most-reviewed items of the streamed feed, re-deliveries dropped."""
     out, ckpt = _dirs(spark, "top_items")
     feed.track_top_items(spark, feed_source(data_dir), out, ckpt, k)
     return feed.top_items(spark, out)
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines per source file and arrival hour, valid and invalid."""
     out, ckpt = _dirs(spark, "hourly_arrivals")
     feed.count_hourly_arrivals(spark, feed_source(data_dir), out, ckpt)
     return feed.hourly_arrivals(spark, out)
 
 
 def stream_daily_item_counts_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed records per item and review day, late arrivals counted apart and written to a side output."""
     out, ckpt = _dirs(spark, "daily_item_counts")
     feed.count_daily_items_with_cutoff(spark, feed_source(data_dir), out, ckpt)
     return feed.daily_item_counts(spark, out)
 
 
 def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert valid streamed records into the review store by review key, newest arrival winning."""
     out, ckpt = _dirs(spark, "review_store")
     feed.upsert_feed(spark, feed_source(data_dir), out, ckpt)
     return feed.current_store(spark, read_table(spark, data_dir, "reviews"), out)

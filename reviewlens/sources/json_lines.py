@@ -66,11 +66,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     v = F.try_parse_json(line)
+    # The parser stops after the first complete value, so trailing content is caught
+    # by parsing the line inside brackets: exactly one value gives a one-element array.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    one_value = v.isNotNull() & F.coalesce(F.size(F.variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
     top = F.schema_of_variant(v)
     is_blank = line.isNull() | (F.regexp_replace(line, r"(?U)\s", "") == "")
     reason = (
         F.when(is_blank, F.lit("blank"))
-        .when(v.isNull(), F.lit("not json"))
+        .when(~one_value, F.lit("not json"))
         .when(~top.startswith("OBJECT"), F.lit("not an object"))
     )
     parsed = lines.withColumn("_v", v).withColumn("bad_reason", reason)

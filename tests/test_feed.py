@@ -33,9 +33,12 @@ LINES = [
     '{"asin": "A3", "reviewerID": "U5", "overall": 2.0, "unixRevi',
     '\x00\x01garbage {"asin": "A3"}',
     '{"asin": "A3", "reviewerID": "U5", "overall": 1.0, "unixReviewTime": 1538352000.0}',
+    '{"asin": "A4", "reviewerID": "U6", "overall": 1.0, "unixReviewTime": 1538352000} {"x": 1}',
+    '{"asin": "A4", "reviewerID": "U6", "overall": 1.0, "unixReviewTime": 1538352000},',
+    '1, 2',
 ]
 REASONS = [None, None, None, "bad field", "bad field", "bad field", "missing field", "missing field", None,
-           "not an object", "blank", "blank", "not json", "not json", "bad field"]
+           "not an object", "blank", "blank", "not json", "not json", "bad field", "not json", "not json", "not json"]
 
 
 def feed_frame(spark, lines, start=0, hours=None):
@@ -62,9 +65,9 @@ def test_typed_fields(spark):
 def test_parse_review_lines_keeps_placeholders(spark):
     df = feed_frame(spark, LINES).select("line")
     got = parse_review_lines(df).collect()
-    # Blank lines give nothing; the array and the two non-JSON lines give all-null rows.
+    # Blank lines give nothing; the array and the five non-JSON lines give all-null rows.
     assert len(got) == len(LINES) - 2
-    assert sum(all(v is None for v in r) for r in got) == 3
+    assert sum(all(v is None for v in r) for r in got) == 6
 
 
 def test_review_file_reader_edge_cases(spark, scratch):

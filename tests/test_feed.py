@@ -205,3 +205,13 @@ def test_continuous_trigger_returns_running_queries(spark, data_root, scratch):
             q.stop()
     feed.count_items(spark, src, f"{scratch}/once", f"{scratch}/once-ck")
     assert row_bag(feed.item_counts(spark, f"{scratch}/live")) == row_bag(feed.item_counts(spark, f"{scratch}/once"))
+
+
+def test_reviews_survive_a_json_round_trip(spark, data_root, scratch):
+    from reviewlens.operators.projections import review_columns
+
+    reviews = review_columns(read_table(spark, f"{data_root}/odd", "reviews"))
+    reviews.write.json(f"{scratch}/reviews_json")
+    back = read_reviews(spark, f"{scratch}/reviews_json")
+    assert back.columns == reviews.columns
+    assert row_bag(back) == row_bag(reviews)

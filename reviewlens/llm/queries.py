@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.llm.leaked_items import leaked_items
 from reviewlens.llm.packing import pack_sequences
+from reviewlens.llm.personal_data import personal_data
 from reviewlens.llm.quality_neighbours import quality_scores
 from reviewlens.llm.quality_outliers import judge_quality
 from reviewlens.llm.simhash_groups import simhash_groups
@@ -36,6 +37,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(spark, read_table(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind and the spans."""
+    return personal_data(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learnt from labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlens.checkpoints import work_dir
-from reviewlens.llm.text import id_and_text, steps
+from reviewlens.llm.text import LOWER_ASCII, id_and_text, steps
+from reviewlens.llm.token_counts import byte_letters
 
 CAPACITY = 4096
 END_ID = 1
@@ -22,39 +28,88 @@ OPEN_BINS = 512
 # Pieces that one task packs; only their lengths are moved.
 TASK_PIECES = 32_768
 # Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
-_vocabularies: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+# Words on which Unicode normalisation has no effect, so that they go to the merges directly.
+PLAIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u00ff]+")
 
 
-def _token_bytes(texts: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit integers.
+class WordIds:
+    """Token ids of texts, with each distinct word encoded once.
 
-    The vocabulary drops white space and never joins across it, so a text's ids are
-    those of its words in turn, and each distinct word is encoded once.
+    For vocabularies that drop white space and case, split words by a pattern and mark
+    each part's end: a text's ids are those of its words in turn.
     """
-    words = [text.split() for text in texts]
-    new = list(set().union(*words) - known.keys())
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list(set().union(*words))
-    for start in range(0, len(new), 20_000):
-        part = new[start : start + 20_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    for own in words:
-        yield b"".join(map(known.__getitem__, own))
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[bytes, bytes] = {}
+        spec = json.loads(tokenizer_json)
+        self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        # The same merges over parts that stand ready between spaces.
+        self.merges = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+        self.merges.model._resize_cache(0)
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, counts, parts, other = [], [], [], []
+        for word in words:
+            text = word.decode()
+            if not PLAIN.fullmatch(text) or "<|" in text:
+                other.append(word)
+                continue
+            own = [text.lower()] if text.isalpha() else self.parts(text.lower())
+            plain.append(word)
+            counts.append(len(own))
+            parts += own
+        for word, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+        if not plain:
+            return
+        lines = [" ".join(parts[at : at + 1000]).encode().decode("latin-1") for at in range(0, len(parts), 1000)]
+        lines = [line if line.isascii() else line.translate(self.letters | {32: " "}) for line in lines]
+        ids = np.concatenate([np.array(found.ids, "<u4") for found in self.merges.encode_batch_fast(lines, add_special_tokens=False)])
+        bounds = np.concatenate([[0], 4 * (np.flatnonzero(self.ends[ids]) + 1)])[np.cumsum([0, *counts])].tolist()
+        whole = ids.tobytes()
+        self.known.update((word, whole[a:b]) for word, a, b in zip(plain, bounds, bounds[1:], strict=False))
+
+    def texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has."""
+        words = [text.split() if b"<|" in text else text.translate(LOWER_ASCII).split() for text in texts]
+        coded = pa.array(list(chain.from_iterable(words)), pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = distinct
+        self._learn(new)
+        ids = [self.known[w] for w in distinct]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        each = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        codes = coded.indices.to_numpy()
+        total = np.concatenate([[0], np.cumsum(np.diff(ends)[codes])]) if len(codes) else np.zeros(1, np.int64)
+        bounds = total[np.cumsum([0, *map(len, words)])]
+        return each.take(coded.indices).flatten().to_numpy(), np.diff(bounds)
+
+
+_vocabularies: dict[str, WordIds] = {}
 
 
 def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     key = str(hash(tokenizer.value))
     if key not in _vocabularies:
-        _vocabularies[key] = (Tokenizer.from_str(tokenizer.value), {})
+        _vocabularies[key] = WordIds(tokenizer.value)
     end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch, texts in steps(batches):
         owner, piece, start, length, crc = [], [], [], [], []
-        for i, ids in enumerate(_token_bytes(texts, *_vocabularies[key])):
-            ids += end
+        flat, counts = _vocabularies[key].texts(texts)
+        flat, bounds = flat.astype("<u4", copy=False).tobytes(), np.cumsum([0, *(4 * counts)]).tolist()
+        for i, (first, last) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            ids = flat[first:last] + end
             for n, at in enumerate(range(0, len(ids), size)):
                 part = ids[at : at + size]
                 owner.append(i)

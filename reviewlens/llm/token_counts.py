@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 600_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter by which vocabulary files write each byte: itself if printable, else from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(shown)]
@@ -35,7 +35,7 @@ class MergeCounter(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         spec = json.loads(tokenizer_json)
-        letters = _byte_letters()
+        letters = byte_letters()
         ids = {letter: byte for letter, byte in letters.items()}
         self.ranks: dict[int, int] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):

@@ -198,29 +198,33 @@ def apart(found: list[Span], known: list[Span]) -> list[Span]:
     return out
 
 
-def _found_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    for batch, texts in steps(batches):
-        base, learnt, asked = [], {}, []
-        for row, text in enumerate(map(bytes.decode, texts)):
-            base.append(pattern_spans(text))
-            if model.value and _TELLING.search(text):
+def find_spans(texts: list[str], model: tagger.Parameters | None) -> list[tuple[list[Span], list[Span]]]:
+    """Of each text, the pattern matches and what the tagger adds."""
+    known, asked = [pattern_spans(text) for text in texts], []
+    if model:
+        for row, text in enumerate(texts):
+            if _TELLING.search(text):
                 codes = text_codes(text)
                 asked.append((row, codes, window_starts(codes)))
-        # Windows of many documents are decoded together, and each document's put together again.
-        if asked:
-            windows = np.concatenate([_windows(codes, starts) for _, codes, starts in asked])
-            tags = np.concatenate([tagger.decode(model.value, windows[at : at + 1024]) for at in range(0, len(windows), 1024)])
-            at = 0
-            for row, codes, starts in asked:
-                own = reconciled(tags[at : at + len(starts)], starts, len(codes))
-                text = texts[row].decode()
-                learnt[row] = [span for span in tagged_spans(own, codes) if plausible(text, span)]
-                at += len(starts)
+    added: list[list[Span]] = [[] for _ in texts]
+    # Windows of many documents are decoded together, and each document's put together again.
+    if asked:
+        windows = np.concatenate([_windows(codes, starts) for _, codes, starts in asked])
+        tags = np.concatenate([tagger.decode(model, windows[at : at + 1024]) for at in range(0, len(windows), 1024)])
+        at = 0
+        for row, codes, starts in asked:
+            own = reconciled(tags[at : at + len(starts)], starts, len(codes))
+            at += len(starts)
+            added[row] = apart([span for span in tagged_spans(own, codes) if plausible(texts[row], span)], known[row])
+    return list(zip(known, added, strict=True))
+
+
+def _found_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch, texts in steps(batches):
         out = []
-        for row, spans in enumerate(base):
-            more = apart(learnt.get(row, []), spans)
-            counts = [sum(1 for s in spans if s[1] == kind) for kind in range(len(KINDS))]
-            out.append((*counts, hashlib.sha256(_joined(spans).encode()).hexdigest(), _joined(sorted(spans + more))))
+        for known, added in find_spans([text.decode() for text in texts], model.value):
+            counts = [sum(span[1] == kind for span in known) for kind in range(len(KINDS))]
+            out.append((*counts, hashlib.sha256(_joined(known).encode()).hexdigest(), _joined(sorted(known + added))))
         columns = [pa.array(c) for c in zip(*out, strict=True)]
         yield pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
@@ -240,21 +244,26 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(partial(_found_batches, model=model), f"doc_id bigint, {kinds}, base_sha256 string, spans string")
 
 
-def _masked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def masked(text: str, spans: list[Span]) -> str:
+    """Each span's kind in angle brackets in its place; overlapping spans become one."""
+    parts, at = [], 0
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind]}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def _masked_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch, texts in steps(batches):
+        texts = [text and text.decode() for text in texts]
+        found = find_spans([text or "" for text in texts], model.value)
+        new = [text and masked(text, sorted(known + added)) for text, (known, added) in zip(texts, found, strict=True)]
         at = batch.schema.get_field_index("text")
-        texts = [
-            text if not spans else mask(text, spans)
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("found_spans").to_pylist(), strict=True)
-        ]
-        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["found_spans"])
+        yield batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.field(at).type))
 
 
-def mask(text: str, spans: str) -> str:
-    """Replace each listed span by its kind in angle brackets; overlapping spans become one."""
-    parts, at = [], 0
-    for kind, start, end in (s.split(":") for s in spans.split(",")):
-        if int(start) >= at:
-            parts += [text[at : int(start)], f"<{kind}>"]
-        at = max(at, int(end))
-    return "".join([*parts, text[at:]])
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, personal data in ``text`` replaced by its kind; null stays null."""
+    model = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
+    return docs.mapInArrow(partial(_masked_batches, model=model), docs.schema)

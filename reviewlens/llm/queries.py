@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.llm.entropy_model import score_documents
 from reviewlens.llm.leaked_items import leaked_items
 from reviewlens.llm.packing import pack_sequences
 from reviewlens.llm.personal_data import personal_data
 from reviewlens.llm.quality_neighbours import quality_scores
 from reviewlens.llm.quality_outliers import judge_quality
+from reviewlens.llm.repeated_passages import without_repeats
 from reviewlens.llm.simhash_groups import simhash_groups
 from reviewlens.llm.text import id_share
 from reviewlens.llm.token_counts import token_counts
@@ -37,6 +39,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(spark, read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the other nine tenths of the corpus."""
+    return score_documents(spark, read_table(spark, data_dir, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts by kind and the spans."""
     return personal_data(read_table(spark, data_dir, "documents"))
@@ -50,6 +57,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", (id_share(4) == 2).alias("held_out"), "score", "predicted")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size and digest once passages repeated from earlier ones are cut out."""
+    return without_repeats(spark, read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return leaked_items(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -31,7 +31,7 @@ def steps(batches: Iterator[pa.RecordBatch], limit: int = STEP_BYTES) -> Iterato
     """Cut Arrow batches into slices of about ``limit`` text bytes, with their texts as UTF-8."""
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
-        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // limit
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:

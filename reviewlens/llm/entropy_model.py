@@ -33,7 +33,7 @@ SMOOTHING = 0.1
 # Stands for the end of a text; no word is empty.
 END = b""
 
-BLOCK = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, codes binary, words array<binary>, trained array<bigint>"
+BLOCK = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, codes binary, hashes binary, kinds binary, words array<binary>, trained array<bigint>"
 
 
 def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +46,10 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         codes = coded.indices.to_numpy()
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         trained = np.bincount(codes[~np.repeat(held, lengths)], minlength=len(coded.dictionary))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        tails = {tail: class_of(tail) for tail in {word[-2:] for word in distinct}}
+        hashes = np.fromiter(map(zlib.crc32, distinct), "<u4", len(distinct))
+        kinds = np.fromiter((tails[word[-2:]] for word in distinct), np.uint8, len(distinct))
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         yield pa.record_batch(
             [
@@ -53,11 +57,11 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 one(batch.column("doc_id")),
                 one(batch.column("held_out")),
                 one(pa.array(lengths)),
-                pa.array([codes.astype("<i4").tobytes()], pa.binary()),
+                *(pa.array([values.tobytes()], pa.binary()) for values in (codes.astype("<i4"), hashes, kinds)),
                 one(coded.dictionary),
                 one(pa.array(trained, pa.int64())),
             ],
-            names=["block", "doc_ids", "held_out", "lengths", "codes", "words", "trained"],
+            names=["block", "doc_ids", "held_out", "lengths", "codes", "hashes", "kinds", "words", "trained"],
         )
         block += 1
 
@@ -67,11 +71,10 @@ def class_of(word: bytes) -> int:
     return 1 + zlib.crc32(word[-2:]) % (CLASSES - 1) if word else 0
 
 
-def _features(words: list[bytes], codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(row: dict, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each token, and its feature buckets, one row per template."""
-    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    tails = {tail: class_of(tail) for tail in {w[-2:] for w in words}}
-    kinds = np.fromiter((tails[w[-2:]] for w in words), np.int64, len(words))
+    hashes = np.frombuffer(row["hashes"].as_py(), "<u4").astype(np.int64)
+    kinds = np.frombuffer(row["kinds"].as_py(), np.uint8).astype(np.int64)
     own, kind = hashes[codes], kinds[codes]
     place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
@@ -97,20 +100,19 @@ def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[bytes], np.ndarray, np.ndarray]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     for batch in batches:
         for n in range(batch.num_rows):
             row = {name: batch.column(name)[n] for name in batch.schema.names}
-            words = row["words"].values.to_numpy(zero_copy_only=False).tolist()
-            yield row, words, np.frombuffer(row["codes"].as_py(), "<i4"), row["lengths"].values.to_numpy().astype(np.int64)
+            yield row, np.frombuffer(row["codes"].as_py(), "<i4"), row["lengths"].values.to_numpy().astype(np.int64)
 
 
 def _trained_batches(batches: Iterator[pa.RecordBatch], start) -> Iterator[pa.RecordBatch]:
     """Adaptive gradient steps over this task's training tokens; its weights times their number."""
     weights, seen = start.value.copy(), 0
     squares = np.full_like(weights, 1.0)
-    for row, words, codes, lengths in _rows(batches):
-        kind, features = _features(words, codes, lengths)
+    for row, codes, lengths in _rows(batches):
+        kind, features = _features(row, codes, lengths)
         learn = np.flatnonzero(~np.repeat(row["held_out"].values.to_numpy(zero_copy_only=False).astype(bool), lengths))
         for at in range(0, len(learn), MINIBATCH):
             part = learn[at : at + MINIBATCH]
@@ -149,7 +151,7 @@ def train_classes(blocks: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     weights = np.zeros((TEMPLATES * BUCKETS, CLASSES), np.float32)
     context = blocks.sparkSession.sparkContext
     for turn in range(rounds):
-        share = blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == turn).select("held_out", "lengths", "codes", "words")
+        share = blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == turn).select("held_out", "lengths", "codes", "hashes", "kinds")
         tasks = share.mapInArrow(partial(_trained_batches, start=context.broadcast(weights)), "part bigint, tokens bigint, weights binary")
         found = sorted(tasks.groupBy("part").applyInArrow(_summed, "part bigint, tokens bigint, weights binary").collect())
         if found:
@@ -159,8 +161,8 @@ def train_classes(blocks: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
 
 def _scored_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     weights, totals, everything, distinct = model.value
-    for row, words, codes, lengths in _rows(batches):
-        kind, features = _features(words, codes, lengths)
+    for row, codes, lengths in _rows(batches):
+        kind, features = _features(row, codes, lengths)
         counts = row["counts"].values.to_numpy().astype(np.float64)[codes]
         base = np.log10((counts + SMOOTHING) / (everything + SMOOTHING * (distinct + 1)))
         inside = (counts + SMOOTHING) / totals[kind]
@@ -225,7 +227,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out_share: int =
 
     back = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("entries"))
     back = back.select("block", F.col("entries.n").alias("counts"))
-    return blocks.drop("trained").join(back, "block").mapInArrow(
+    return blocks.drop("words", "trained").join(back, "block").mapInArrow(
         partial(_scored_batches, model=model),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Seconds on either side of 1970 that fit in a timestamp of microseconds.
+MOST_SECONDS = 9_223_372_036_000
 
 
 def _col(c: Column | str) -> Column:
@@ -50,13 +52,15 @@ def parsed_votes(vote="vote") -> Column:
 
 
 def review_timestamp(epoch_seconds="unixReviewTime") -> Column:
-    """Epoch seconds as UTC wall-clock time without a zone (``timestamp_ntz``)."""
-    return F.timestamp_add("SECOND", _col(epoch_seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch seconds as UTC wall-clock time without a zone (``timestamp_ntz``); null beyond that type."""
+    seconds = _col(epoch_seconds)
+    time = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.when(F.abs(seconds.cast("double")) < MOST_SECONDS, time)
 
 
 def review_day(epoch_seconds="unixReviewTime") -> Column:
-    """UTC calendar date of an epoch second."""
-    days = F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).cast("int")
+    """UTC calendar date of an epoch second; null beyond the date type."""
+    days = F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).try_cast("int")
     return F.date_from_unix_date(days)
 
 
@@ -77,7 +81,7 @@ def expected_review_time(epoch_seconds="unixReviewTime") -> Column:
         F.lit(" "),
         F.dayofmonth(d).cast("string"),
         F.lit(", "),
-        F.lpad(F.year(d).cast("string"), 4, "0"),
+        F.when(F.year(d) > 9999, F.year(d).cast("string")).otherwise(F.lpad(F.year(d).cast("string"), 4, "0")),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewlens.checkpoints import work_dir
 
 
-def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
+def k_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """The largest subset of ratings where every reviewer and item occurs in at least ``k`` rows."""
     spark = ratings.sparkSession
     root = work_dir(spark, "k_core")
@@ -30,9 +30,9 @@ def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
 
     pairs = materialise(ratings.groupBy("reviewerID", "asin").agg(F.count("*").alias("w")), 0)
     size = pairs.count()
-    for step in range(1, max_rounds + 1):
-        if size == 0:
-            break
+    step = 0
+    while size:
+        step += 1
         users = pairs.groupBy("reviewerID").agg(F.sum("w").alias("uw")).where(F.col("uw") >= k)
         items = pairs.groupBy("asin").agg(F.sum("w").alias("iw")).where(F.col("iw") >= k)
         kept = pairs.join(users.select("reviewerID"), "reviewerID", "left_semi").join(
@@ -44,7 +44,5 @@ def k_core(ratings: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
         if new_size == size:
             break
         size = new_size
-    else:
-        raise RuntimeError(f"k-core did not converge in {max_rounds} rounds")
     kept = ratings.join(pairs.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_semi")
     return kept.select(*ratings.columns)

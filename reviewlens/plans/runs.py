@@ -129,22 +129,23 @@ def verbose_evaluation_run(spark: SparkSession, data_dir: str, rows: int = DEFAU
 def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis run: write the data behind every chart and return one row per analysis.
 
-    The analyses are the top item's timeline, the rating histogram, the three
+    The analyses are the most-reviewed items, the top item's timeline, the rating histogram, the three
     helpfulness views of the top item, and the trained model's prediction
-    diagnostics and error histogram on the seeded 1% sample of scored test rows.
+    diagnostics and error histogram over all scored test rows.
     """
     reviews = read_review_table(spark, data_dir)
     inputs = model_inputs(reviews)
     fitted = _fit(inputs)
-    sampled = sampling.sample_rows(model.score(fitted.model, inputs.test), 0.01, 0)
+    scored = model.score(fitted.model, inputs.test)
     analyses = {
+        "most_reviewed_items": popularity.most_reviewed_items(reviews, 10),
         "top_item_timeline": popularity.top_item_timeline(reviews),
         "rating_histogram": ratings.rating_histogram(reviews),
         "top_item_rating_vote_points": helpfulness.top_item_rating_vote_points(reviews),
         "top_item_votes_by_rating": helpfulness.top_item_votes_by_rating(reviews),
         "top_item_reviewer_profile": helpfulness.top_item_reviewer_profile(reviews),
-        "predicted_vs_actual": evaluation.predicted_vs_actual(sampled),
-        "error_histogram": evaluation.error_histogram(sampled),
+        "predicted_vs_actual": evaluation.predicted_vs_actual(scored),
+        "error_histogram": evaluation.error_histogram(scored),
     }
     out = work_dir(spark, "visual_analyses")
     manifest = None

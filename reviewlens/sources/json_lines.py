@@ -69,7 +69,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # The parser stops after the first complete value, so trailing content is caught
     # by parsing the line inside brackets: exactly one value gives a one-element array.
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    one_value = v.isNotNull() & F.coalesce(F.size(F.variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    # A bracket in that content could close the array early; it cannot also close an object.
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    one_value = v.isNotNull() & member.isNotNull() & F.coalesce(F.size(F.variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
     top = F.schema_of_variant(v)
     is_blank = line.isNull() | (F.regexp_replace(line, r"(?U)\s", "") == "")
     reason = (

@@ -149,10 +149,11 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is any Spark path (a file, a folder or a glob); a name without the
     ``.json`` suffix is read as given, so callers pass the files they mean.
 
-    Absent fields are null, extra fields are ignored, and a malformed line becomes a
-    row of nulls (permissive mode), which the rating model later drops.
+    Lines are judged as in :func:`parse_review_lines`: absent and wrongly typed fields
+    are null, extra fields are ignored, and a malformed line becomes a row of nulls,
+    which the rating model later drops.
     """
-    return spark.read.schema(REVIEW_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return parse_review_lines(spark.read.text(path), "value")
 
 
 def _typed_sql(name: str, kind: str) -> str:

@@ -5,21 +5,21 @@ Sinks are written per micro-batch into a folder named by the batch ID
 replaces its own earlier output instead of adding to it.  Together with the
 checkpointed source offsets and state this gives exactly-once results.
 
-Re-deliveries (a line text seen before under a lower offset) are dropped by a
-SHA-256 of the line kept in the checkpointed state store, so the state holds a
-fixed-size entry per distinct line.
+Re-deliveries (copies of a line text) and versions of a review are told apart by
+streaming aggregates that keep one best row per key in the checkpointed state store.
+A batch appends the best rows it touched to a change log, and the reader of that log
+takes the best row of each key, so the result is the same in whatever order and in
+however many batches the feed's files arrive.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlens.functions.columns import review_day
 from reviewlens.plans.runs import MERGED_FIELDS, feed_winners
@@ -28,6 +28,10 @@ from reviewlens.sources.json_lines import feed_records
 
 LATE_AFTER_SECONDS = 30 * 86400
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on executor disks instead of in their memory, so that it may outgrow the heap.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of raw lines from Parquet files at ``source`` (a folder or a glob)."""
@@ -56,14 +60,20 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint.
+def _run(spark: SparkSession, query_writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint and its state in the RocksDB store.
 
     Without ``trigger`` it catches up on everything available and returns when done;
     with one (for example ``{"processingTime": "1 minute"}``) it keeps running and
     the caller manages the returned query.
     """
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    # A query copies the session's settings when it starts; the session itself keeps its own.
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(STATE_STORE, store)
     if trigger is None:
         q.awaitTermination()
     return q
@@ -74,43 +84,13 @@ def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> Streamin
 RECORD_COLUMNS = ["feed_offset", "arrived_at", "source_file"] + REVIEW_FIELDS
 
 
-_SEEN_STATE = "seen boolean"
-
-
-def _first_copy_schema(stream: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields)
-
-
 def first_copies(valid: DataFrame) -> DataFrame:
-    """Each distinct line's first delivery, from a stream of valid parsed feed rows.
+    """Each distinct line's first delivery (lowest offset) among valid parsed feed rows.
 
-    Lines are keyed by the SHA-256 of their text.  The checkpointed state store keeps
-    one flag per line already accepted; within a micro-batch the copy with the lowest
-    offset wins.  So with the feed read in offset order each line is accepted once,
-    as its first occurrence, and later re-deliveries are dropped, and the work per
-    batch grows with the batch, not with the feed seen so far.
+    Works on a stream as well as on the rows that a stream has written.
     """
-    schema = _first_copy_schema(valid)
-
-    def pick(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        # Copies arrive in Arrow chunks; keep only the running first copy, so a line
-        # delivered many times never has all its copies in memory at once.
-        best = None
-        for rows in batches:
-            cand = rows.iloc[[int(rows["feed_offset"].to_numpy().argmin())]]
-            if best is None or cand["feed_offset"].iloc[0] < best["feed_offset"].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return valid.groupBy("line_hash").applyInPandasWithState(
-        pick, schema, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    first = F.min_by(F.struct(*RECORD_COLUMNS), "feed_offset")
+    return valid.groupBy("line_hash").agg(first.alias("first")).select("line_hash", "first.*")
 
 
 def ingest_feed(
@@ -123,35 +103,31 @@ def ingest_feed(
 ) -> list[StreamingQuery]:
     """Append every distinct valid feed record once, quarantining invalid lines.
 
-    Two streaming queries over the same source, each with its own checkpoint and
-    Spark's exactly-once Parquet sink: ``records`` receives one row per distinct
-    valid line text (its first occurrence) and ``quarantine`` every invalid line
-    with its offset, source file, raw text and reason.
+    Two streaming queries over the same source, each with its own checkpoint:
+    ``records`` receives the first copy so far of every valid line text in the batch,
+    and ``quarantine`` every invalid line with its offset, source file, raw text and
+    reason.  :func:`ingested_records` reads each distinct line once.
     """
     queries = []
     parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
     queries.append(
         _run(
+            spark,
             bad.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine")),
             os.path.join(checkpoint, "quarantine"),
             trigger,
         )
     )
     valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
-    queries.append(
-        _run(
-            first_copies(valid).writeStream.format("parquet").option("path", os.path.join(out_dir, "records")),
-            os.path.join(checkpoint, "records"),
-            trigger,
-        )
-    )
+    writer = first_copies(valid).writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "records"))
+    queries.append(_run(spark, writer, os.path.join(checkpoint, "records"), trigger))
     return queries
 
 
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The accepted records written by :func:`ingest_feed`."""
-    return spark.read.parquet(os.path.join(out_dir, "records")).select(*RECORD_COLUMNS)
+    """The accepted records written by :func:`ingest_feed`, each distinct line once."""
+    return first_copies(spark.read.parquet(os.path.join(out_dir, "records"))).select(*RECORD_COLUMNS)
 
 
 # --- running counts ------------------------------------------------------------------------
@@ -185,7 +161,7 @@ def count_items(
         F.count("*").alias("review_count")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes"))
-    return [_run(writer, checkpoint, trigger)]
+    return [_run(spark, writer, checkpoint, trigger)]
 
 
 def latest_values(spark: SparkSession, out_dir: str, keys: list[str], values: list[str], name="changes") -> DataFrame:
@@ -223,7 +199,7 @@ def track_top_items(
         top.write.mode("overwrite").parquet(_batch_path(out_dir, "ranking", batch_id))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return [_run(writer, checkpoint, trigger)]
+    return [_run(spark, writer, checkpoint, trigger)]
 
 
 def top_items(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -258,7 +234,7 @@ def count_hourly_arrivals(
     )
     changes = counts.select("source_file", F.col("w.start").alias("window_start"), "lines", "valid_lines", "invalid_lines")
     writer = changes.writeStream.outputMode("update").foreachBatch(_write_changes(out_dir, "changes"))
-    return [_run(writer, checkpoint, trigger)]
+    return [_run(spark, writer, checkpoint, trigger)]
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -278,75 +254,39 @@ def count_daily_items_with_cutoff(
     """Count records per item and review day, setting aside those that arrive too late.
 
     A record is late when its first delivery arrives more than ``late_after_seconds``
-    after it was written.  Each micro-batch writes its late records whole to a side
-    output (``late``) and its counts per ``(asin, review_day, late)`` to ``counts``.
+    after it was written.  Each micro-batch writes the first copies it touched to
+    ``on_time`` or, set aside whole, to ``late``.
     """
     parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
-    late = F.col("arrived_at") > F.timestamp_seconds(F.col("unixReviewTime") + F.lit(late_after_seconds))
-    flagged = first_copies(valid).withColumn("late", late).withColumn("review_day", review_day("unixReviewTime"))
+    # Compared as whole seconds: a review time may lie beyond what a timestamp can hold.
+    arrived = F.ceil(F.unix_micros("arrived_at") / 1_000_000)
+    flagged = first_copies(valid).withColumn("late", F.col("unixReviewTime") < arrived - late_after_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where("late").select(*RECORD_COLUMNS).write.mode("overwrite").parquet(
-                _batch_path(out_dir, "late", batch_id)
-            )
-            counts = batch.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
-            counts.write.mode("overwrite").parquet(_batch_path(out_dir, "counts", batch_id))
+            for name, rows in (("late", batch.where("late")), ("on_time", batch.where("not late"))):
+                rows.write.mode("overwrite").parquet(_batch_path(out_dir, name, batch_id))
         finally:
             batch.unpersist()
 
-    writer = flagged.writeStream.foreachBatch(write_batch)
-    return [_run(writer, checkpoint, trigger)]
+    writer = flagged.writeStream.outputMode("update").foreachBatch(write_batch)
+    return [_run(spark, writer, checkpoint, trigger)]
 
 
 def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Totals of the per-batch counts from :func:`count_daily_items_with_cutoff`."""
-    log = spark.read.parquet(os.path.join(out_dir, "counts"))
-    return log.groupBy("asin", "review_day", "late").agg(F.sum("records").cast("bigint").alias("records"))
+    """Records per item, review day and lateness from :func:`count_daily_items_with_cutoff`."""
+    log = spark.read.parquet(os.path.join(out_dir, "late")).unionByName(spark.read.parquet(os.path.join(out_dir, "on_time")))
+    # A copy with a lower offset can arrive later and be on the other side; only the first copy counts.
+    first = log.groupBy("line_hash").agg(F.min_by(F.struct("asin", "unixReviewTime", "late"), "feed_offset").alias("r"))
+    days = first.select("r.asin", review_day("r.unixReviewTime").alias("review_day"), "r.late")
+    return days.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
 
 
 # --- upsert ---------------------------------------------------------------------------------
 
 
-_WINNER_STATE = "arrived_at timestamp, feed_offset bigint"
-
-
-def newer_versions(records: DataFrame) -> DataFrame:
-    """From a stream of valid records, each record that beats its key's current winner.
-
-    The state store keeps, per review key, the arrival time and offset of the
-    record currently winning (latest arrival, ties to the higher offset).  A batch
-    emits its best record for a key only when it beats that winner, so an older
-    record processed later is never emitted.
-    """
-    schema = _first_copy_schema(records)
-
-    def pick(key, batches, state):
-        # Keep only the running newest record across the group's Arrow chunks.
-        best, candidate = None, None
-        for rows in batches:
-            if len(rows) > 1:
-                rows = rows.sort_values(["arrived_at", "feed_offset"], kind="stable")
-            top = rows.iloc[[-1]]
-            mark = (pd.Timestamp(top["arrived_at"].iloc[0]), int(top["feed_offset"].iloc[0]))
-            if candidate is None or mark > candidate:
-                best, candidate = top, mark
-        if best is None:
-            return
-        if state.exists:
-            held_at, held_offset = state.get
-            if candidate <= (pd.Timestamp(held_at), held_offset):
-                return
-        state.update((candidate[0].to_pydatetime(), candidate[1]))
-        yield best
-
-    return records.groupBy(*REVIEW_KEY).applyInPandasWithState(
-        pick, schema, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def upsert_feed(
     spark: SparkSession,
     source: str,
@@ -357,8 +297,8 @@ def upsert_feed(
 ) -> list[StreamingQuery]:
     """Upsert valid feed records into the review store by review key, per micro-batch.
 
-    Every record that becomes its key's newest version is appended, exactly once, to
-    the store's update log (``upserts``); invalid lines go to ``quarantine``.  Reading
+    Each batch appends the newest version so far of every review key it touched to the
+    store's update log (``upserts``); invalid lines go to ``quarantine``.  Reading
     the store (:func:`current_store`) applies the newest version of every key to the
     base reviews, so the work per batch grows with the batch, not with the store.
     """
@@ -367,19 +307,15 @@ def upsert_feed(
     bad = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "source_file", "line", "reason")
     queries.append(
         _run(
+            spark,
             bad.writeStream.format("parquet").option("path", os.path.join(store_dir, "quarantine")),
             os.path.join(checkpoint, "quarantine"),
             trigger,
         )
     )
     fresh = parsed.where(F.col("reason").isNull()).select(*MERGED_FIELDS, "arrived_at", "feed_offset")
-    queries.append(
-        _run(
-            newer_versions(fresh).writeStream.format("parquet").option("path", os.path.join(store_dir, "upserts")),
-            os.path.join(checkpoint, "upserts"),
-            trigger,
-        )
-    )
+    writer = feed_winners(fresh).writeStream.outputMode("update").foreachBatch(_write_changes(store_dir, "upserts"))
+    queries.append(_run(spark, writer, os.path.join(checkpoint, "upserts"), trigger))
     return queries
 
 

@@ -6,10 +6,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import row_bag
 from reviewlens.plans import runs
-from reviewlens.schema import FEED_SCHEMA
+from reviewlens.schema import FEED_SCHEMA, REVIEW_SCHEMA
 from reviewlens.sources.json_lines import feed_records, parse_review_lines, read_reviews
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import feed
@@ -193,6 +194,56 @@ def test_line_delivered_many_times_keeps_its_first_copy(spark, scratch):
     assert row.feed_offset == 30000 - 24999 and row.asin == "A1"
 
 
+def _run_files_in_turn(spark, rows_by_file, folder, run):
+    """Deliver one file at a time, each in a batch of its own and after a restart."""
+    for rows in rows_by_file:
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/src")
+        run(spark, f"{folder}/src", f"{folder}/out", f"{folder}/ck")
+
+
+def test_streams_match_the_batch_answer_in_any_file_order(spark, scratch):
+    # Made-up lines: one is delivered on time and again late, one has a review time no timestamp can hold,
+    # and one review is edited between 05:50 and 06:10 UTC, when New York sets its clocks back.
+    utc = datetime.timezone.utc
+    twice = '{"asin": "A1", "reviewerID": "U1", "overall": 5.0, "unixReviewTime": 1538352000}'
+    huge = '{"asin": "A1", "reviewerID": "U2", "overall": 4.0, "unixReviewTime": 1538352000000000000}'
+    edits = ['{"asin": "A2", "reviewerID": "U3", "overall": %d, "unixReviewTime": 1541300000}' % n for n in (1, 2)]
+    late = (20, datetime.datetime(2019, 1, 1, tzinfo=utc), "f.json", twice)
+    on_time = (10, datetime.datetime(2018, 10, 2, tzinfo=utc), "f.json", twice)
+    newer = (31, datetime.datetime(2018, 11, 4, 6, 10, tzinfo=utc), "f.json", edits[1])
+    older = (30, datetime.datetime(2018, 11, 4, 5, 50, tzinfo=utc), "f.json", edits[0])
+    files = [[late, newer], [on_time, (40, T0, "f.json", huge)], [older]]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        _run_files_in_turn(spark, files, f"{scratch}/ingest", feed.ingest_feed)
+        records = feed.ingested_records(spark, f"{scratch}/ingest/out").selectExpr("feed_offset", "unix_seconds(arrived_at)")
+        assert row_bag(records) == {(r[0], int(r[1].timestamp())): 1 for f in files for r in f if r is not late and r[0] != 40} | {
+            (40, int(T0.timestamp())): 1}
+
+        _run_files_in_turn(spark, files, f"{scratch}/daily", feed.count_daily_items_with_cutoff)
+        daily = {(r.asin, r.late): r.records for r in feed.daily_item_counts(spark, f"{scratch}/daily/out").where("review_day < '2019-01-01'").collect()}
+        assert daily == {("A1", False): 1, ("A2", False): 2}
+
+        _run_files_in_turn(spark, files, f"{scratch}/upsert", feed.upsert_feed)
+        base = spark.createDataFrame([], "source_file string, " + ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields))
+        store = {r.reviewerID: r.overall for r in feed.current_store(spark, base, f"{scratch}/upsert/out").collect()}
+        assert store == {"U1": 5.0, "U2": 4.0, "U3": 2.0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_both_readers_judge_lines_alike(spark, scratch):
+    lines = LINES + ['{"asin": 5, "reviewerID": "U1", "overall": 5.0}', '{"asin": "A1"}]junk']
+    with open(f"{scratch}/reviews.json", "w") as f:
+        f.write("\n".join(lines))
+    want = parse_review_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    got = read_reviews(spark, f"{scratch}/reviews.json")
+    assert row_bag(got) == row_bag(want)
+    assert got.where("asin = '5'").isEmpty() and got.where("reviewerID = 'U1' and asin is null").count() == 1
+
+
 def test_continuous_trigger_returns_running_queries(spark, data_root, scratch):
     src = f"{data_root}/odd/{{review_feed.parquet}}"
     queries = feed.count_items(spark, src, f"{scratch}/live", f"{scratch}/live-ck", trigger={"processingTime": "1 second"})
@@ -214,4 +265,5 @@ def test_reviews_survive_a_json_round_trip(spark, data_root, scratch):
     reviews.write.json(f"{scratch}/reviews_json")
     back = read_reviews(spark, f"{scratch}/reviews_json")
     assert back.columns == reviews.columns
-    assert row_bag(back) == row_bag(reviews)
+    # JSON has no number for NaN: it is written as text, which is no rating.
+    assert row_bag(back) == row_bag(reviews.withColumn("overall", F.expr("nullif(overall, double('NaN'))")))

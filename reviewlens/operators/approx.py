@@ -14,22 +14,23 @@ from reviewlens.functions.columns import has_rating, is_valid_rating
 
 # Relative standard deviation of the distinct-count sketches (about 4k registers each).
 DISTINCT_RSD = 0.02
+# Base-2 logarithm of the registers in a per-item sketch: a standard error of about 1.3%.
+SKETCH_LOG_REGISTERS = 12
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_reviewers_per_item(reviews: DataFrame) -> DataFrame:
-    """Estimated distinct reviewers per item, as the distinct 64-bit hashes of reviewer IDs.
+    """Estimated distinct reviewers per item, from one HyperLogLog sketch per item.
 
-    A dense HyperLogLog sketch per item is larger than the few IDs a long-tail item
-    has and cannot count small items exactly, so this counts distinct
-    ``(item, hash(reviewer))`` pairs instead: exact up to 64-bit hash collisions.
-    The first aggregation is keyed by the pair, so even the most popular item's
-    reviewers spread over all partitions; the second is a map-side partial count.
+    Sketches are filled and merged map-side, so the shuffle carries one per item and
+    task however many reviewers the item has.  A sketch of few reviewers is a short
+    list of their hashes and counts them exactly.
     """
     rows = reviews.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull())
-    pairs = rows.select("asin", F.xxhash64("reviewerID").alias("_h")).distinct()
-    return pairs.groupBy("asin").agg(F.count("*").alias("est_reviewers"))
+    # The sketch skips empty strings, so it is fed hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64("reviewerID"), SKETCH_LOG_REGISTERS)
+    return rows.groupBy("asin").agg(F.hll_sketch_estimate(sketch).alias("est_reviewers"))
 
 
 def approx_item_rating_quartiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -58,6 +58,24 @@ def error_histogram(predictions: DataFrame, bin_width: float = 0.25) -> DataFram
     )
 
 
+def reviewer_item_overlap(ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per reviewer: ratings, distinct items, and items among them that another user is recommended.
+
+    An item counts when more users have it in their list than the reviewer alone, so
+    each item's list entries are counted once and no pairs of users are formed.
+    """
+    rated = ratings.groupBy("reviewerID", "asin").agg(F.count("*").alias("w"))
+    listed = recommendations.groupBy("asin").agg(F.countDistinct("reviewerID").alias("users"))
+    own = recommendations.select("reviewerID", "asin", F.lit(1).alias("own")).distinct()
+    joined = rated.join(listed, "asin", "left").join(own, ["reviewerID", "asin"], "left")
+    to_others = F.col("users") > F.coalesce("own", F.lit(0))
+    return joined.groupBy("reviewerID").agg(
+        F.sum("w").alias("rating_count"),
+        F.count("*").alias("item_count"),
+        F.count(F.when(to_others, 1)).alias("recommended_to_others"),
+    )
+
+
 def cold_start_report(test: DataFrame, train: DataFrame) -> DataFrame:
     """One row: test rows, those whose user or item is unseen in training, and those scorable.
 

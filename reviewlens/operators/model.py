@@ -29,6 +29,34 @@ SEED = 42
 BLOCKS = 10
 
 
+@dataclass
+class EmptyModel:
+    """What a fit without any rating gives: no factors, so no predictions and no recommendations."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+    @classmethod
+    def create(cls, spark: SparkSession) -> "EmptyModel":
+        factors = spark.createDataFrame([], "id int, features array<float>")
+        return cls(factors, factors)
+
+    def recommendForAllUsers(self, n: int) -> DataFrame:
+        none = F.lit(None).cast("array<struct<item_idx:int,rating:float>>")
+        return self.userFactors.select(F.col("id").alias("user_idx"), none.alias("recommendations"))
+
+    def save(self, path: str) -> None:
+        self.userFactors.write.parquet(os.path.join(path, "userFactors"))
+        self.itemFactors.write.parquet(os.path.join(path, "itemFactors"))
+
+
+def load_model(spark: SparkSession, path: str) -> ALSModel | EmptyModel:
+    """Reload a model saved by either class; both keep their user factors in the same place."""
+    if spark.read.parquet(os.path.join(path, "userFactors")).isEmpty():
+        return EmptyModel.create(spark)
+    return ALSModel.load(path)
+
+
 def fit_recommender(
     train: DataFrame,
     rank: int = RANK,
@@ -37,11 +65,12 @@ def fit_recommender(
     nonnegative: bool = True,
     seed: int = SEED,
     blocks: int = BLOCKS,
-) -> ALSModel:
+) -> ALSModel | EmptyModel:
     """Fit ALS on encoded ratings (``user_idx``, ``item_idx``, ``overall``).
 
     Repeated user-item pairs are separate observations.  Unseen users and items are
-    dropped at scoring time rather than given NaN predictions.
+    dropped at scoring time rather than given NaN predictions.  Without any rating the
+    result is an :class:`EmptyModel`.
     """
     als = ALS(
         rank=rank,
@@ -61,12 +90,12 @@ def fit_recommender(
     # triples materialised for the fit instead of re-running the encoding each time.
     triples = train.select("user_idx", "item_idx", "overall").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return als.fit(triples)
+        return EmptyModel.create(train.sparkSession) if triples.isEmpty() else als.fit(triples)
     finally:
         triples.unpersist()
 
 
-def factor_table(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFrame:
+def factor_table(model: ALSModel | EmptyModel, users: DataFrame, items: DataFrame) -> DataFrame:
     """Both factor tables under original IDs: ``side`` (``user``/``item``), ``id``, ``features``."""
     u = model.userFactors.join(users.select(F.col("idx").alias("id"), F.col("id").alias("orig")), "id")
     i = model.itemFactors.join(items.select(F.col("idx").alias("id"), F.col("id").alias("orig")), "id")
@@ -75,12 +104,12 @@ def factor_table(model: ALSModel, users: DataFrame, items: DataFrame) -> DataFra
     )
 
 
-def score(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def score(model: ALSModel | EmptyModel, pairs: DataFrame) -> DataFrame:
     """Predictions for encoded pairs; pairs with an unseen user or item are dropped."""
     return predict_ratings(pairs, model.userFactors, model.itemFactors)
 
 
-def recommend_for_users(model: ALSModel, n: int = 5) -> DataFrame:
+def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5) -> DataFrame:
     """Every trained user's ``n`` best trained items: ``user_idx``, ``recommendations``.
 
     Uses MLlib's blocked scoring, which never materialises user-item pairs.  Rated
@@ -91,7 +120,7 @@ def recommend_for_users(model: ALSModel, n: int = 5) -> DataFrame:
     return model.recommendForAllUsers(n)
 
 
-def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 5) -> DataFrame:
+def recommend_unrated(model: ALSModel | EmptyModel, rated: DataFrame, n: int = 5) -> DataFrame:
     """Each trained user's ``n`` best trained items among those they have not rated.
 
     ``rated`` holds encoded ``(user_idx, item_idx)`` pairs to leave out.  Returns
@@ -105,7 +134,7 @@ def recommend_unrated(model: ALSModel, rated: DataFrame, n: int = 5) -> DataFram
 class SavedRecommender:
     """A fitted model with the dictionaries that map its indices back to IDs."""
 
-    model: ALSModel
+    model: ALSModel | EmptyModel
     users: DataFrame
     items: DataFrame
 
@@ -119,7 +148,7 @@ class SavedRecommender:
     def load(cls, spark: SparkSession, path: str) -> "SavedRecommender":
         """Reload a saved model and its dictionaries; nothing is refitted."""
         return cls(
-            ALSModel.load(os.path.join(path, "model")),
+            load_model(spark, os.path.join(path, "model")),
             spark.read.parquet(os.path.join(path, "users")),
             spark.read.parquet(os.path.join(path, "items")),
         )

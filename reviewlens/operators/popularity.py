@@ -8,7 +8,7 @@ counts, so that skew never reaches a single reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import has_rating, review_day, review_month, review_timestamp
@@ -105,6 +105,19 @@ def yearly_rating_trend(reviews: DataFrame) -> DataFrame:
     )
 
 
+def item_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per item and UTC year (1 to 9999): reviews, mean rating and its change from the calendar year before.
+
+    The change is null when the item has no mean rating in the year directly before.
+    """
+    year = F.year(review_day("unixReviewTime"))
+    rows = reviews.select("asin", "overall", year.alias("year")).where("asin is not null and year between 1 and 9999")
+    mean = F.avg(F.when(has_rating("overall"), F.col("overall")))
+    years = rows.groupBy("asin", "year").agg(F.count("*").alias("review_count"), mean.alias("mean_rating"))
+    by_year = Window.partitionBy("asin").orderBy("year").rangeBetween(-1, -1)
+    return years.withColumn("rating_change", F.col("mean_rating") - F.first("mean_rating").over(by_year))
+
+
 TOP_ITEM_SQL = """
 SELECT asin FROM reviews WHERE asin IS NOT NULL
 GROUP BY asin ORDER BY count(*) DESC, asin ASC LIMIT 1
@@ -158,3 +171,14 @@ SELECT CAST(year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEG
 FROM reviews WHERE unixReviewTime IS NOT NULL
 GROUP BY ALL
 """
+
+ITEM_RATING_TREND_SQL = """
+WITH y AS (
+  SELECT asin, CAST(year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)) AS INTEGER) AS year,
+         count(*) AS review_count,
+         avg(CASE WHEN overall IS NOT NULL AND NOT isnan(overall) THEN overall END) AS mean_rating
+  FROM reviews WHERE asin IS NOT NULL AND unixReviewTime BETWEEN -62135596800 AND 253402300799
+  GROUP BY ALL)
+SELECT y.*, y.mean_rating - p.mean_rating AS rating_change
+FROM y LEFT JOIN y p ON p.asin = y.asin AND p.year = y.year - 1
+"""

@@ -167,8 +167,7 @@ def top_n_pairs(
     ib = _blocks(item_factors, n_item_blocks).select(
         F.col("blk").alias("i_blk"), F.col("ids").alias("i_ids"), F.col("mat").alias("i_mat")
     )
-    # The block tables have one row per block: this product has (user blocks x item blocks) rows.
-    block_pairs = ub.crossJoin(ib)
+    # The block tables have one row per block: their product has (user blocks x item blocks) rows.
     if exclude is not None:
         x = exclude.select(F.col("user").cast("int").alias("u"), F.col("item").cast("int").alias("i")).distinct()
         x = x.select(
@@ -177,14 +176,16 @@ def top_n_pairs(
             "u",
             "i",
         )
-        x = x.groupBy("u_blk", "i_blk").agg(
-            F.collect_list("u").alias("x_users"), F.collect_list("i").alias("x_items")
+        x = x.groupBy("u_blk", "i_blk").agg(F.collect_list("u").alias("x_users"), F.collect_list("i").alias("x_items"))
+        x = x.groupBy("u_blk").agg(
+            F.map_from_entries(F.collect_list(F.struct("i_blk", F.struct("x_users", "x_items")))).alias("x_by_blk")
         )
-        block_pairs = block_pairs.join(x, ["u_blk", "i_blk"], "left")
+        # Exclusions travel with their user block, so nothing is shuffled after the product.
+        pairs = ub.join(x, "u_blk", "left").crossJoin(ib).withColumn("x", F.try_element_at("x_by_blk", "i_blk"))
+        block_pairs = pairs.withColumn("x_users", F.col("x.x_users")).withColumn("x_items", F.col("x.x_items"))
     else:
-        block_pairs = block_pairs.withColumn("x_users", F.lit(None).cast("array<int>")).withColumn(
-            "x_items", F.lit(None).cast("array<int>")
-        )
+        none = F.lit(None).cast("array<int>")
+        block_pairs = ub.crossJoin(ib).withColumn("x_users", none).withColumn("x_items", none)
     candidates = block_pairs.select("u_ids", "u_mat", "i_ids", "i_mat", "x_users", "x_items").mapInPandas(
         _top_in_block_pairs(n), _TOP_SCHEMA
     )

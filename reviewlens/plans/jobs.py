@@ -77,6 +77,11 @@ def yearly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.yearly_rating_trend(reviews_table(spark, data_dir))
 
 
+def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and year: reviews, mean rating and its change from the year before, to spot items that drift."""
+    return popularity.item_rating_trend(reviews_table(spark, data_dir))
+
+
 # --- reviews: ratings and helpfulness -----------------------------------------------
 
 
@@ -400,46 +405,53 @@ def recommendations_already_rated(spark: SparkSession, data_dir: str, n: int = 5
 # --- the trained model ------------------------------------------------------------------
 
 
-def fit_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_recommender(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     """Fit ALS on the training ratings; both factor tables under original IDs."""
     m = model_inputs(reviews_table(spark, data_dir))
-    fitted = model.fit_recommender(m.train)
+    fitted = model.fit_recommender(m.train, blocks=blocks)
     return model.factor_table(fitted, m.users, m.items)
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def recommend_for_users(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
     """Every trained user's n best trained items from the fitted model."""
     m = model_inputs(reviews_table(spark, data_dir))
-    return model.recommend_for_users(model.fit_recommender(m.train), n)
+    return model.recommend_for_users(model.fit_recommender(m.train, blocks=blocks), n)
 
 
-def _learned_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _learned_scored(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     m = model_inputs(reviews_table(spark, data_dir))
-    return model.score(model.fit_recommender(m.train), m.test)
+    return model.score(model.fit_recommender(m.train, blocks=blocks), m.test)
 
 
-def learned_prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_prediction_diagnostics(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     """Per true rating, how the fitted model's test predictions spread."""
-    return evaluation.predicted_vs_actual(_learned_scored(spark, data_dir))
+    return evaluation.predicted_vs_actual(_learned_scored(spark, data_dir, blocks))
 
 
-def learned_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_error_histogram(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     """The fitted model's signed error on the seeded 1% sample of scored test reviews."""
-    return evaluation.error_histogram(sampling.sample_rows(_learned_scored(spark, data_dir), 0.01, 0), 0.25)
+    return evaluation.error_histogram(sampling.sample_rows(_learned_scored(spark, data_dir, blocks), 0.01, 0), 0.25)
 
 
-def recommend_unrated_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def recommend_unrated_items(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
     """Every trained user's n best items that they have not rated."""
     m = model_inputs(reviews_table(spark, data_dir))
-    fitted = model.fit_recommender(m.train)
+    fitted = model.fit_recommender(m.train, blocks=blocks)
     top = model.recommend_unrated(fitted, m.encoded, n)
     return scoring.decode_recommendations(top, m.users, m.items)
 
 
-def refit_all_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def refit_all_recommend(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
     """Refit on all valid ratings and list every user's n best unrated items."""
     m = model_inputs(reviews_table(spark, data_dir))
-    fitted = model.fit_recommender(m.encoded)
+    fitted = model.fit_recommender(m.encoded, blocks=blocks)
     top = model.recommend_unrated(fitted, m.encoded, n)
     return scoring.decode_recommendations(top, m.users, m.items)
 
+
+
+def reviewer_item_overlap(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
+    """Per reviewer, how many of their items the fitted model puts in other users' n best."""
+    m = model_inputs(reviews_table(spark, data_dir))
+    fitted = model.SavedRecommender(model.fit_recommender(m.train, blocks=blocks), m.users, m.items)
+    return evaluation.reviewer_item_overlap(m.valid, fitted.recommend(n))

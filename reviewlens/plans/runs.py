@@ -8,19 +8,20 @@ analyses behind each chart, all computed on the cluster and written as tables.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.checkpoints import work_dir
+from reviewlens.functions.columns import has_rating, parsed_votes
 from reviewlens.operators import evaluation, helpfulness, model, popularity, quality, ratings, sampling
 from reviewlens.operators.model import SavedRecommender
 from reviewlens.plans.prepare import ModelInputs, model_inputs
 from reviewlens.schema import REVIEW_FIELDS, REVIEW_KEY, REVIEW_SCHEMA
-from reviewlens.sources.json_lines import feed_records
+from reviewlens.sources.json_lines import feed_records, parse_review_lines
 from reviewlens.sources.tables import read_table, table_path
 
 DEFAULT_PREDICTIONS = 5
@@ -34,14 +35,14 @@ def read_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REVIEW_SCHEMA).parquet(table_path(data_dir, "reviews"))
 
 
-def _fit(inputs: ModelInputs) -> SavedRecommender:
-    return SavedRecommender(model.fit_recommender(inputs.train), inputs.users, inputs.items)
+def _fit(inputs: ModelInputs, blocks: int) -> SavedRecommender:
+    return SavedRecommender(model.fit_recommender(inputs.train, blocks=blocks), inputs.users, inputs.items)
 
 
-def recommend(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> DataFrame:
+def recommend(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS, blocks: int = model.BLOCKS) -> DataFrame:
     """Encode, split, fit and list every trained user's ``n`` best items with original IDs."""
     inputs = model_inputs(reviews)
-    return _fit(inputs).recommend(n)
+    return _fit(inputs, blocks).recommend(n)
 
 
 @dataclass
@@ -56,7 +57,7 @@ class PipelineResult:
     summary: DataFrame
 
 
-def run_pipeline(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> PipelineResult:
+def run_pipeline(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS, blocks: int = model.BLOCKS) -> PipelineResult:
     """Profile, encode, split, fit, score, evaluate and recommend, as one call.
 
     Only the ID encoding and the fit run eagerly; every returned DataFrame is a
@@ -65,7 +66,7 @@ def run_pipeline(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> PipelineRe
     if not 1 <= n <= MAX_PREDICTIONS:
         raise ValueError("n must be between 1 and 20")
     inputs = model_inputs(reviews)
-    fitted = _fit(inputs)
+    fitted = _fit(inputs, blocks)
     predictions = model.score(fitted.model, inputs.test)
     return PipelineResult(
         model=fitted,
@@ -77,38 +78,56 @@ def run_pipeline(reviews: DataFrame, n: int = DEFAULT_PREDICTIONS) -> PipelineRe
     )
 
 
-def default_recommendation_run(spark: SparkSession, data_dir: str, n: int = DEFAULT_PREDICTIONS) -> DataFrame:
+def default_recommendation_run(spark: SparkSession, data_dir: str, n: int = DEFAULT_PREDICTIONS, blocks: int = model.BLOCKS) -> DataFrame:
     """Default run: write the recommendation table and return it as written."""
     out = work_dir(spark, "recommendations")
-    recommend(read_review_table(spark, data_dir), n).write.parquet(out)
+    recommend(read_review_table(spark, data_dir), n, blocks).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def verbose_evaluation_run(spark: SparkSession, data_dir: str, rows: int = DEFAULT_ROWS) -> DataFrame:
+def json_files_recommendation_run(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_PREDICTIONS, blocks: int = model.BLOCKS
+) -> DataFrame:
+    """The default run over raw review lines: parse, fit, write the recommendation table and return it."""
+    lines = read_table(spark, data_dir, "review_feed").select("line")
+    out = work_dir(spark, "recommendations")
+    recommend(parse_review_lines(lines), n, blocks).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def verbose_evaluation_run(
+    spark: SparkSession, data_dir: str, rows: int = DEFAULT_ROWS, blocks: int = model.BLOCKS
+) -> DataFrame:
     """Verbose run: profile, preview every stage, fit and report the hold-out error with its counts.
 
-    The rating summary and the ordered previews of each stage are written beside
-    the metrics; the returned row is ``n_reviews, n_ratings, n_train, n_test,
-    n_scored, rmse``.
+    The returned row is ``n_reviews, n_ratings, n_train, n_test, n_scored, rmse``.
+    """
+    return evaluate(read_review_table(spark, data_dir), work_dir(spark, "verbose_run"), [rows], blocks)
+
+
+def evaluate(reviews: DataFrame, out: str, preview_rows: list[int], blocks: int = model.BLOCKS) -> DataFrame:
+    """Fit on ``reviews`` and write the run's report to ``out``; returns its metrics row.
+
+    Beside the metrics stand the rating summary and, for each size in ``preview_rows``,
+    the first rows of every stage in a stated order (``previews_<size>/<stage>``).
     """
-    reviews = read_review_table(spark, data_dir)
     inputs = model_inputs(reviews)
-    fitted = _fit(inputs)
+    fitted = _fit(inputs, blocks)
     predictions = model.score(fitted.model, inputs.test)
-    out = work_dir(spark, "verbose_run")
     ratings.rating_summary(reviews).write.parquet(f"{out}/rating_summary")
-    previews = {
-        "reviews": quality.preview_reviews(reviews, rows),
-        "triples": quality.stage_preview(
-            inputs.valid.select("asin", "overall", "reviewerID"), ["asin", "reviewerID", "overall"], rows
-        ),
-        "encoded": quality.stage_preview(inputs.encoded, ["user_idx", "item_idx", "unixReviewTime", "overall"], rows),
-        "predictions": quality.stage_preview(
-            predictions, ["user_idx", "item_idx", "unixReviewTime", "overall"], rows
-        ),
-    }
-    for name, df in previews.items():
-        df.write.parquet(f"{out}/preview_{name}")
+    encoded_order = ["user_idx", "item_idx", "unixReviewTime", "overall"]
+    triples = inputs.valid.select("asin", "overall", "reviewerID")
+    recommended = fitted.recommend(DEFAULT_PREDICTIONS)
+    for rows in preview_rows:
+        previews = {
+            "reviews": quality.preview_reviews(reviews, rows),
+            "triples": quality.stage_preview(triples, ["asin", "reviewerID", "overall"], rows),
+            "encoded": quality.stage_preview(inputs.encoded, encoded_order, rows),
+            "predictions": quality.stage_preview(predictions, encoded_order, rows),
+            "recommendations": quality.stage_preview(recommended, ["reviewerID", "rank"], rows),
+        }
+        for name, df in previews.items():
+            df.write.parquet(f"{out}/previews_{rows}/{name}")
     err = evaluation.prediction_rmse(predictions)
     scored = err.select(F.struct("n", "rmse")).scalar()
     counts = reviews.select(
@@ -123,10 +142,10 @@ def verbose_evaluation_run(spark: SparkSession, data_dir: str, rows: int = DEFAU
     )
     metrics = counts.select("*", scored["n"].alias("n_scored"), scored["rmse"].alias("rmse"))
     metrics.write.parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    return reviews.sparkSession.read.parquet(f"{out}/metrics")
 
 
-def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def visual_analyses_run(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     """Analysis run: write the data behind every chart and return one row per analysis.
 
     The analyses are the most-reviewed items, the top item's timeline, the rating histogram, the three
@@ -135,7 +154,7 @@ def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reviews = read_review_table(spark, data_dir)
     inputs = model_inputs(reviews)
-    fitted = _fit(inputs)
+    fitted = _fit(inputs, blocks)
     scored = model.score(fitted.model, inputs.test)
     analyses = {
         "most_reviewed_items": popularity.most_reviewed_items(reviews, 10),
@@ -158,11 +177,11 @@ def visual_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest
 
 
-def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_and_reload(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
     """Fit as the default run, save the model with both dictionaries, reload it and score the test rows."""
     inputs = model_inputs(read_review_table(spark, data_dir))
     path = work_dir(spark, "saved_model")
-    _fit(inputs).save(path)
+    _fit(inputs, blocks).save(path)
     reloaded = SavedRecommender.load(spark, path)
     test = inputs.test.select("reviewerID", "asin", "unixReviewTime", "overall")
     return reloaded.predict(test).select("reviewerID", "asin", "unixReviewTime", "overall", "prediction")
@@ -216,39 +235,109 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(requests, files)
 
 
-def requested_runs_recommendations(spark: SparkSession, data_dir: str, parallel: int = 8) -> DataFrame:
-    """Serve every accepted request: one model per request, fitted on its dataset file alone.
+def _serve_files(spark: SparkSession, data_dir: str, requests: DataFrame, serve, schema: str, parallel: int) -> DataFrame:
+    """Call ``serve(reviews, folder)`` once for every requested dataset file and gather what it returns.
 
-    Requests are validated first.  The accepted ones are a handful of control rows,
-    so the driver fetches them and submits the work a few files at a time.  A file's
-    encoded ratings and split are built once and shared by the requests for that
-    file; each request then fits its own model and writes its table under its
-    ``run_id``.
+    The reviews of all requested files are written once, partitioned by file, so each
+    file's run reads its own part alone.  The driver holds only file names, one per run
+    it submits.  The result has ``schema`` and the ``dataset_file``.
     """
-    checked = run_request_validation(spark, data_dir)
-    accepted = checked.where("accepted").select("run_id", "dataset_file", "num_predictions").collect()
     out = work_dir(spark, "requested_runs")
+    files = requests.select(F.col("dataset_file").alias("source_file")).distinct()
     source = read_table(spark, data_dir, "reviews").select(*REVIEW_FIELDS, "source_file")
-    by_file: dict[str, list] = {}
-    for request in accepted:
-        by_file.setdefault(request.dataset_file, []).append(request)
-
-    def prepare(dataset_file: str) -> tuple[str, ModelInputs]:
-        subset = source.where(F.col("source_file") == dataset_file).select(*REVIEW_FIELDS)
-        return dataset_file, model_inputs(subset)
+    source.join(files, "source_file", "left_semi").write.partitionBy("source_file").parquet(f"{out}/reviews")
+    stored = spark.read.schema(source.schema).parquet(f"{out}/reviews")
+    names = [r.source_file for r in files.orderBy("source_file").collect()]
 
-    def serve(request) -> None:
-        table = _fit(inputs[request.dataset_file]).recommend(request.num_predictions)
-        table.write.parquet(os.path.join(out, f"run_id={request.run_id}"))
+    def run(number: int) -> DataFrame:
+        reviews = stored.where(F.col("source_file") == names[number]).select(*REVIEW_FIELDS)
+        return serve(reviews, f"{out}/run_{number}").withColumn("dataset_file", F.lit(names[number]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        inputs = dict(pool.map(prepare, sorted(by_file)))
-        list(pool.map(serve, accepted))
-    if not accepted:
-        schema = "run_id bigint, reviewerID string, rank int, asin string, score double"
-        return spark.createDataFrame([], schema)
-    written = spark.read.parquet(out)
-    return written.select(F.col("run_id").cast("bigint").alias("run_id"), "reviewerID", "rank", "asin", "score")
+        results = list(pool.map(run, range(len(names))))
+    return reduce(DataFrame.unionByName, results, spark.createDataFrame([], f"{schema}, dataset_file string"))
+
+
+def requested_runs_recommendations(
+    spark: SparkSession, data_dir: str, parallel: int = 8, blocks: int = model.BLOCKS
+) -> DataFrame:
+    """Serve every accepted request: its dataset file's model and each trained user's best items.
+
+    Requests for one file share its model, since the fit depends on the file alone; each
+    takes its first ``num_predictions`` ranks.
+    """
+    accepted = run_request_validation(spark, data_dir).where("accepted").select("run_id", "dataset_file", "num_predictions")
+
+    def serve(reviews: DataFrame, folder: str) -> DataFrame:
+        recommend(reviews, MAX_PREDICTIONS, blocks).write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    schema = "reviewerID string, rank int, asin string, score double"
+    tables = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
+    served = accepted.join(tables, "dataset_file").where("rank <= num_predictions")
+    return served.select("run_id", "reviewerID", "rank", "asin", "score")
+
+
+def requested_runs_evaluation(
+    spark: SparkSession, data_dir: str, parallel: int = 8, blocks: int = model.BLOCKS
+) -> DataFrame:
+    """Serve the verbose flag: each such request's counts and hold-out error, with its previews written.
+
+    Requests for one file share its run; a preview is written for every number of rows asked for.
+    """
+    accepted = run_request_validation(spark, data_dir).where("accepted and verbose").select("run_id", "dataset_file", "rows")
+    # Bounded by the range of ``rows``, however many requests there are.
+    sizes = [r.rows for r in accepted.select("rows").distinct().orderBy("rows").collect()]
+    schema = "n_reviews bigint, n_ratings bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double"
+    metrics = _serve_files(
+        spark, data_dir, accepted, lambda reviews, folder: evaluate(reviews, folder, sizes, blocks), schema, parallel
+    )
+    return accepted.join(metrics, "dataset_file").drop("dataset_file", "rows")
+
+
+def requested_runs_analyses(
+    spark: SparkSession, data_dir: str, parallel: int = 8, blocks: int = model.BLOCKS
+) -> DataFrame:
+    """Serve the visualization flag: the data behind each such request's charts.
+
+    Rows of ``items`` (most-reviewed items, as many as the request's ``rows``), ``timeline``
+    and ``votes`` (of the top item) and ``ratings``; the model's predictions by true rating
+    and its error histogram are written for every file.
+    """
+    accepted = run_request_validation(spark, data_dir).where("accepted and show_visualizations")
+    accepted = accepted.select("run_id", "dataset_file", "rows")
+
+    def serve(reviews: DataFrame, folder: str) -> DataFrame:
+        inputs = model_inputs(reviews)
+        scored = model.score(_fit(inputs, blocks).model, inputs.test)
+        evaluation.predicted_vs_actual(scored).write.parquet(f"{folder}/predicted_vs_actual")
+        evaluation.error_histogram(scored).write.parquet(f"{folder}/error_histogram")
+        chart_rows(reviews).write.parquet(f"{folder}/charts")
+        return spark.read.parquet(f"{folder}/charts")
+
+    schema = "analysis string, asin string, unixReviewTime bigint, overall double, n bigint, votes bigint, place int"
+    charts = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
+    served = accepted.join(charts, "dataset_file").where("place is null or place <= rows")
+    return served.select("run_id", "analysis", "asin", "unixReviewTime", "overall", "n", "votes")
+
+
+def chart_rows(reviews: DataFrame) -> DataFrame:
+    """Most-reviewed items with their place, the top item's timeline and votes, and the ratings, in one table."""
+    # At most MAX_ROWS rows reach the window that numbers them.
+    items = popularity.most_reviewed_items(reviews, MAX_ROWS).withColumnRenamed("review_count", "n")
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "asin"))
+    top = reviews.join(F.broadcast(popularity.top_item(reviews).select("asin")), "asin", "left_semi")
+    rated, n = has_rating("overall"), F.count("*").alias("n")
+    votes = F.coalesce(F.sum(parsed_votes("vote")), F.lit(0)).alias("votes")
+    parts = {
+        "items": items.withColumn("place", place),
+        "timeline": top.groupBy("asin", "unixReviewTime").agg(n),
+        "ratings": reviews.where(rated).groupBy("overall").agg(n),
+        "votes": top.where(rated).groupBy("asin", "overall").agg(n, votes),
+    }
+    named = [df.withColumn("analysis", F.lit(name)) for name, df in parts.items()]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return stacked.select("analysis", "asin", "unixReviewTime", "overall", "n", "votes", "place")
 
 
 # --- feed merge -------------------------------------------------------------------------

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reviewlens.operators import evaluation, model, scoring
+from fixtures import plan_text, reviews_from
+from reviewlens.operators import evaluation, model, sampling, scoring
 from reviewlens.plans import jobs, runs
 from reviewlens.plans.prepare import model_inputs
 from reviewlens.sources.tables import reviews_table
@@ -63,6 +65,32 @@ def test_fit_is_reproducible(spark, fitted):
     assert max(abs(x - y) for k in a for x, y in zip(a[k], b[k])) < 1e-5
 
 
+def test_nothing_is_shuffled_between_the_block_product_and_the_scorer(spark, fitted):
+    inputs, m = fitted
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = plan_text(model.recommend_unrated(m, inputs.encoded, 5)).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    between = plan[plan.index("MapInPandas"):plan.index("CartesianProduct")]
+    assert "Exchange" not in between and "Join" not in between
+
+
+def test_runs_without_training_rows_are_empty(spark, scratch):
+    # Made-up reviews whose only ratings are missing.
+    reviews_from(spark, [("A", "U1", None, 0, None), ("B", "U2", None, 1, None)]).withColumn(
+        "source_file", F.lit("a.json")).write.parquet(f"{scratch}/reviews.parquet")
+    table = runs.default_recommendation_run(spark, scratch)
+    assert table.columns == ["reviewerID", "rank", "asin", "score"] and table.isEmpty()
+    (row,) = runs.verbose_evaluation_run(spark, scratch).collect()
+    assert (row.n_reviews, row.n_ratings, row.n_train, row.n_scored, row.rmse) == (2, 0, 0, 0, None)
+    assert runs.model_save_and_reload(spark, scratch).isEmpty()
+    for job in (jobs.fit_recommender, jobs.recommend_for_users, jobs.learned_prediction_diagnostics,
+                jobs.recommend_unrated_items, jobs.refit_all_recommend):
+        assert job(spark, scratch).isEmpty()
+
+
 def _brute_top(users, items, n, exclude=frozenset()):
     out = {}
     for u, x in users.items():
@@ -101,8 +129,8 @@ def test_mllib_recommendations_laws(spark, fitted):
         assert len(ids) == min(5, len(items)) and len(set(ids)) == len(ids)
         assert all(a >= b for a, b in zip(scores, scores[1:])) and min(scores) >= 0
         assert np.allclose(scores, [np.dot(users[r.user_idx], items[i]) for i in ids], atol=1e-5)
-        best = max(np.dot(users[r.user_idx], y) for y in items.values())
-        assert scores[0] == pytest.approx(best, abs=1e-5)
+        best = sorted((np.dot(users[r.user_idx], y) for y in items.values()), reverse=True)[:5]
+        assert scores == pytest.approx(best, abs=1e-5)
 
 
 def _check_ranked_table(df, n, forbidden=frozenset(), allowed_items=None):
@@ -130,7 +158,10 @@ def test_unrated_recommendations(spark, sf01):
     )
     rated = {(r.reviewerID, r.asin) for r in valid.select("reviewerID", "asin").distinct().collect()}
     by_user = _check_ranked_table(df, 5, forbidden=rated)
-    assert len(by_user) > 0
+    train = model_inputs(reviews_table(spark, sf01)).train
+    items = {r.asin for r in train.select("asin").distinct().collect()}
+    unrated = {r.reviewerID: sum((r.reviewerID, i) not in rated for i in items) for r in train.select("reviewerID").distinct().collect()}
+    assert {u: len(recs) for u, recs in by_user.items()} == {u: min(5, n) for u, n in unrated.items() if n}
 
 
 def test_refit_all_recommendations(spark, sf01):
@@ -151,9 +182,16 @@ def test_refit_all_recommendations(spark, sf01):
 def test_default_run_and_saved_model(spark, sf01):
     table = runs.default_recommendation_run(spark, sf01)
     assert table.columns == ["reviewerID", "rank", "asin", "score"]
-    _check_ranked_table(table, 5)
+    by_user = _check_ranked_table(table, 5)
+    inputs = model_inputs(reviews_table(spark, sf01))
+    assert set(by_user) == {r.reviewerID for r in inputs.train.select("reviewerID").distinct().collect()}
+    assert all(len(recs) == 5 for recs in by_user.values())
+    # The reloaded model predicts what the factor tables of a fresh fit give.
+    factors = {(r.side, r.id): np.array(r.features) for r in jobs.fit_recommender(spark, sf01).collect()}
     scored = runs.model_save_and_reload(spark, sf01).collect()
-    assert scored and all(r.prediction >= 0 for r in scored)
+    assert len(scored) == inputs.scored_test.count() > 0
+    want = [factors["user", r.reviewerID] @ factors["item", r.asin] for r in scored]
+    assert [r.prediction for r in scored] == pytest.approx(want, abs=1e-3)
 
 
 def test_verbose_run_reports_counts_and_error(spark, sf01):
@@ -169,7 +207,16 @@ def test_learned_diagnostics_rise_with_rating(spark, sf01):
     means = [r.mean_prediction for r in rows if r.overall in (1.0, 2.0, 3.0, 4.0, 5.0) and r.n >= 100]
     assert means == sorted(means) and len(means) >= 2
     hist = jobs.learned_error_histogram(spark, sf01).collect()
-    assert sum(r.prediction_count for r in hist) > 0
+    sampled = sampling.sample_rows(model_inputs(reviews_table(spark, sf01)).scored_test, 0.01, 0).count()
+    assert sum(r.prediction_count for r in hist) == sampled > 0
+
+
+def test_analysis_run_covers_every_scored_row(spark, sf01):
+    rows = {r.analysis: r for r in runs.visual_analyses_run(spark, sf01).collect()}
+    scored = model_inputs(reviews_table(spark, sf01)).scored_test.count()
+    assert rows["most_reviewed_items"].rows == 10
+    assert spark.read.parquet(rows["predicted_vs_actual"].path).selectExpr("sum(n)").first()[0] == scored
+    assert spark.read.parquet(rows["error_histogram"].path).selectExpr("sum(prediction_count)").first()[0] == scored
 
 
 def test_run_pipeline_returns_named_stages(spark, sf001):

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fixtures import plan_text, reviews_from
-from reviewlens.operators import kcore, popularity, projections, sampling
+from fixtures import plan_text, reviews_from, row_bag
+from reviewlens.operators import evaluation, kcore, popularity, projections, sampling
 from reviewlens.plans import jobs, runs
 from reviewlens.sources.tables import reviews_table
 
@@ -131,20 +132,59 @@ def test_request_validation(spark, data_root):
         assert (g.dataset_file, g.num_predictions, g.rows, g.reason, g.accepted) == (want_file, n, rows, reason, reason is None)
 
 
-def test_requested_runs_follow_laws(spark, data_root):
-    path = f"{data_root}/sf0.001"
-    accepted = {r.run_id: r for r in runs.run_request_validation(spark, path).collect() if r.accepted}
-    out = runs.requested_runs_recommendations(spark, path).collect()
-    assert {r.run_id for r in out} <= set(accepted)
+def _requests(spark, folder):
+    """Made-up requests and reviews: two files with their own users and items, and one without any rating."""
+    def file(name, tag, people):
+        rows = [(f"{tag}{i % 7}", f"{tag}U{i % people}", float(i % 5 + 1), i, "2") for i in range(200)]
+        return reviews_from(spark, rows).withColumn("source_file", F.lit(name))
+
+    empty = reviews_from(spark, [("Z", "ZU", None, 0, None)]).withColumn("source_file", F.lit("empty.json"))
+    file("a.json", "A", 20).unionByName(file("b.json", "B", 30)).unionByName(empty).write.parquet(f"{folder}/reviews.parquet")
+    spark.createDataFrame(
+        [(1, "a", 2, None, True, True), (2, "a.json", 6, 3, False, True), (3, "b", None, 4, True, False),
+         (4, "empty", None, None, True, True), (5, "missing", None, None, True, True)],
+        "run_id bigint, dataset string, num_predictions int, rows int, verbose boolean, show_visualizations boolean",
+    ).write.parquet(f"{folder}/run_requests.parquet")
+
+
+def test_requested_runs_use_their_own_file(spark, tmp_path):
+    folder = str(tmp_path)
+    _requests(spark, folder)
     by = collections.defaultdict(list)
-    for r in out:
+    for r in runs.requested_runs_recommendations(spark, folder).collect():
         by[(r.run_id, r.reviewerID)].append(r)
-    for (run_id, _), recs in by.items():
+    # Every user of a file has enough ratings to be trained; its lists hold that file's items alone.
+    assert collections.Counter(run for run, _ in by) == {1: 20, 2: 20, 3: 30}
+    for (run_id, user), recs in by.items():
         recs.sort(key=lambda r: r.rank)
-        assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
-        assert len(recs) <= accepted[run_id].num_predictions
+        assert [r.rank for r in recs] == list(range(1, {1: 2, 2: 6, 3: 5}[run_id] + 1))
+        assert {r.asin[0] for r in recs} == {user[0]} == {"B" if run_id == 3 else "A"}
         assert all(a.score >= b.score for a, b in zip(recs, recs[1:]))
 
+    got = {r.run_id: r for r in runs.requested_runs_evaluation(spark, folder).collect()}
+    assert {k: (r.n_reviews, r.n_ratings, r.n_train + r.n_test) for k, r in got.items()} == {
+        1: (200, 200, 200), 3: (200, 200, 200), 4: (1, 0, 0)}
+    assert got[1].n_scored == got[1].n_test and got[1].rmse > 0 and got[4].rmse is None
+
+    charts = runs.requested_runs_analyses(spark, folder).collect()
+    assert collections.Counter((r.run_id, r.analysis) for r in charts) == {
+        (1, "items"): 7, (1, "timeline"): 29, (1, "ratings"): 5, (1, "votes"): 5,
+        (2, "items"): 3, (2, "timeline"): 29, (2, "ratings"): 5, (2, "votes"): 5,
+        (4, "items"): 1, (4, "timeline"): 1}
+    assert sum(r.votes for r in charts if r.run_id == 1 and r.analysis == "votes") == 2 * 29
+
+
+def test_reviewer_item_overlap_matches_sets(spark):
+    # Made-up ratings and lists: U1 alone is recommended A, both users are recommended B.
+    ratings = spark.createDataFrame([("U1", "A"), ("U1", "A"), ("U1", "B"), ("U2", "A"), ("U3", "C")], "reviewerID string, asin string")
+    lists = spark.createDataFrame([("U1", "A"), ("U1", "B"), ("U2", "B")], "reviewerID string, asin string")
+    assert row_bag(evaluation.reviewer_item_overlap(ratings, lists)) == {("U1", 3, 2, 1): 1, ("U2", 1, 1, 1): 1, ("U3", 1, 1, 0): 1}
+
+
+def test_raw_lines_give_recommendations(spark, sf01):
+    rows = runs.json_files_recommendation_run(spark, sf01).collect()
+    assert rows and {r.rank for r in rows} == {1, 2, 3, 4, 5}
+
 
 def test_analyses_never_read_review_text(spark, sf001):
     reviews = reviews_table(spark, sf001)
@@ -172,7 +212,6 @@ def test_analyses_keep_work_partitioned(spark, sf001):
 
 @pytest.mark.parametrize("zone, parts", [("UTC", 1), ("Asia/Kolkata", 7), ("America/Los_Angeles", 13)])
 def test_exact_analyses_ignore_partitioning_and_time_zone(spark, odd, zone, parts):
-    from fixtures import row_bag
     from reviewlens.operators import encoding, helpfulness, ratings
 
     base = reviews_table(spark, odd)

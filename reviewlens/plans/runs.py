@@ -236,7 +236,7 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve_files(spark: SparkSession, data_dir: str, requests: DataFrame, serve, schema: str, parallel: int) -> DataFrame:
-    """Call ``serve(reviews, folder)`` once for every requested dataset file and gather what it returns.
+    """Call ``serve(name, reviews, folder)`` once for every requested dataset file and gather what it returns.
 
     The reviews of all requested files are written once, partitioned by file, so each
     file's run reads its own part alone.  The driver holds only file names, one per run
@@ -251,7 +251,7 @@ def _serve_files(spark: SparkSession, data_dir: str, requests: DataFrame, serve,
 
     def run(number: int) -> DataFrame:
         reviews = stored.where(F.col("source_file") == names[number]).select(*REVIEW_FIELDS)
-        return serve(reviews, f"{out}/run_{number}").withColumn("dataset_file", F.lit(names[number]))
+        return serve(names[number], reviews, f"{out}/run_{number}").withColumn("dataset_file", F.lit(names[number]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(run, range(len(names))))
@@ -268,7 +268,7 @@ def requested_runs_recommendations(
     """
     accepted = run_request_validation(spark, data_dir).where("accepted").select("run_id", "dataset_file", "num_predictions")
 
-    def serve(reviews: DataFrame, folder: str) -> DataFrame:
+    def serve(name: str, reviews: DataFrame, folder: str) -> DataFrame:
         recommend(reviews, MAX_PREDICTIONS, blocks).write.parquet(folder)
         return spark.read.parquet(folder)
 
@@ -286,12 +286,14 @@ def requested_runs_evaluation(
     Requests for one file share its run; a preview is written for every number of rows asked for.
     """
     accepted = run_request_validation(spark, data_dir).where("accepted and verbose").select("run_id", "dataset_file", "rows")
-    # Bounded by the range of ``rows``, however many requests there are.
-    sizes = [r.rows for r in accepted.select("rows").distinct().orderBy("rows").collect()]
+    # Bounded by the files and the range of ``rows``, however many requests there are.
+    sizes = {r.dataset_file: r.sizes for r in accepted.groupBy("dataset_file").agg(F.collect_set("rows").alias("sizes")).collect()}
+
+    def serve(name: str, reviews: DataFrame, folder: str) -> DataFrame:
+        return evaluate(reviews, folder, sizes[name], blocks)
+
     schema = "n_reviews bigint, n_ratings bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double"
-    metrics = _serve_files(
-        spark, data_dir, accepted, lambda reviews, folder: evaluate(reviews, folder, sizes, blocks), schema, parallel
-    )
+    metrics = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
     return accepted.join(metrics, "dataset_file").drop("dataset_file", "rows")
 
 
@@ -307,7 +309,7 @@ def requested_runs_analyses(
     accepted = run_request_validation(spark, data_dir).where("accepted and show_visualizations")
     accepted = accepted.select("run_id", "dataset_file", "rows")
 
-    def serve(reviews: DataFrame, folder: str) -> DataFrame:
+    def serve(name: str, reviews: DataFrame, folder: str) -> DataFrame:
         inputs = model_inputs(reviews)
         scored = model.score(_fit(inputs, blocks).model, inputs.test)
         evaluation.predicted_vs_actual(scored).write.parquet(f"{folder}/predicted_vs_actual")

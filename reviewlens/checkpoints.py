@@ -42,6 +42,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Folders that this process has named for its own outputs.
+_own_folders: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run's outputs under the checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), "reviewlens", f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), "reviewlens", f"{name}-{uuid.uuid4().hex}")
+    _own_folders.add(path)
+    return path
+
+
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that nothing reads any more.
+
+    ``path`` must lie in a folder that :func:`work_dir` named in this process.
+    """
+    if not any(path == own or path.startswith(own + "/") for own in _own_folders):
+        raise ValueError(f"not an intermediate table of this run: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -76,6 +76,27 @@ def reviewer_item_overlap(ratings: DataFrame, recommendations: DataFrame) -> Dat
     )
 
 
+def recommendation_hits(relevant: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """One row: how many relevant pairs the recommendations contain, with precision and recall.
+
+    Both tables have one row per ``(reviewerID, asin)``.  The ratios are null where nothing
+    was recommended or relevant.
+    """
+    liked = relevant.select("reviewerID", "asin", F.lit(1).alias("_liked"))
+    listed = recommendations.select("reviewerID", "asin", F.lit(1).alias("_listed"))
+    counts = liked.join(listed, ["reviewerID", "asin"], "full").agg(
+        F.countDistinct(F.when(F.col("_liked").isNotNull(), F.col("reviewerID"))).alias("n_users"),
+        F.count("_liked").alias("n_relevant"),
+        F.count("_listed").alias("n_recommended"),
+        F.count(F.col("_liked") + F.col("_listed")).alias("hits"),
+    )
+    return counts.select(
+        "*",
+        F.try_divide("hits", "n_recommended").alias("precision"),
+        F.try_divide("hits", "n_relevant").alias("recall"),
+    )
+
+
 def cold_start_report(test: DataFrame, train: DataFrame) -> DataFrame:
     """One row: test rows, those whose user or item is unseen in training, and those scorable.
 

@@ -5,7 +5,8 @@ on distinct user-item pairs with their repeat counts (a review's weight), which
 smaller than the rating table, and joins back to the ratings once at the end.
 Each round is written to the shared checkpoint folder and read back, so the
 lineage stays one round long however many rounds the data needs, and a lost
-executor never forces earlier rounds to be recomputed.
+executor never forces earlier rounds to be recomputed.  A round's table is removed
+once the next one stands.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.checkpoints import work_dir
+from reviewlens.checkpoints import remove_work, work_dir
 
 
 def k_core(ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -40,6 +41,7 @@ def k_core(ratings: DataFrame, k: int = 5) -> DataFrame:
         )
         kept = materialise(kept.select("reviewerID", "asin", "w"), step)
         new_size = kept.count()
+        remove_work(spark, os.path.join(root, f"round={step - 1}"))
         pairs = kept
         if new_size == size:
             break

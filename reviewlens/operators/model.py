@@ -12,14 +12,17 @@ the cluster size, so a rerun on the same input gives the same factors.
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.evaluation import prediction_rmse
 from reviewlens.operators.scoring import decode_recommendations, predict_ratings, top_n_pairs
 
 RANK = 25
@@ -109,6 +112,33 @@ def score(model: ALSModel | EmptyModel, pairs: DataFrame) -> DataFrame:
     return predict_ratings(pairs, model.userFactors, model.itemFactors)
 
 
+def search_parameters(
+    fit: DataFrame,
+    validation: DataFrame,
+    test: DataFrame,
+    ranks: Sequence[int] = (10, 25),
+    regularizations: Sequence[float] = (0.03, 0.09, 0.3),
+    blocks: int = BLOCKS,
+) -> DataFrame:
+    """Try every setting on ``validation`` and report the best one's error on ``test``.
+
+    One row per setting: ``rank, regularization, n_validation, validation_rmse, chosen,
+    test_rmse``.  The lowest validation error wins, ties to the smaller rank, then the smaller
+    regularization.  The winner is refitted on the fit and validation rows together; only
+    then are test rows read.  One metrics row per setting visits the driver.
+    """
+
+    def error(train: DataFrame, held_out: DataFrame, rank: int, reg: float) -> Row:
+        return prediction_rmse(score(fit_recommender(train, rank, reg=reg, blocks=blocks), held_out)).first()
+
+    tried = {(rank, reg): error(fit, validation, rank, reg) for rank in sorted(ranks) for reg in sorted(regularizations)}
+    best = min(tried, key=lambda setting: (math.inf if tried[setting].rmse is None else tried[setting].rmse, setting))
+    final = error(fit.unionByName(validation), test, *best).rmse
+    rows = [(*setting, e.n, e.rmse, setting == best, final if setting == best else None) for setting, e in tried.items()]
+    schema = "rank int, regularization double, n_validation bigint, validation_rmse double, chosen boolean, test_rmse double"
+    return fit.sparkSession.createDataFrame(rows, schema)
+
+
 def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5) -> DataFrame:
     """Every trained user's ``n`` best trained items: ``user_idx``, ``recommendations``.
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.operators.encoding import dense_rank_ids
+
 DEFAULT_BLOCK_ROWS = 2048
 
 
@@ -195,6 +197,27 @@ def top_n_pairs(
     return ranked.where(F.col("rank") <= n).select("user", "rank", "item", "score")
 
 
+def popular_unrated(ratings: DataFrame, users: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most-rated items that each of ``users`` has not rated: ``reviewerID, rank, asin``.
+
+    Items are numbered by popularity (ratings descending, then ``asin``).  A user's j-th
+    unrated item stands at j plus the number of rated items with at most j unrated ones
+    before them, so the lists follow from each user's own ratings without a product of
+    users and items.
+    """
+    items = dense_rank_ids(ratings.groupBy(F.col("asin").alias("id")).agg(F.count("*").alias("n")))
+    items = items.select(F.col("id").alias("asin"), F.col("idx").alias("place"))
+    rated = ratings.join(users, "reviewerID", "left_semi").select("reviewerID", "asin").distinct().join(items, "asin")
+    earlier = F.row_number().over(Window.partitionBy("reviewerID").orderBy("place")) - 1
+    skipped = rated.select("reviewerID", (F.col("place") - earlier).alias("unrated_before"))
+    places = skipped.groupBy("reviewerID").agg(
+        F.array(*(F.count_if(F.col("unrated_before") <= j) + j for j in range(n))).alias("places")
+    )
+    listed = places.select("reviewerID", F.posexplode("places").alias("pos", "place"))
+    # Places beyond the last item find no match.
+    return listed.join(items, "place").select("reviewerID", (F.col("pos") + 1).alias("rank"), "asin")
+
+
 def as_recommendation_lists(top: DataFrame, user_col="user_idx", item_col="item_idx") -> DataFrame:
     """Nest ranked pairs into one row per user: ``recommendations`` as ``(item, rating)``, best first."""
     entries = F.sort_array(F.collect_list(F.struct("rank", "item", "score")))

@@ -449,9 +449,39 @@ def refit_all_recommend(spark: SparkSession, data_dir: str, n: int = 5, blocks:
     return scoring.decode_recommendations(top, m.users, m.items)
 
 
-
 def reviewer_item_overlap(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
     """Per reviewer, how many of their items the fitted model puts in other users' n best."""
     m = model_inputs(reviews_table(spark, data_dir))
     fitted = model.SavedRecommender(model.fit_recommender(m.train, blocks=blocks), m.users, m.items)
     return evaluation.reviewer_item_overlap(m.valid, fitted.recommend(n))
+
+
+def recommendation_hit_report(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
+    """How many test items that users liked (4 stars or more) are among their n best unrated items.
+
+    One row for the fitted model and one for plain popularity, over the same users.
+    """
+    m = model_inputs(reviews_table(spark, data_dir))
+    fitted = model.fit_recommender(m.train, blocks=blocks)
+    pair = ["user_idx", "item_idx"]
+    liked = m.scored_test.where("overall >= 4").select("reviewerID", "asin", *pair).distinct()
+    path = work_dir(spark, "liked_items")
+    liked.join(m.train, pair, "left_anti").write.parquet(path)
+    liked = spark.read.parquet(path)
+
+    asked = fitted.userFactors.join(liked.select(F.col("user_idx").alias("id")), "id", "left_semi")
+    rated = m.train.select(F.col("user_idx").alias("user"), F.col("item_idx").alias("item"))
+    best = scoring.top_n_pairs(asked, fitted.itemFactors, n, exclude=rated.join(asked, F.col("user") == F.col("id"), "left_semi"))
+    lists = {
+        "model": scoring.decode_recommendations(best, m.users, m.items),
+        "popularity": scoring.popular_unrated(m.train, liked, n),
+    }
+    reports = [evaluation.recommendation_hits(liked, found).select(F.lit(name).alias("recommender"), "*") for name, found in lists.items()]
+    return reports[0].unionByName(reports[1])
+
+
+def model_parameter_search(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
+    """Validation error of every rank and regularization tried, and the best setting's test error."""
+    m = model_inputs(reviews_table(spark, data_dir))
+    fit, validation = sampling.split_train_test(m.train, 0.64)
+    return model.search_parameters(fit, validation, m.test, blocks=blocks)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.functions.columns import review_day
+from reviewlens.functions.columns import prediction_error, review_day
+from reviewlens.operators.scoring import dot
 from reviewlens.plans.runs import MERGED_FIELDS, feed_winners
 from reviewlens.schema import FEED_SCHEMA, REVIEW_FIELDS, REVIEW_KEY
 from reviewlens.sources.json_lines import feed_records
@@ -284,6 +285,51 @@ def daily_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return days.groupBy("asin", "review_day", "late").agg(F.count("*").alias("records"))
 
 
+# --- model monitoring -----------------------------------------------------------------------
+
+
+def monitor_predictions(
+    spark: SparkSession,
+    source: str,
+    factors: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Predict every arriving rating with a stored model, to compare it with the rating given.
+
+    ``factors`` is the path of a factor table under original IDs
+    (:func:`reviewlens.operators.model.factor_table`).  Each micro-batch appends the first
+    copies it touched with their prediction, null where the user or item is unknown to the model.
+    """
+    parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger))
+    valid = parsed.where(F.col("reason").isNull()).select("line_hash", *RECORD_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = batch.sparkSession.read.parquet(factors)
+        users = stored.where("side = 'user'").select(F.col("id").alias("reviewerID"), F.col("features").alias("user"))
+        items = stored.where("side = 'item'").select(F.col("id").alias("asin"), F.col("features").alias("item"))
+        known = batch.select("line_hash", "feed_offset", "arrived_at", "reviewerID", "asin", "overall")
+        scored = known.join(users, "reviewerID", "left").join(items, "asin", "left")
+        scored = scored.withColumn("prediction", dot(F.col("user"), F.col("item"))).drop("user", "item")
+        scored.write.mode("overwrite").parquet(_batch_path(out_dir, "scored", batch_id))
+
+    writer = first_copies(valid).writeStream.outputMode("update").foreachBatch(write_batch)
+    return [_run(spark, writer, checkpoint, trigger)]
+
+
+def daily_prediction_error(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records, scored records and RMSE per UTC arrival day from :func:`monitor_predictions`."""
+    log = spark.read.parquet(os.path.join(out_dir, "scored"))
+    first = log.groupBy("line_hash").agg(F.min_by(F.struct("arrived_at", "overall", "prediction"), "feed_offset").alias("r"))
+    day = review_day(F.unix_seconds("r.arrived_at")).alias("day")
+    error = prediction_error("r.prediction", "r.overall")
+    return first.groupBy(day).agg(
+        F.count("*").alias("n_records"), F.count("r.prediction").alias("n_scored"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 # --- upsert ---------------------------------------------------------------------------------
 
 

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.checkpoints import work_dir
+from reviewlens.operators import model
+from reviewlens.plans import jobs
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import feed
 
@@ -71,3 +73,12 @@ def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "review_store")
     feed.upsert_feed(spark, feed_source(data_dir), out, ckpt)
     return feed.current_store(spark, read_table(spark, data_dir, "reviews"), out)
+
+
+def stream_prediction_monitor(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
+    """Fit on the stored training ratings, score the feed as it streams in and report the error per arrival day."""
+    out, ckpt = _dirs(spark, "prediction_monitor")
+    factors = work_dir(spark, "factors")
+    jobs.fit_recommender(spark, data_dir, blocks).write.parquet(factors)
+    feed.monitor_predictions(spark, feed_source(data_dir), factors, out, ckpt)
+    return feed.daily_prediction_error(spark, out)

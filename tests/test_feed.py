@@ -267,3 +267,36 @@ def test_reviews_survive_a_json_round_trip(spark, data_root, scratch):
     assert back.columns == reviews.columns
     # JSON has no number for NaN: it is written as text, which is no rating.
     assert row_bag(back) == row_bag(reviews.withColumn("overall", F.expr("nullif(overall, double('NaN'))")))
+
+
+def test_monitored_predictions_match_the_batch_answer(spark, data_root, scratch):
+    full = read_table(spark, f"{data_root}/odd", "review_feed")
+    records = [r for r in feed_records(full).orderBy("feed_offset").select("*", F.unix_seconds("arrived_at").alias("s")).collect() if r.reason is None]
+    lines = {r.feed_offset: r.line for r in full.collect()}
+    # Made-up factors: every second user and every item but one is known.
+    users = sorted({r.reviewerID for r in records})[::2]
+    items = sorted({r.asin for r in records})[1:]
+    factors = [("user", u, [1.0, n % 3 / 2]) for n, u in enumerate(users)] + [("item", i, [2.0, n % 2 * 1.0]) for n, i in enumerate(items)]
+    spark.createDataFrame(factors, "side string, id string, features array<float>").write.parquet(f"{scratch}/factors")
+
+    known, seen, want = {(side, name): v for side, name, v in factors}, set(), {}
+    for r in records:
+        if lines[r.feed_offset] in seen:
+            continue
+        seen.add(lines[r.feed_offset])
+        x, y = known.get(("user", r.reviewerID)), known.get(("item", r.asin))
+        errors = want.setdefault(datetime.date(1970, 1, 1) + datetime.timedelta(days=r.s // 86400), [])
+        errors.append(None if x is None or y is None else (x[0] * y[0] + x[1] * y[1] - r.overall) ** 2)
+
+    # Later offsets arrive first, and the stream stops between the two halves.
+    pdf = full.orderBy(F.desc("feed_offset")).toPandas()
+    half = len(pdf) // 2
+    for n, part in enumerate((pdf.iloc[:half], pdf.iloc[half:])):
+        spark.createDataFrame(part, FEED_SCHEMA).coalesce(2).write.parquet(f"{scratch}/src/part={n}")
+        feed.monitor_predictions(spark, f"{scratch}/src/*", f"{scratch}/factors", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    got = {r.day: r for r in feed.daily_prediction_error(spark, f"{scratch}/out").collect()}
+    assert got.keys() == want.keys() and len(want) > 1
+    for day, errors in want.items():
+        scored = [e for e in errors if e is not None]
+        assert (got[day].n_records, got[day].n_scored) == (len(errors), len(scored))
+        assert got[day].rmse == (pytest.approx((sum(scored) / len(scored)) ** 0.5) if scored else None)

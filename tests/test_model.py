@@ -228,3 +228,55 @@ def test_run_pipeline_returns_named_stages(spark, sf001):
     assert result.summary.columns == ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
     with pytest.raises(ValueError):
         runs.run_pipeline(reviews_table(spark, sf001), n=21)
+
+
+def test_popular_unrated_items(spark):
+    # Made-up ratings: A is rated most, then B and C tie, then D.
+    pairs = [("U1", "A"), ("U2", "A"), ("U3", "A"), ("U1", "B"), ("U2", "B"), ("U1", "C"), ("U3", "C"), ("U1", "D"), ("U3", "A")]
+    ratings = spark.createDataFrame(pairs, "reviewerID string, asin string")
+    users = spark.createDataFrame([("U1",), ("U2",), ("U3",)], "reviewerID string")
+    got = {(r.reviewerID, r["rank"], r.asin) for r in scoring.popular_unrated(ratings, users, 2).collect()}
+    assert got == {("U2", 1, "C"), ("U2", 2, "D"), ("U3", 1, "B"), ("U3", 2, "D")}
+
+
+def test_hit_report_matches_brute_force(spark, sf01, fitted):
+    inputs, m = fitted
+    report = {r.recommender: r for r in jobs.recommendation_hit_report(spark, sf01).collect()}
+    train = [(r.user_idx, r.item_idx, r.asin) for r in inputs.train.select("user_idx", "item_idx", "asin").collect()]
+    rated = {(u, i) for u, i, _ in train}
+    users, items = {u for u, _ in rated}, {i for _, i in rated}
+    liked = {(r.user_idx, r.item_idx) for r in inputs.test.where("overall >= 4").collect()} - rated
+    liked = {(u, i) for u, i in liked if u in users and i in items}
+    asked = {u for u, _ in liked}
+
+    counts = {}
+    for _, i, asin in train:
+        counts[i, asin] = counts.get((i, asin), 0) + 1
+    popular = [i for i, _ in sorted(counts, key=lambda key: (-counts[key], key[1]))]
+    by_count = {(u, i) for u in asked for i in [i for i in popular if (u, i) not in rated][:5]}
+    x = {r.id: np.array(r.features, dtype=np.float64) for r in m.userFactors.collect() if r.id in asked}
+    y = {r.id: np.array(r.features, dtype=np.float64) for r in m.itemFactors.collect()}
+    by_model = {(u, i) for u, best in _brute_top(x, y, 5, rated).items() for i, _ in best}
+    for name, listed in (("popularity", by_count), ("model", by_model)):
+        row, hits = report[name], len(listed & liked)
+        assert (row.n_users, row.n_relevant, row.n_recommended, row.hits) == (len(asked), len(liked), len(listed), hits)
+        assert (row.precision, row.recall) == pytest.approx((hits / len(listed), hits / len(liked)))
+
+
+def test_parameter_search_reports_the_best_setting(spark, sf01):
+    rows = jobs.model_parameter_search(spark, sf01).collect()
+    assert {(r["rank"], r.regularization) for r in rows} == {(k, reg) for k in (10, 25) for reg in (0.03, 0.09, 0.3)}
+    (best,) = [r for r in rows if r.chosen]
+    assert best.validation_rmse == min(r.validation_rmse for r in rows)
+    assert all((r.test_rmse is None) != r.chosen for r in rows) and len({r.n_validation for r in rows}) == 1
+    assert best.test_rmse < jobs.global_mean_baseline_rmse(spark, sf01).first().rmse
+
+
+def test_reports_without_ratings(spark, scratch):
+    # Made-up reviews without any rating.
+    reviews_from(spark, [("A", "U1", None, 0, None)]).withColumn("source_file", F.lit("a.json")).write.parquet(f"{scratch}/reviews.parquet")
+    for row in jobs.recommendation_hit_report(spark, scratch).collect():
+        assert row[1:] == (0, 0, 0, 0, None, None)
+    rows = jobs.model_parameter_search(spark, scratch).collect()
+    assert [(r["rank"], r.regularization) for r in rows if r.chosen] == [(10, 0.03)]
+    assert all((r.n_validation, r.validation_rmse, r.test_rmse) == (0, None, None) for r in rows)

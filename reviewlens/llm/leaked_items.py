@@ -52,16 +52,39 @@ def _near_keys() -> Column:
     return F.array(*near)
 
 
+def _starts(places: DataFrame, similarity: float) -> DataFrame:
+    """Starts of all windows with enough shared places, from each document's sorted ``places`` of an item's shingles.
+
+    A window whose first shared place is the i-th has ``need`` of them if it reaches the
+    ``need - 1`` next ones, so each i gives one range of starts and no start comes twice.
+    """
+    length = F.col("n_words") - SHINGLE + 1
+    least = similarity * (F.least("size", length) + length) / (1 + similarity)
+    # Rounding must not ask for one place too many.
+    enough = places.withColumn("need", F.greatest(F.lit(1), F.ceil(least - 1e-6).cast("int"))).where(F.size("places") >= F.col("need"))
+    spans = F.transform(
+        F.sequence(F.lit(0), F.size("places") - F.col("need")),
+        lambda i: F.struct(
+            F.greatest(F.lit(0), F.get("places", i - 1) + 1, F.get("places", i + F.col("need") - 1) - length + 1).alias("low"),
+            F.least(F.get("places", i), F.greatest(F.lit(0), F.col("size") - length)).alias("high"),
+        ),
+    )
+    window = ["doc_id", "text_key", "item_id", "item_key", "n_words"]
+    ranges = enough.select(*window, F.explode(spans).alias("span")).where("span.low <= span.high")
+    return ranges.select(*window, F.explode(F.sequence("span.low", "span.high")).alias("start"))
+
+
 def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that hold a benchmark item, one row for each document and item.
 
     Returns ``doc_id, item_id, first_word, n_words, similarity, distance`` of the most
     similar window (the first among equals).  Windows have as many words as the item, or
     all of a shorter document's.  Texts are compared as multisets of five-word shingles,
-    lower-cased: common ones, over those in either.  Windows are taken only where a
-    document shares a shingle with the item, which any window of the wanted similarity
-    does; their SimHash fingerprints are matched by blocks of bits, such that every pair
-    within the radius meets, and the pairs' similarity is then computed exactly.
+    lower-cased: common ones, over those in either.  Every window is taken that has
+    enough places with a shingle of the item to reach the wanted similarity, in whatever
+    order they stand; the windows' SimHash fingerprints are matched by blocks of bits, such
+    that every pair within the radius meets, and the pairs' similarity is then computed
+    exactly.
 
     Null texts and items of under five words have no shingle and match nothing.  Repeated
     rows count once; rows with the same id but other texts are searched separately.
@@ -73,32 +96,24 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, sim
     items = items.select("item_id", "item_key", F.size("words").alias("n_words"), F.posexplode(shingle_hashes(F.col("words"), SHINGLE)).alias("at", "h"))
     items.distinct().write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    known = items.select("h", "item_id", "item_key", "n_words", "at")
+    known = items.select("h", "item_id", "item_key", "n_words").distinct()
     known = F.broadcast(known) if items.count() <= BROADCAST_SHINGLES else known
 
     texts = docs.where("text is not null").select("doc_id", "text")
     shingles = texts.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_hashes(words(F.lower("text")), SHINGLE).alias("hashes"))
-    hits = shingles.select("doc_id", "text_key", F.posexplode("hashes").alias("place", "h")).join(known, "h")
-    starts = hits.select("doc_id", "text_key", "item_id", "item_key", "n_words", (F.col("place") - F.col("at")).alias("start"))
-    starts.distinct().write.parquet(f"{folder}/starts")
+    hits = shingles.select("doc_id", "text_key", F.size("hashes").alias("size"), F.posexplode("hashes").alias("place", "h")).join(known, "h")
+    places = hits.groupBy("doc_id", "text_key", "size", "item_id", "item_key", "n_words").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    _starts(places, similarity).write.parquet(f"{folder}/starts")
     starts = spark.read.parquet(f"{folder}/starts")
 
-    # Similar windows start within a ninth of the item's length of where a shared shingle puts them.
-    slack = F.floor(F.col("n_words") / 9).cast("int") + 1
     found_in = starts.select("doc_id", "text_key").distinct()
     same = lambda a, b: (a["text_key"] == b["text_key"]) & a["doc_id"].eqNullSafe(b["doc_id"])
     own = texts.withColumn("text_key", F.xxhash64("text"))
     own = own.join(found_in, same(own, found_in), "left_semi").distinct()
     own = own.select("doc_id", "text_key", shingle_hashes(words(F.lower("text")), SHINGLE).alias("hashes"))
-    last = F.greatest(F.lit(0), F.size("hashes") - (F.col("n_words") - SHINGLE + 1))
-    near = starts.join(own, same(starts, own)).select(
-        own["doc_id"], own["text_key"], "item_id", "item_key", "n_words", "hashes",
-        F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)).alias("start"), last.alias("last"),
-    )
-    near = near.withColumn("start", F.greatest(F.lit(0), F.least("start", "last"))).drop("last")
     window = ["doc_id", "text_key", "item_id", "item_key", "n_words", "start"]
-    near.dropDuplicates(window).select(
-        *window, F.slice("hashes", F.col("start") + 1, F.col("n_words") - SHINGLE + 1).alias("own")
+    starts.join(own, same(starts, own)).select(
+        own["doc_id"], own["text_key"], *window[2:], F.slice("hashes", F.col("start") + 1, F.col("n_words") - SHINGLE + 1).alias("own")
     ).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 

@@ -116,6 +116,28 @@ def test_leaked_items(spark, docs, rows, no_docs):
     assert leaked_items(spark, no_docs, benchmark).count() == 0 and leaked_items(spark, docs, benchmark.where("false")).count() == 0
 
 
+def test_leaked_items_in_another_order(spark):
+    """Best windows against a search over all of them; the made-up leaks swap an item's parts."""
+    item = [f"i{k}" for k in range(59)]
+    around = [f"d{k}" for k in range(80)]
+    texts = [
+        [*around, *item[30:], *item[:30], *around], [*item[20:], *item[:20]], [*around, *item[:30], *around, *item[30:]],
+        [*item[3:57]], [*around, *item[40:], *item[:40], "x", *item[40:], *item[:40]], [*around, *item[:25], "x", "y", *item[25:]],
+    ]
+    made = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    shingles = lambda text: collections.Counter(tuple(text[k : k + 5]) for k in range(len(text) - 4))
+    expected = {}
+    for i, text in enumerate(texts):
+        for start in range(max(1, len(text) - len(item) + 1)):
+            own, theirs = shingles(text[start : start + len(item)]), shingles(item)
+            found = (own & theirs).total() / (own | theirs).total()
+            if found >= 0.8 and found > expected.get(i, (0, 0))[0]:
+                expected[i] = (found, start)
+    assert set(expected) == {0, 1, 3, 4, 5}
+    assert {r.doc_id: (r.similarity, r.first_word) for r in leaked_items(spark, made, benchmark).collect()} == expected
+
+
 def test_bit_planes_match_popcounts():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 1 << 64, 300, np.uint64)

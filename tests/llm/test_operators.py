@@ -91,6 +91,16 @@ def test_quality_vote_separates_clear_cases(spark, docs, no_docs):
     assert quality_scores(no_docs, labels).count() == 0
 
 
+def test_quality_vote_knows_words(spark):
+    """Made-up texts of equal shape, word for word, that differ in vocabulary alone."""
+    good, bad = "garden letter summer window bridge forest".split(), "casino lotter bonuse winner jackpo credit".split()
+    text = lambda i, words: " ".join(words[(i // 2 * 7 + k * k + k * (i // 2 % 5)) % 6] for k in range(30)) + "."
+    made = spark.createDataFrame([(i, text(i, good if i % 2 else bad)) for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    found = by_id(quality_scores(made, labels))
+    assert all(found[i].predicted == i % 2 for i in range(60, 80))
+
+
 @pytest.mark.parametrize("task_contexts", [2, 10_000])
 def test_repeated_passages_match_brute_force(spark, rows, docs, no_docs, monkeypatch, task_contexts):
     monkeypatch.setattr(repeated_passages, "repeated_runs", partial(repeated_passages.repeated_runs, task_contexts=task_contexts))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.llm.entropy_model import score_documents
+from reviewlens.llm.importance import resample
 from reviewlens.llm.leaked_items import leaked_items
+from reviewlens.llm.licence_spans import licence_report
 from reviewlens.llm.packing import pack_sequences
 from reviewlens.llm.personal_data import personal_data
 from reviewlens.llm.quality_neighbours import quality_scores
@@ -17,6 +19,7 @@ from reviewlens.llm.simhash_groups import simhash_groups
 from reviewlens.llm.text import id_share
 from reviewlens.llm.token_counts import token_counts
 from reviewlens.llm.url_cascade import judge_urls
+from reviewlens.llm.whitening import whiten
 from reviewlens.sources import read_table
 
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
@@ -80,3 +83,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length in bytes and byte-pair tokens."""
     return token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's coordinates on the eight leading components, with variance 1 each."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or grants."""
+    return licence_report(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a tenth of the documents drawn by it."""
+    return resample(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

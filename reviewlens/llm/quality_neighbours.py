@@ -6,13 +6,16 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.checkpoints import work_dir
 from reviewlens.llm.text import LOWER_ASCII, id_and_text, steps
 
 # Labelled documents that vote, at most; chosen by a hash of their id.
@@ -136,12 +139,17 @@ def weighted_terms(sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, sha
     return Terms(sizes, words, (weights / np.maximum(norms, 1e-9)[rows]).astype(np.float32), shapes)
 
 
-class LatentSpace:
-    """Projection on the leading singular vectors of the centred term matrix, found by subspace iteration."""
+class LatentSpace(NamedTuple):
+    """Projection on the leading singular vectors of the centred term matrix."""
 
-    def __init__(self, terms: Terms, rarity: np.ndarray, dimensions: int, turns: int = 6):
+    rarity: np.ndarray
+    axes: np.ndarray
+    centre: np.ndarray
+
+    @classmethod
+    def fit(cls, terms: Terms, rarity: np.ndarray, dimensions: int, turns: int = 6) -> LatentSpace:
+        """Find the singular vectors by subspace iteration."""
         n = len(terms.sizes)
-        self.rarity = rarity
         mean = terms.summed(np.full((n, 1), 1 / n, np.float32))
         centred = lambda shares: terms.summed(shares) - shares.sum(axis=0)[:, None] * mean
         basis = np.random.default_rng(0).standard_normal((n, min(n, dimensions + 8)))
@@ -152,8 +160,8 @@ class LatentSpace:
         values, vectors = np.linalg.eigh((axes @ axes.T).astype(np.float64))
         top = np.argsort(values)[::-1][:dimensions]
         top = top[values[top] > 1e-6 * max(values.max(), 1e-9)]
-        self.axes = ((vectors[:, top] / np.sqrt(values[top])).T.astype(np.float32)) @ axes
-        self.centre = (self.axes @ mean.T).T
+        axes = ((vectors[:, top] / np.sqrt(values[top])).T.astype(np.float32)) @ axes
+        return cls(rarity, axes, (axes @ mean.T).T)
 
     def vectors(self, terms: Terms) -> np.ndarray:
         """Unit vectors, so that products are cosines; a text at the centre is the zero vector."""
@@ -206,6 +214,22 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"), "shapes": shapes, "words": cut(words), "counts": cut(counts)})
 
 
+def _fit_batches(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, dimensions: int) -> Iterator[pa.RecordBatch]:
+    """The latent space and the voters' places in it, from the terms of all voters, sorted by id."""
+    batches = [batch for batch in batches if len(batch)]
+    if not batches:
+        return
+    found = pa.Table.from_batches(batches)
+    ids = found["doc_id"].to_pylist()
+    found = found.filter(pa.array([True, *map(ne, ids, ids[1:])]))  # one row of a repeated id
+    joined = lambda name, kind: np.frombuffer(b"".join(found[name].to_pylist()), kind)
+    sizes = pc.binary_length(found["words"]).to_numpy() // 4
+    terms = weighted_terms(sizes, joined("words", np.int32), joined("counts", np.int32), joined("shapes", np.float32).reshape(len(found), SHAPES), rarity)
+    space = LatentSpace.fit(terms, rarity, dimensions)
+    parts = {"axes": space.axes, "centre": space.centre, "voters": space.vectors(terms), "labels": found["label"].to_numpy()}
+    yield pa.record_batch({"part": list(parts), "numbers": [values.astype(np.float32).tobytes() for values in parts.values()]})
+
+
 def _score_batches(batches: Iterator[pa.RecordBatch], model, neighbours: int, keep: list[str]) -> Iterator[pa.RecordBatch]:
     space, voters, labels = model.value
     for batch, texts in steps(batches):
@@ -238,18 +262,20 @@ def quality_scores(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    found = texts.mapInArrow(_term_batches, "doc_id bigint, label int, shapes binary, words binary, counts binary").toPandas()
-    found = found.sort_values(["doc_id", "shapes", "words", "counts"]).drop_duplicates("doc_id")
-    if found.empty:
-        return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(int(threshold <= 0.5)).alias("predicted"))
-    joined = lambda name, kind: np.frombuffer(b"".join(found[name]), kind)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, label int, shapes binary, words binary, counts binary"
+    terms = id_and_text(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(_term_batches, schema)
+    # The sample is bounded, so one task can fit the space; the driver only passes the result on.
+    one_task = terms.repartition(1).sortWithinPartitions("doc_id", "shapes", "words", "counts")
     rarity = word_rarity(docs)
-    sizes = found["words"].map(len).to_numpy() // 4
-    terms = weighted_terms(sizes, joined("words", np.int32), joined("counts", np.int32), joined("shapes", np.float32).reshape(len(found), SHAPES), rarity)
-    space = LatentSpace(terms, rarity, dimensions)
-    model = spark.sparkContext.broadcast((space, space.vectors(terms), found["label"].to_numpy(np.float32)))
+    fit = partial(_fit_batches, rarity=rarity, dimensions=dimensions)
+    one_task.mapInArrow(fit, "part string, numbers binary").write.parquet(folder := work_dir(spark, "quality_space"))
+    parts = {row.part: np.frombuffer(row.numbers, np.float32) for row in spark.read.parquet(folder).collect()}
+    if not parts:
+        return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(int(threshold <= 0.5)).alias("predicted"))
+    space = LatentSpace(rarity, parts["axes"].reshape(-1, WORD_TERMS + SHAPES), parts["centre"])
+    model = spark.sparkContext.broadcast((space, parts["voters"].reshape(len(parts["labels"]), -1), parts["labels"]))
     scored = id_and_text(docs).mapInArrow(
-        partial(_score_batches, model=model, neighbours=neighbours, keep=["doc_id"]), "doc_id bigint, score double"
+        partial(_score_batches, model=model, neighbours=neighbours, keep=["doc_id"]), f"doc_id {kind}, score double"
     )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

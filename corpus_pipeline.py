@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.checkpoints import work_dir
+from reviewlens.checkpoints import remove_work, work_dir
 from reviewlens.llm.leaked_items import leaked_items
 from reviewlens.llm.packing import pack_sequences
 from reviewlens.llm.personal_data import mask_personal_data
@@ -32,11 +32,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id of every SimHash group, and one row of a repeated id."""
+    """Keep the document of least id of every SimHash group, and of a repeated id the row whose text sorts first."""
     groups = simhash_groups(spark, docs)
     left = _without(docs, groups.where("doc_id <> component_id"))
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return _without(left, repeated).unionAll(left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    return _without(left, repeated).unionAll(left.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row")).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,10 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; returns the packed pieces."""
+    """Apply all stages to the stored documents; returns the packed pieces.
+
+    ``documents_path`` names the folder of the finished documents that the pieces were cut
+    from; what earlier stages wrote is removed once the next one has read it.
+    """
     folder = work_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+        if 0 < number < len(STAGES) - 1:
+            remove_work(spark, f"{folder}/{number - 1}")
+    return docs.withColumn("documents_path", F.lit(f"{folder}/{len(STAGES) - 2}"))

@@ -226,8 +226,11 @@ def _fit_batches(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, dimensio
     sizes = pc.binary_length(found["words"]).to_numpy() // 4
     terms = weighted_terms(sizes, joined("words", np.int32), joined("counts", np.int32), joined("shapes", np.float32).reshape(len(found), SHAPES), rarity)
     space = LatentSpace.fit(terms, rarity, dimensions)
-    parts = {"axes": space.axes, "centre": space.centre, "voters": space.vectors(terms), "labels": found["label"].to_numpy()}
-    yield pa.record_batch({"part": list(parts), "numbers": [values.astype(np.float32).tobytes() for values in parts.values()]})
+    # One row for each dimension keeps rows small on their way to the driver and back.
+    voters = [column.astype(np.float32).tobytes() for column in space.vectors(terms).T]
+    axes = [axis.astype(np.float16).tobytes() for axis in space.axes]
+    labels = [found["label"].to_numpy().astype(np.int8).tobytes()] * len(axes)
+    yield pa.record_batch({"place": np.arange(len(axes), dtype=np.int32), "axis": axes, "centre": space.centre.ravel().astype(np.float64), "voters": voters, "labels": labels})
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model, neighbours: int, keep: list[str]) -> Iterator[pa.RecordBatch]:
@@ -269,12 +272,14 @@ def quality_scores(
     one_task = terms.repartition(1).sortWithinPartitions("doc_id", "shapes", "words", "counts")
     rarity = word_rarity(docs)
     fit = partial(_fit_batches, rarity=rarity, dimensions=dimensions)
-    one_task.mapInArrow(fit, "part string, numbers binary").write.parquet(folder := work_dir(spark, "quality_space"))
-    parts = {row.part: np.frombuffer(row.numbers, np.float32) for row in spark.read.parquet(folder).collect()}
-    if not parts:
+    fitted = one_task.mapInArrow(fit, "place int, axis binary, centre double, voters binary, labels binary")
+    fitted.repartition(dimensions, "place").write.parquet(folder := work_dir(spark, "quality_space"))
+    rows = sorted(spark.read.parquet(folder).toLocalIterator(), key=lambda row: row.place)
+    if not rows:
         return docs.select("doc_id", F.lit(0.5).alias("score"), F.lit(int(threshold <= 0.5)).alias("predicted"))
-    space = LatentSpace(rarity, parts["axes"].reshape(-1, WORD_TERMS + SHAPES), parts["centre"])
-    model = spark.sparkContext.broadcast((space, parts["voters"].reshape(len(parts["labels"]), -1), parts["labels"]))
+    stacked = lambda name, kind: np.stack([np.frombuffer(row[name], kind) for row in rows])
+    space = LatentSpace(rarity, stacked("axis", np.float16), np.array([row.centre for row in rows], np.float32))
+    model = spark.sparkContext.broadcast((space, stacked("voters", np.float32).T, np.frombuffer(rows[0].labels, np.int8)))
     scored = id_and_text(docs).mapInArrow(
         partial(_score_batches, model=model, neighbours=neighbours, keep=["doc_id"]), f"doc_id {kind}, score double"
     )

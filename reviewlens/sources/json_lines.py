@@ -56,13 +56,29 @@ def _typed_field(v: Column, name: str, data_type) -> Column:
     raise ValueError(f"unsupported review field type {typ}")
 
 
+def _object_with_repeated_keys(line: Column) -> Column:
+    """The review fields of one JSON object that has some key more than once; null for any other text.
+
+    Semi-structured values reject repeated keys, so this reader takes the review fields alone, the
+    last of each name.  It shares the habit of stopping after the first value, hence both wrappings.
+    """
+    fields = ", ".join(f"{f.name}: variant" for f in REVIEW_SCHEMA.fields)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+    member = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), f"struct<v: struct<{fields}>, _bad: string>", strict)
+    listed = F.from_json(F.concat(F.lit('{"v":['), line, F.lit("]}")), f"struct<v: array<struct<{fields}>>, _bad: string>", strict)
+    whole = member["_bad"].isNull() & listed["_bad"].isNull() & (F.size(listed["v"]) == 1)
+    return F.when(whole, F.to_variant_object(member["v"]))
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse JSON text lines into review records, keeping every input column.
 
     Adds the ten review fields and ``bad_reason``: null for a line that holds one
     JSON object, else ``blank``, ``not json`` or ``not an object``.  Review fields
     are null unless the line is an object.  Use :func:`feed_records` for the
-    stricter check of a usable review record.
+    stricter check of a usable review record.  Of a repeated key the last value counts,
+    whatever the session's settings; a repeated key within an ID, the rating or the time,
+    or within an array, makes the line ``not json``.
     """
     line = F.col(line_col)
     v = F.try_parse_json(line)
@@ -72,14 +88,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # A bracket in that content could close the array early; it cannot also close an object.
     member = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     one_value = v.isNotNull() & member.isNotNull() & F.coalesce(F.size(F.variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
-    top = F.schema_of_variant(v)
+    repeated = F.when(v.isNull(), _object_with_repeated_keys(line))
+    top = F.schema_of_variant(F.coalesce(v, repeated))
     is_blank = line.isNull() | (F.regexp_replace(line, r"(?U)\s", "") == "")
     reason = (
         F.when(is_blank, F.lit("blank"))
-        .when(~one_value, F.lit("not json"))
+        .when(~one_value & repeated.isNull(), F.lit("not json"))
         .when(~top.startswith("OBJECT"), F.lit("not an object"))
     )
-    parsed = lines.withColumn("_v", v).withColumn("bad_reason", reason)
+    parsed = lines.withColumn("_v", F.coalesce(v, repeated)).withColumn("bad_reason", reason)
     obj = F.when(F.col("bad_reason").isNull(), F.col("_v"))
     fields = [_typed_field(obj, f.name, f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields]
     return parsed.select(*[F.col(c) for c in lines.columns], *fields, "bad_reason", "_v")

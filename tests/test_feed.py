@@ -55,6 +55,31 @@ def test_validity_reasons(spark):
     assert [got[i] for i in range(len(LINES))] == REASONS
 
 
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_repeated_keys(spark, scratch, allowed):
+    """Made-up lines with a key twice: the last value counts, and only broken text is bad."""
+    rest = '"reviewerID": "U1", "unixReviewTime": 1'
+    lines = [
+        f'{{"asin": "A1", "overall": 2, {rest}, "style": {{"k": 1, "k": 2}}}}',
+        f'{{"asin": "A1", "asin": "A2", "overall": 2, {rest}}}',
+        f'{{"asin": "A1", "asin": null, "overall": 2, {rest}}}',
+        f'{{"asin": "A1", "asin": "A2", "overall": 2, {rest}}} x',
+        f'{{"asin": "A1", "asin": "A2", "overall": 2, {rest}}}, "w": {{"a": 1}}',
+        f'{{"asin": "A1", "asin": "A2", "overall": 2, {rest}',
+    ]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    try:
+        found = feed_records(feed_frame(spark, lines)).orderBy("feed_offset").collect()
+        assert [r.reason for r in found] == [None, None, "missing field", "not json", "not json", "not json"]
+        assert [r.asin for r in found[:2]] == ["A1", "A2"]
+        path = os.path.join(scratch, "repeated.json")
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("\n".join(lines[:2]))
+        assert {r.asin for r in read_reviews(spark, path).collect()} == {"A1", "A2"}
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+
 def test_typed_fields(spark):
     rows = {r.feed_offset: r for r in feed_records(feed_frame(spark, LINES)).collect()}
     assert rows[0].vote == "12" and rows[0].overall == 5.0 and rows[0].unixReviewTime == 1538352000
@@ -115,6 +140,8 @@ def _final_rows(spark, kind, out):
         return feed.daily_item_counts(spark, out)
     if kind == "hourly":
         return feed.hourly_arrivals(spark, out)
+    if kind == "deliveries":
+        return feed.redelivery_delays(spark, out)
     return feed.top_items(spark, out)
 
 
@@ -123,6 +150,7 @@ RUNNERS = {
     "counts": feed.count_items,
     "daily": feed.count_daily_items_with_cutoff,
     "hourly": feed.count_hourly_arrivals,
+    "deliveries": feed.log_deliveries,
     "top": feed.track_top_items,
 }
 

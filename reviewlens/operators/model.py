@@ -48,6 +48,9 @@ class EmptyModel:
         none = F.lit(None).cast("array<struct<item_idx:int,rating:float>>")
         return self.userFactors.select(F.col("id").alias("user_idx"), none.alias("recommendations"))
 
+    def recommendForUserSubset(self, users: DataFrame, n: int) -> DataFrame:
+        return self.recommendForAllUsers(n)
+
     def save(self, path: str) -> None:
         self.userFactors.write.parquet(os.path.join(path, "userFactors"))
         self.itemFactors.write.parquet(os.path.join(path, "itemFactors"))
@@ -139,15 +142,16 @@ def search_parameters(
     return fit.sparkSession.createDataFrame(rows, schema)
 
 
-def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5) -> DataFrame:
+def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Every trained user's ``n`` best trained items: ``user_idx``, ``recommendations``.
 
+    ``users`` (``user_idx``) limits the work to the trained users among them.
     Uses MLlib's blocked scoring, which never materialises user-item pairs.  Rated
     items stay eligible, and the order among tied scores is unspecified.
     """
     if not 1 <= n <= 20:
         raise ValueError("n must be between 1 and 20")
-    return model.recommendForAllUsers(n)
+    return model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
 
 
 def recommend_unrated(model: ALSModel | EmptyModel, rated: DataFrame, n: int = 5) -> DataFrame:
@@ -189,9 +193,9 @@ class SavedRecommender:
         i = self.items.select(F.col("id").alias("asin"), F.col("idx").alias("item_idx"))
         return score(self.model, ratings.join(u, "reviewerID").join(i, "asin"))
 
-    def recommend(self, n: int = 5) -> DataFrame:
-        """Top-``n`` table with original IDs: ``reviewerID, rank, asin, score``."""
-        lists = recommend_for_users(self.model, n)
+    def recommend(self, n: int = 5, users: DataFrame | None = None) -> DataFrame:
+        """Top-``n`` table with original IDs: ``reviewerID, rank, asin, score``; of ``users`` (``user_idx``) alone if given."""
+        lists = recommend_for_users(self.model, n, users)
         flat = lists.select("user_idx", F.posexplode("recommendations").alias("pos", "rec")).select(
             F.col("user_idx").alias("user"),
             (F.col("pos") + 1).alias("rank"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import has_rating
+from reviewlens.functions.columns import has_rating, review_day
 
 _QUARTILES = [0.25, 0.5, 0.75]
 
@@ -87,6 +87,28 @@ def verified_rating_gap(reviews: DataFrame) -> DataFrame:
     return out.withColumn("gap", F.col("verified_mean") - F.col("other_mean"))
 
 
+def rating_cube(reviews: DataFrame) -> DataFrame:
+    """Review counts and mean ratings for every combination of file, year and verified flag, at every level.
+
+    ``by_file``, ``by_year`` and ``by_verified`` tell which of the three columns a row is for; the
+    others are null.  Years are those of the UTC calendar, null outside 1 to 9999.  Reviews are
+    counted once by all three columns, and the subtotals add up those counts.
+    """
+    year = F.year(review_day("unixReviewTime"))
+    rating = F.when(has_rating("overall"), F.col("overall"))
+    levels = ["source_file", "year", "verified"]
+    finest = reviews.select("source_file", F.when(year.between(1, 9999), year).alias("year"), "verified", rating.alias("overall")).groupBy(*levels).agg(
+        F.count("*").alias("n"), F.count("overall").alias("rated"), F.sum("overall").alias("total")
+    )
+    rated = F.sum("rated")
+    return finest.cube(*levels).agg(
+        *((F.grouping(level) == 0).alias(f"by_{level.removeprefix('source_')}") for level in levels),
+        F.sum("n").alias("review_count"),
+        rated.alias("rated_count"),
+        F.when(rated > 0, F.sum("total") / rated).alias("mean_rating"),
+    ).select("by_file", "by_year", "by_verified", *levels, "review_count", "rated_count", "mean_rating")
+
+
 RATED_SQL = "SELECT * FROM reviews WHERE overall IS NOT NULL AND NOT isnan(overall)"
 
 RATING_SUMMARY_SQL = f"""
@@ -117,3 +139,14 @@ SELECT asin, count(*) FILTER (WHERE ver) AS verified_count, count(*) FILTER (WHE
        avg(overall) FILTER (WHERE ver) - avg(overall) FILTER (WHERE NOT ver) AS gap
 FROM v GROUP BY asin
 """
+
+RATING_CUBE_SQL = """
+WITH r AS (
+  SELECT source_file, verified, CASE WHEN NOT isnan(overall) THEN overall END AS overall,
+         CASE WHEN unixReviewTime BETWEEN -62135596800 AND 253402300799
+              THEN CAST(year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER)) AS INTEGER) END AS year
+  FROM reviews)
+SELECT grouping(source_file) = 0 AS by_file, grouping(year) = 0 AS by_year, grouping(verified) = 0 AS by_verified,
+       source_file, year, verified, count(*) AS review_count, count(overall) AS rated_count, avg(overall) AS mean_rating
+FROM r GROUP BY CUBE (source_file, year, verified)
+"""

@@ -252,6 +252,26 @@ def recommendation_table(lists: DataFrame, users: DataFrame, items: DataFrame) -
     return decode_recommendations(flat, users, items)
 
 
+def factors_with_recommendations(
+    user_factors: DataFrame, item_factors: DataFrame, top: DataFrame, users: DataFrame, items: DataFrame
+) -> DataFrame:
+    """Both factor tables under original IDs, each user with their ranked ``top`` items, best first.
+
+    Columns are ``side`` (``user`` or ``item``), ``id``, ``features`` and ``recommendations``, an
+    array of ``(asin, score)`` that is null for items.
+    """
+    names = items.select(F.col("idx").alias("item"), F.col("id").alias("asin"))
+    entry = F.struct("rank", "asin", F.col("score").cast("double").alias("score"))
+    lists = top.join(names, "item").groupBy(F.col("user").alias("idx")).agg(F.sort_array(F.collect_list(entry)).alias("_e"))
+    kind = "array<struct<asin:string,score:double>>"
+    listed = F.transform("_e", lambda e: F.struct(e["asin"].alias("asin"), e["score"].alias("score"))).cast(kind)
+    own = user_factors.select(F.col("id").alias("idx"), "features").join(users.select("idx", "id"), "idx").join(lists, "idx", "left")
+    theirs = item_factors.select(F.col("id").alias("idx"), "features").join(items.select("idx", "id"), "idx")
+    return own.select(F.lit("user").alias("side"), "id", "features", listed.alias("recommendations")).unionByName(
+        theirs.select(F.lit("item").alias("side"), "id", "features", F.lit(None).cast(kind).alias("recommendations"))
+    )
+
+
 def _stand_in_sql() -> str:
     from reviewlens.operators.encoding import ENCODED_CTES_SQL
     from reviewlens.operators.sampling import SPLIT_BUCKET_SQL

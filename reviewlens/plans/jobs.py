@@ -16,12 +16,17 @@ from reviewlens.operators import (
     encoding,
     evaluation,
     helpfulness,
+    item_index,
     kcore,
     model,
+    new_users,
     popularity,
     projections,
     quality,
     ratings,
+    related_items,
+    reliability,
+    review_history,
     sampling,
     scoring,
 )
@@ -485,3 +490,48 @@ def model_parameter_search(spark: SparkSession, data_dir: str, blocks: int = mod
     m = model_inputs(reviews_table(spark, data_dir))
     fit, validation = sampling.split_train_test(m.train, 0.64)
     return model.search_parameters(fit, validation, m.test, blocks=blocks)
+
+
+def recommend_for_new_users(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
+    """The trained items' factors, and factors and n best items of users who have test ratings alone."""
+    m = model_inputs(reviews_table(spark, data_dir))
+    fitted = model.fit_recommender(m.train, blocks=blocks)
+    unknown = m.test.join(m.trained_users.select(F.col("idx").alias("user_idx")), "user_idx", "left_anti")
+    path = work_dir(spark, "new_user_factors")
+    new_users.fold_in_users(unknown, fitted.itemFactors, model.REG_PARAM).write.parquet(path)
+    factors = spark.read.parquet(path)
+    top = scoring.top_n_pairs(factors, fitted.itemFactors, n)
+    return scoring.factors_with_recommendations(factors, fitted.itemFactors, top, m.users, m.items)
+
+
+def indexed_recommendations(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
+    """Both trained factor tables, and every user's n best items as an index of the items finds them."""
+    m = model_inputs(reviews_table(spark, data_dir))
+    fitted = model.fit_recommender(m.train, blocks=blocks)
+    top = item_index.indexed_top_n(fitted.userFactors, fitted.itemFactors, n)
+    return scoring.factors_with_recommendations(fitted.userFactors, fitted.itemFactors, top, m.users, m.items)
+
+
+def also_reviewed_items(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each item's k items whose reviewers overlap most with its own."""
+    return related_items.also_reviewed_items(reviews_table(spark, data_dir), k)
+
+
+def rating_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with the number and mean of its item's earlier ratings."""
+    return review_history.rating_before_review(reviews_table(spark, data_dir))
+
+
+def review_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's reviews in sessions with less than seven days between neighbours."""
+    return review_history.review_sessions(reviews_table(spark, data_dir))
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review counts and mean ratings by file, year and verified flag, with all subtotals."""
+    return ratings.rating_cube(reviews_table(spark, data_dir))
+
+
+def reviewer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reviewer agrees with other reliable reviewers."""
+    return reliability.reviewer_reliability(reviews_table(spark, data_dir))

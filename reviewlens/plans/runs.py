@@ -117,17 +117,24 @@ def evaluate(reviews: DataFrame, out: str, preview_rows: list[int], blocks: int
     ratings.rating_summary(reviews).write.parquet(f"{out}/rating_summary")
     encoded_order = ["user_idx", "item_idx", "unixReviewTime", "overall"]
     triples = inputs.valid.select("asin", "overall", "reviewerID")
-    recommended = fitted.recommend(DEFAULT_PREDICTIONS)
-    for rows in preview_rows:
-        previews = {
-            "reviews": quality.preview_reviews(reviews, rows),
-            "triples": quality.stage_preview(triples, ["asin", "reviewerID", "overall"], rows),
-            "encoded": quality.stage_preview(inputs.encoded, encoded_order, rows),
-            "predictions": quality.stage_preview(predictions, encoded_order, rows),
-            "recommendations": quality.stage_preview(recommended, ["reviewerID", "rank"], rows),
-        }
-        for name, df in previews.items():
-            df.write.parquet(f"{out}/previews_{rows}/{name}")
+    most, *fewer = sorted(set(preview_rows), reverse=True)
+    # A preview of so many rows lists no more users than that, the first by their ID.
+    trained = inputs.users.join(fitted.model.userFactors.select(F.col("id").alias("idx")), "idx", "left_semi")
+    first_users = quality.stage_preview(trained, ["id"], most).select(F.col("idx").alias("user_idx"))
+    review_order = [F.asc_nulls_first(c) for c in quality.PREVIEW_ORDER]
+    stages = {
+        "reviews": (reviews.select(*REVIEW_FIELDS), review_order),
+        "triples": (triples, ["asin", "reviewerID", "overall"]),
+        "encoded": (inputs.encoded, encoded_order),
+        "predictions": (predictions, encoded_order),
+        "recommendations": (fitted.recommend(DEFAULT_PREDICTIONS, first_users), ["reviewerID", "rank"]),
+    }
+    for name, (df, order) in stages.items():
+        quality.stage_preview(df, order, most).write.parquet(f"{out}/previews_{most}/{name}")
+        # Smaller previews are the first rows of the largest.
+        stored = reviews.sparkSession.read.parquet(f"{out}/previews_{most}/{name}")
+        for rows in fewer:
+            quality.stage_preview(stored, order, rows).write.parquet(f"{out}/previews_{rows}/{name}")
     err = evaluation.prediction_rmse(predictions)
     scored = err.select(F.struct("n", "rmse")).scalar()
     counts = reviews.select(
@@ -264,7 +271,8 @@ def requested_runs_recommendations(
     """Serve every accepted request: its dataset file's model and each trained user's best items.
 
     Requests for one file share its model, since the fit depends on the file alone; each
-    takes its first ``num_predictions`` ranks.
+    takes its first ``num_predictions`` ranks.  The result is written with a folder for each
+    request (``run_id=<id>``).
     """
     accepted = run_request_validation(spark, data_dir).where("accepted").select("run_id", "dataset_file", "num_predictions")
 
@@ -275,7 +283,9 @@ def requested_runs_recommendations(
     schema = "reviewerID string, rank int, asin string, score double"
     tables = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
     served = accepted.join(tables, "dataset_file").where("rank <= num_predictions")
-    return served.select("run_id", "reviewerID", "rank", "asin", "score")
+    out = work_dir(spark, "requested_recommendations")
+    served.select("run_id", "reviewerID", "rank", "asin", "score").write.partitionBy("run_id").parquet(out)
+    return spark.read.schema(f"run_id bigint, {schema}").parquet(out).select("run_id", "reviewerID", "rank", "asin", "score")
 
 
 def requested_runs_evaluation(

@@ -131,6 +131,36 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return first_copies(spark.read.parquet(os.path.join(out_dir, "records"))).select(*RECORD_COLUMNS)
 
 
+# --- re-deliveries ------------------------------------------------------------------------
+
+
+def log_deliveries(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Append when and where every valid line arrived, with a hash in place of its text."""
+    parsed = parsed_stream(feed_stream(spark, source, max_files_per_trigger)).where(F.col("reason").isNull())
+    writer = parsed.select("line_hash", "feed_offset", "source_file", "arrived_at").writeStream.format("parquet")
+    return [_run(spark, writer.option("path", os.path.join(out_dir, "deliveries")), checkpoint, trigger)]
+
+
+def redelivery_delays(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every later delivery logged by :func:`log_deliveries`, with its delay in seconds after the first.
+
+    The first delivery is the earliest, ties to the lowest offset.  No line is ever forgotten, so
+    every repetition counts, however late it comes and in whatever order files are read.
+    """
+    log = spark.read.parquet(os.path.join(out_dir, "deliveries"))
+    first = log.groupBy("line_hash").agg(F.min(F.struct("arrived_at", "feed_offset")).alias("first"), F.count("*").alias("n"))
+    later = log.join(first.where("n > 1"), "line_hash").where(F.col("feed_offset") != F.col("first.feed_offset"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("first.arrived_at")) / 1_000_000
+    return later.select("feed_offset", "source_file", F.col("first.feed_offset").alias("first_offset"), delay.alias("delay_seconds"))
+
+
 # --- running counts ------------------------------------------------------------------------
 
 
@@ -382,6 +412,17 @@ def _stream_sql() -> dict[str, str]:
     firsts = f"""WITH v AS (SELECT * FROM ({FEED_RECORDS_SQL}) WHERE reason IS NULL),
       f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line ORDER BY feed_offset) AS rn FROM v) WHERE rn = 1)"""
     return {
+        "stream_redelivery_delay": f"""SELECT feed_offset, source_file, first_offset, (epoch_us(arrived_at) - epoch_us(first_at)) / 1000000 AS delay_seconds
+            FROM (SELECT *, first(feed_offset) OVER w AS first_offset, first(arrived_at) OVER w AS first_at
+                  FROM ({FEED_RECORDS_SQL}) WHERE reason IS NULL WINDOW w AS (PARTITION BY line ORDER BY arrived_at, feed_offset))
+            WHERE feed_offset <> first_offset""",
+        "stream_rating_alerts": f"""{firsts},
+            u AS (SELECT asin, avg(overall) AS usual_mean FROM reviews WHERE NOT isnan(overall) GROUP BY asin),
+            m AS (SELECT f.*, usual_mean, avg(overall) OVER w AS recent_mean, count(*) OVER w AS n FROM f JOIN u USING (asin)
+                  WINDOW w AS (PARTITION BY asin ORDER BY arrived_at, feed_offset ROWS 4 PRECEDING)),
+            a AS (SELECT *, n = 5 AND round(usual_mean - recent_mean, 6) >= 1 AS low FROM m),
+            b AS (SELECT *, lag(low, 1, false) OVER (PARTITION BY asin ORDER BY arrived_at, feed_offset) AS was_low FROM a)
+            SELECT feed_offset, asin, arrived_at, usual_mean, recent_mean FROM b WHERE low AND NOT was_low""",
         "feed_stream_ingest": f"{firsts} SELECT feed_offset, arrived_at, source_file, {fields} FROM f",
         "stream_item_review_counts": f"{firsts} SELECT asin, count(*) AS review_count FROM f GROUP BY asin",
         "stream_top_items": f"""{firsts} SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, asin) AS INTEGER) AS rank,

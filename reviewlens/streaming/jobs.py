@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.checkpoints import work_dir
-from reviewlens.operators import model
+from reviewlens.operators import model, rating_alerts
 from reviewlens.plans import jobs
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import feed
@@ -82,3 +82,18 @@ def stream_prediction_monitor(spark: SparkSession, data_dir: str, blocks: int =
     jobs.fit_recommender(spark, data_dir, blocks).write.parquet(factors)
     feed.monitor_predictions(spark, feed_source(data_dir), factors, out, ckpt)
     return feed.daily_prediction_error(spark, out)
+
+
+def stream_redelivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its first delivery every repeated line of the streamed feed arrived."""
+    out, ckpt = _dirs(spark, "deliveries")
+    feed.log_deliveries(spark, feed_source(data_dir), out, ckpt)
+    return feed.redelivery_delays(spark, out)
+
+
+def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed records at which an item's latest five ratings first fall a star below its usual rating."""
+    out, ckpt = _dirs(spark, "rating_alerts")
+    feed.ingest_feed(spark, feed_source(data_dir), out, ckpt)
+    usual = rating_alerts.usual_ratings(read_table(spark, data_dir, "reviews"))
+    return rating_alerts.rating_alerts(feed.ingested_records(spark, out), usual)

@@ -32,24 +32,28 @@ def _fingerprint(count: str) -> list[Column]:
 
 def _combined(count: str) -> Column:
     """The 64-bit fingerprint from those sums: a bit is set if over half of the hashes have it."""
-    value = F.lit(0).cast("bigint")
-    for bit in range(32):
-        low, high = F.col(f"s_{bit}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s_{bit}", 32)
-        value = value.bitwiseOR(F.when(2 * low > F.col(count), F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint"))
-        top = (1 << bit + 32) - (1 << 64 if bit == 31 else 0)
-        value = value.bitwiseOR(F.when(2 * high > F.col(count), F.lit(top)).otherwise(F.lit(0)).cast("bigint"))
-    return value
+    shifted = lambda name, value, bit: F.call_function(name, value, bit)
+    bits = F.transform(
+        F.array(*(f"s_{bit}" for bit in range(32))),
+        lambda total, bit: F.when(2 * total.bitwiseAND(F.lit(0xFFFFFFFF)) > F.col(count), shifted("shiftleft", F.lit(1).cast("bigint"), bit))
+        .otherwise(F.lit(0).cast("bigint"))
+        .bitwiseOR(F.when(2 * F.shiftrightunsigned(total, 32) > F.col(count), shifted("shiftleft", F.lit(1 << 32), bit)).otherwise(F.lit(0).cast("bigint"))),
+    )
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda value, bit: value.bitwiseOR(bit))
+
+
+def _keys(flips: list[int]) -> Column:
+    """The value of each block of eight bits with every one of ``flips`` applied to it."""
 
+    def of_block(block: Column) -> Column:
+        value = F.call_function("shiftrightunsigned", F.col("print"), 8 * block).bitwiseAND(F.lit(0xFF)).cast("int")
+        return F.transform(F.array(*map(F.lit, flips)), lambda flip: F.struct(block.alias("block"), value.bitwiseXOR(flip).alias("value")))
 
-def _block(index: int) -> Column:
-    return F.shiftrightunsigned("print", 8 * index).bitwiseAND(F.lit(0xFF)).cast("int")
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), of_block))
 
 
-def _near_keys() -> Column:
-    """Each block's value and all values that differ from it in up to ``RADIUS // BLOCKS`` bits."""
-    flips = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(8), n)]
-    near = [F.struct(F.lit(b).alias("block"), _block(b).bitwiseXOR(F.lit(flip)).alias("value")) for b in range(BLOCKS) for flip in flips]
-    return F.array(*near)
+# A block's own value and all values that differ from it in up to RADIUS // BLOCKS bits.
+NEAR = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(8), n)]
 
 
 def _starts(places: DataFrame, similarity: float) -> DataFrame:
@@ -120,11 +124,10 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, sim
     item = ["item_id", "item_key"]
     item_prints = items.groupBy(*item).agg(*_fingerprint("n")).select(*item, _combined("n").alias("print"))
     prints = windows.select(*window, F.explode("own").alias("h")).groupBy(*window).agg(*_fingerprint("n")).select(*window, _combined("n").alias("print"))
-    listed = item_prints.select(*item, F.col("print").alias("item_print"), F.explode(_near_keys()).alias("key")).select(*item, "item_print", "key.*")
-    asked = F.array(*(F.struct(F.lit(b).alias("block"), _block(b).alias("value")) for b in range(BLOCKS)))
+    listed = item_prints.select(*item, F.col("print").alias("item_print"), F.explode(_keys(NEAR)).alias("key")).select(*item, "item_print", "key.*")
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     pairs = (
-        prints.select(*window, "print", F.explode(asked).alias("key"))
+        prints.select(*window, "print", F.explode(_keys([0])).alias("key"))
         .select(*window, "print", "key.*")
         .join(listed, [*item, "block", "value"])
         .select(*window, distance.cast("int").alias("distance"))

@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm import tagger
@@ -124,9 +124,24 @@ def _training_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"window": pa.array(rows, pa.binary())})
 
 
+def _kind_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's id once for every kind of match that it holds, or with -1 if it holds none."""
+    for batch, texts in steps(batches):
+        kinds = [sorted({kind for _, kind, _ in pattern_spans(text.decode())}) or [-1] for text in texts]
+        owners = pa.array([row for row, own in enumerate(kinds) for _ in own], pa.int64())
+        yield pa.record_batch({"doc_id": batch.column("doc_id").take(owners), "kind": pa.array([kind for own in kinds for kind in own], pa.int32())})
+
+
 def train_tagger(docs: DataFrame, sample: int = SAMPLE, windows: int = TRAIN_WINDOWS) -> tagger.Parameters | None:
-    """Fit the tagger on pattern matches in at most ``sample`` documents; none if there are none."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    """Fit the tagger on pattern matches in at most ``sample`` documents; none if no document has any.
+
+    Documents with each kind of match, and those without, get an equal share of the sample, so
+    that rare personal data is learnt too.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kinds = id_and_text(docs).mapInArrow(_kind_batches, f"doc_id {id_type}, kind int").where("doc_id is not null")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = kinds.withColumn("place", place).where(F.col("place") <= sample // (len(KINDS) + 1)).select("doc_id").distinct()
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(_training_batches, "window binary")
     rows = [bytes(r[0]) for r in labelled.distinct().orderBy(F.xxhash64("window"), "window").limit(windows).collect()]
     data = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 2, WINDOW).astype(np.int64)
@@ -236,12 +251,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
     n_phone``), the SHA-256 of their list (``base_sha256``) and ``spans``: those matches and
     the spans that the tagger adds where no match lies, as ``kind:start:end`` in characters,
     joined by commas.  The tagger learns from the matches in a bounded sample of the
-    documents and so finds their like in forms that the patterns miss.  A null or empty text
-    has none; if the sample has none, nothing is added.
+    documents that have any and so finds their like in forms that the patterns miss.  A null or
+    empty text has none; if no document has a match, nothing is added.  Rows without an id are
+    searched like all others.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
     kinds = "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint"
-    return id_and_text(docs).mapInArrow(partial(_found_batches, model=model), f"doc_id bigint, {kinds}, base_sha256 string, spans string")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return id_and_text(docs).mapInArrow(partial(_found_batches, model=model), f"doc_id {id_type}, {kinds}, base_sha256 string, spans string")
 
 
 def masked(text: str, spans: list[Span]) -> str:

@@ -81,6 +81,16 @@ def test_personal_data_patterns_and_mask(docs, no_docs):
     assert masked[9].text == "mail <email> or call <phone>, host <ip>" and masked[5].text is None and masked[9].words == "x"
 
 
+def test_tagger_learns_from_rare_matches(spark):
+    """Made-up numbers: few documents hold any, and one is written as no pattern has it."""
+    phone = lambda i: f"call +1 ({200 + i * 7}) 555-{1000 + i * 37} today"
+    texts = [(str(i), phone(i) if i % 50 == 0 else f"plain words number {i} follow here") for i in range(3000)]
+    made = spark.createDataFrame([*texts, ("new", "call 1 (743) 555-3824 today"), (None, "call +1 (743) 555-3824")], "doc_id string, text string")
+    found = by_id(pii.personal_data(made))
+    assert found["new"].n_phone == 0 and found["new"].spans.startswith("phone:") and found[None].n_phone == 1
+    assert found["50"].n_phone == 1 and found["51"].spans == ""
+
+
 def test_quality_vote_separates_clear_cases(spark, docs, no_docs):
     texts = [(i, f"Plain words number {i} follow here, and more of them." if i % 2 else "$$$ ### " * (5 + i)) for i in range(60)]
     made = spark.createDataFrame(texts, "doc_id long, text string")

@@ -1,15 +1,17 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A word's probability is that of its class given the words before it, times that of the
-word within its class.  The first factor is log-linear in hashed n-gram and skip features
-and is trained by gradient updates in parallel tasks whose weights are averaged; the
-second has only the word itself as a feature, for which counts are the solution.
+A word's probability is that of its class given the words before it, times that of its
+seat within the class given the same words.  Both softmax factors are log-linear in hashed
+n-gram and skip features and are trained by gradient updates in parallel tasks whose
+weights are averaged.  Frequent words have a seat of their own; the others of a class share
+seats by hash, and only within a shared seat does a word have its plain share of the counts.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
@@ -23,12 +25,16 @@ from reviewlens.checkpoints import work_dir
 from reviewlens.llm.text import LOWER_ASCII, id_and_text, id_share, steps
 
 CLASSES = 32
-BUCKETS = 2048
+# Seats in each class; the last ones are shared by its less frequent words.
+SEATS = 32
+SHARED = 8
+# Words among which the classes' own seats are given out, most frequent first.
+CANDIDATES = 4096
 # Word before, the one before that, both together, and the one three back.
 TEMPLATES = 4
 ROUNDS = 3
 RATE = 0.15
-MINIBATCH = 1 << 14
+MINIBATCH = 1 << 13
 SMOOTHING = 0.1
 # Stands for the end of a text; no word is empty.
 END = b""
@@ -71,33 +77,97 @@ def class_of(word: bytes) -> int:
     return 1 + zlib.crc32(word[-2:]) % (CLASSES - 1) if word else 0
 
 
-def _features(row: dict, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token, and its feature buckets, one row per template."""
+@dataclass
+class Vocabulary:
+    """What both factors know of the words: seats, and smoothed counts by class and seat."""
+
+    keys: np.ndarray  # sorted word keys that have a seat of their own
+    seats: np.ndarray
+    totals: np.ndarray
+    tokens: int
+    distinct: int
+
+    @classmethod
+    def build(cls, shared: list, frequent: list) -> Vocabulary:
+        """From counts by class and shared seat, and the most frequent words in falling order."""
+        tokens, distinct = np.zeros((2, CLASSES, SEATS), np.int64)
+        for row in shared:
+            kind, seat = divmod(row["group"], SHARED)
+            tokens[kind, SEATS - SHARED + seat], distinct[kind, SEATS - SHARED + seat] = row["tokens"], row["distinct"]
+        everything, kinds = int(tokens.sum()), int(distinct.sum())
+        seats, taken = {}, np.zeros(CLASSES, np.int64)
+        for row in frequent:
+            kind, seat = divmod(row["group"], SHARED)
+            key = row["hash"] * CLASSES + kind
+            if taken[kind] < SEATS - SHARED and key not in seats:
+                seats[key] = taken[kind]
+                for table, own in ((tokens, row["n"]), (distinct, 1)):
+                    table[kind, taken[kind]] += own
+                    table[kind, SEATS - SHARED + seat] -= own
+                taken[kind] += 1
+        keys = np.array(sorted(seats), np.int64)
+        return cls(keys, np.array([seats[key] for key in keys.tolist()], np.int64), tokens + SMOOTHING * (distinct + 1), everything, kinds)
+
+    @property
+    def buckets(self) -> int:
+        """Hash buckets of a feature: a power of two that grows with the root of the vocabulary."""
+        return 1 << max(10, int(self.distinct**0.5).bit_length())
+
+    def seats_of(self, hashes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        shared = SEATS - SHARED + hashes % SHARED
+        if not len(self.keys):
+            return shared
+        keys = hashes * CLASSES + kinds
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.seats[at], shared)
+
+
+@dataclass
+class Factor:
+    """One softmax of a run of tokens: the right answers, their prior scores and feature rows."""
+
+    answers: np.ndarray
+    priors: np.ndarray
+    given: np.ndarray
+    features: np.ndarray
+
+    def chances(self, weights: np.ndarray, part: np.ndarray | slice) -> np.ndarray:
+        """Probability of every answer for the tokens in ``part``."""
+        scores = self.priors[self.given[part]]
+        for row in self.features:
+            scores += weights[row[part]]
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
+
+
+def _factors(row: dict, codes: np.ndarray, lengths: np.ndarray, words: Vocabulary) -> tuple[Factor, Factor]:
+    """The tokens' classes given the words before them, and their seats given the class too."""
     hashes = np.frombuffer(row["hashes"].as_py(), "<u4").astype(np.int64)
     kinds = np.frombuffer(row["kinds"].as_py(), np.uint8).astype(np.int64)
-    own, kind = hashes[codes], kinds[codes]
+    own, kind, seat = hashes[codes], kinds[codes], words.seats_of(hashes, kinds)[codes]
     place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
-    def back(values: np.ndarray, by: int) -> np.ndarray:
-        shifted = np.concatenate([np.full(by, -1), values[:-by]])[: len(values)]
+    def back(by: int) -> np.ndarray:
+        shifted = np.concatenate([np.full(by, -1), own[:-by]])[: len(own)]
         shifted[place < by] = -1  # before the start of the text
         return shifted
 
-    before, second = back(own, 1), back(own, 2)
-    mixed = ((back(kind, 1) + 1) * (CLASSES + 1) + back(kind, 2) + 1) * 2654435761
-    rows = (before, second, mixed >> 8, back(own, 3))
-    return kind, np.stack([row % BUCKETS + n * BUCKETS for n, row in enumerate(rows)])
+    before, second = back(1), back(2)
+    contexts = (before, second, before * 31 + second, back(3))
+    size = words.buckets
 
+    def rows(level: int, salt: np.ndarray | int) -> np.ndarray:
+        mixed = (((context + salt) * 0x9E3779B97F4A7C1 >> 24) % size for context in contexts)
+        return np.stack([bucket + (level * TEMPLATES + n) * size for n, bucket in enumerate(mixed)]).astype(np.int32)
 
-def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Probability of every class for each token."""
-    scores = weights[features[0]]
-    for row in features[1:]:
-        scores += weights[row]
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+    by_class = words.totals.sum(axis=1)
+    prior = lambda table: np.log(table / table.sum(axis=-1, keepdims=True)).astype(np.float32)
+    return (
+        Factor(kind, prior(by_class)[None, :], np.zeros_like(kind), rows(0, 0)),
+        Factor(seat, prior(words.totals), kind, rows(1, (kind + 1) << 33)),
+    )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -107,70 +177,79 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray,
             yield row, np.frombuffer(row["codes"].as_py(), "<i4"), row["lengths"].values.to_numpy().astype(np.int64)
 
 
+def _learn(factor: Factor, part: np.ndarray, weights: np.ndarray, squares: np.ndarray) -> None:
+    """One adaptive gradient step over the tokens in ``part``, on the rows that they touch."""
+    error = factor.chances(weights, part)
+    error[np.arange(len(part)), factor.answers[part]] -= 1
+    for row in factor.features:
+        own = row[part]
+        order = np.argsort(own, kind="stable")
+        rows, starts = np.unique(own[order], return_index=True)
+        gradient = np.add.reduceat(error[order], starts, axis=0)
+        squares[rows] += gradient**2
+        weights[rows] -= RATE * gradient / np.sqrt(squares[rows])
+
+
 def _trained_batches(batches: Iterator[pa.RecordBatch], start) -> Iterator[pa.RecordBatch]:
-    """Adaptive gradient steps over this task's training tokens; its weights times their number."""
-    weights, seen = start.value.copy(), 0
+    """Gradient steps over this task's training tokens; its weights and the tokens' number."""
+    before, words = start.value
+    weights, seen = before.copy(), 0
     squares = np.full_like(weights, 1.0)
     for row, codes, lengths in _rows(batches):
-        kind, features = _features(row, codes, lengths)
+        factors = _factors(row, codes, lengths, words)
         learn = np.flatnonzero(~np.repeat(row["held_out"].values.to_numpy(zero_copy_only=False).astype(bool), lengths))
         for at in range(0, len(learn), MINIBATCH):
-            part = learn[at : at + MINIBATCH]
-            error = _chances(weights, features[:, part])
-            error[np.arange(len(part)), kind[part]] -= 1
-            for n in range(TEMPLATES):
-                own = slice(n * BUCKETS, (n + 1) * BUCKETS)
-                bucket = features[n, part] - n * BUCKETS
-                gradient = np.stack([np.bincount(bucket, error[:, k], BUCKETS) for k in range(CLASSES)], axis=1)
-                squares[own] += gradient**2
-                weights[own] -= RATE * gradient / np.sqrt(squares[own])
+            for factor in factors:
+                _learn(factor, learn[at : at + MINIBATCH], weights, squares)
         seen += len(learn)
     if seen:
-        # Rows of the weight table go to several summing tasks.
-        parts = np.array_split((weights * seen).astype(np.float64), TEMPLATES * 4)
+        # Rows of the weight table go to several summing tasks, in half precision.
+        parts = np.array_split(weights.astype(np.float16), TEMPLATES * 4)
         yield pa.record_batch({"part": np.arange(len(parts)), "tokens": np.full(len(parts), seen), "weights": pa.array([p.tobytes() for p in parts], pa.binary())})
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one part's weights as they stream in, whatever the number of tasks."""
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average one part's weights as they stream in, whatever the number of tasks."""
     total, tokens, part = 0.0, 0, None
     for batch in batches:
         part = batch.column("part")[:1]
-        tokens += int(batch.column("tokens").to_numpy().sum())
-        for weights in batch.column("weights"):
-            total = total + np.frombuffer(weights.as_py())
-    yield pa.record_batch({"part": part, "tokens": pa.array([tokens], pa.int64()), "weights": pa.array([total.tobytes()], pa.binary())})
+        for seen, weights in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
+            total = total + np.frombuffer(weights.as_py(), np.float16).astype(np.float64) * seen
+            tokens += seen
+    yield pa.record_batch({"part": part, "weights": pa.array([(total / tokens).astype(np.float32).tobytes()], pa.binary())})
 
 
-def train_classes(blocks: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the class model after one pass over all training tokens, in ``rounds`` shares.
+def train_factors(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of both factors after one pass over all training tokens, in ``rounds`` shares.
 
-    Every round's tasks start from the average of the last one's weights.  The table's size
-    is fixed, so it alone visits the driver.
+    Every round's tasks start from the average of the last one's weights.  The table has
+    one row per feature bucket, so it grows with the root of the vocabulary (4 MB for
+    four million words) and alone visits the driver.
     """
-    weights = np.zeros((TEMPLATES * BUCKETS, CLASSES), np.float32)
+    weights = np.zeros((2 * TEMPLATES * words.buckets, CLASSES), np.float32)
     context = blocks.sparkSession.sparkContext
     for turn in range(rounds):
         share = blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == turn).select("held_out", "lengths", "codes", "hashes", "kinds")
-        tasks = share.mapInArrow(partial(_trained_batches, start=context.broadcast(weights)), "part bigint, tokens bigint, weights binary")
-        found = sorted(tasks.groupBy("part").applyInArrow(_summed, "part bigint, tokens bigint, weights binary").collect())
+        tasks = share.mapInArrow(partial(_trained_batches, start=context.broadcast((weights, words))), "part bigint, tokens bigint, weights binary")
+        found = sorted(tasks.groupBy("part").applyInArrow(_averaged, "part bigint, weights binary").collect())
         if found:
-            weights = np.concatenate([np.frombuffer(row.weights) / row.tokens for row in found]).reshape(weights.shape).astype(np.float32)
+            weights = np.concatenate([np.frombuffer(row.weights, np.float32) for row in found]).reshape(weights.shape)
     return weights
 
 
 def _scored_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    weights, totals, everything, distinct = model.value
+    weights, words = model.value
     for row, codes, lengths in _rows(batches):
-        kind, features = _features(row, codes, lengths)
+        classes, seats = factors = _factors(row, codes, lengths, words)
         counts = row["counts"].values.to_numpy().astype(np.float64)[codes]
-        base = np.log10((counts + SMOOTHING) / (everything + SMOOTHING * (distinct + 1)))
-        inside = (counts + SMOOTHING) / totals[kind]
-        chance = np.empty(len(codes))
+        base = np.log10((counts + SMOOTHING) / (words.tokens + SMOOTHING * (words.distinct + 1)))
+        score = np.log10((counts + SMOOTHING) / words.totals[classes.answers, seats.answers])
         for at in range(0, len(codes), MINIBATCH):
             part = slice(at, at + MINIBATCH)
-            own = kind[part]
-            chance[part] = _chances(weights, features[:, part])[np.arange(len(own)), own]
+            for factor in factors:
+                answers = factor.answers[part]
+                chance = factor.chances(weights, part)[np.arange(len(answers)), answers]
+                score[part] += np.log10(np.maximum(chance, 1e-30))
         starts = np.cumsum(lengths) - lengths
         add = lambda values: np.add.reduceat(values, starts)
         yield pa.record_batch(
@@ -179,9 +258,9 @@ def _scored_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.Rec
                 "held_out": row["held_out"].values,
                 "n_tokens": pa.array(lengths, pa.int64()),
                 "n_known": pa.array(add((counts > 0).astype(np.int64)), pa.int64()),
-                "train_tokens": pa.array(np.full(len(lengths), everything), pa.int64()),
+                "train_tokens": pa.array(np.full(len(lengths), words.tokens), pa.int64()),
                 "base_score": add(base),
-                "score": add(np.log10(np.maximum(chance, 1e-30)) + np.log10(inside)),
+                "score": add(score),
             }
         )
 
@@ -209,21 +288,21 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out_share: int =
     alike = Window.partitionBy("word")
     listed = listed.select("block", "place", F.col("entry.words").alias("word"), F.col("entry.trained").alias("trained"))
     tail = F.crc32(F.substring("word", -2, 2)) % (CLASSES - 1) + 1
+    first = F.min("block").over(alike) == F.col("block")
+    n = F.sum("trained").over(alike)
     counted = listed.select(
-        "block", "place",
-        F.sum("trained").over(alike).alias("n"),
-        (F.min("block").over(alike) == F.col("block")).alias("first"),
-        F.when(F.length("word") == 0, 0).otherwise(tail).alias("class"),
+        "block", "place", n.alias("n"),
+        F.when(first, F.when(F.length("word") == 0, 0).otherwise(tail) * SHARED + F.crc32("word") % SHARED).alias("group"),
+        F.when(first & (n > 1), F.crc32("word")).alias("hash"),
     )
     counted.write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
 
-    own = counted.where("first and n > 0").groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct"))
-    tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    for row in own.collect():
-        tokens[row["class"]], distinct[row["class"]] = row["tokens"], row["distinct"]
-    totals = tokens + SMOOTHING * (distinct + 1)
-    model = spark.sparkContext.broadcast((train_classes(blocks), totals, int(tokens.sum()), int(distinct.sum())))
+    known = counted.where("group is not null and n > 0")
+    shared = known.groupBy("group").agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).collect()
+    frequent = known.where("hash is not null").select("group", "hash", "n").orderBy(F.desc("n"), "hash", "group").limit(CANDIDATES).collect()
+    words = Vocabulary.build(shared, frequent)
+    model = spark.sparkContext.broadcast((train_factors(blocks, words), words))
 
     back = counted.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("entries"))
     back = back.select("block", F.col("entries.n").alias("counts"))

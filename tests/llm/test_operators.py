@@ -2,8 +2,10 @@
 
 import collections
 import hashlib
+import math
 import os
 import re
+import zlib
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from reviewlens.llm import personal_data as pii
 from reviewlens.llm import repeated_passages, tagger
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.entropy_model import score_documents
+from reviewlens.llm.entropy_model import class_of, score_documents
 from reviewlens.llm.leaked_items import leaked_items
 from reviewlens.llm.packing import BestFit, pack_sequences
 from reviewlens.llm.quality_neighbours import quality_scores
@@ -24,6 +26,7 @@ from reviewlens.llm.token_counts import token_counts
 from reviewlens.llm.url_cascade import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def vocabulary(name):
@@ -60,6 +63,22 @@ def test_language_model_base_and_empty(spark, rows, docs, no_docs):
     assert {i: found[i].n_tokens for i, _ in rows} == {i: len(WORD.findall(t or "")) + 1 for i, t in rows}
     assert all(row.score < 0 and row.n_known <= row.n_tokens for row in found.values())
     assert score_documents(spark, no_docs).count() == 0
+    tokens = {i: [*(w.translate(LOWER) for w in WORD.findall(t or "")), ""] for i, t in rows}
+    counts = collections.Counter(w for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in own)
+    total = counts.total()
+    for i, own in tokens.items():
+        plain = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        assert math.isclose(found[i].base_score, plain, rel_tol=1e-9)
+        assert (found[i].n_known, found[i].train_tokens) == (sum(counts[w] > 0 for w in own), total)
+
+
+def test_language_model_tells_words_of_a_class_by_context(spark):
+    """Made-up pairs: which of two words with the same ending follows depends on the word before."""
+    assert class_of(b"salted") == class_of(b"wanted")
+    texts = [(i, " ".join("butter salted" if (i + k) % 2 else "notice wanted" for k in range(40))) for i in range(400)]
+    tried = [(1000, "butter salted"), (1001, "butter wanted"), (1002, "notice wanted"), (1003, "notice salted")]
+    found = by_id(score_documents(spark, spark.createDataFrame(texts + tried, "doc_id long, text string")))
+    assert found[1000].score > found[1001].score + 0.3 and found[1002].score > found[1003].score + 0.3
 
 
 def test_tagger_gradient_and_fit():

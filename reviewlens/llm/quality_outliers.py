@@ -5,8 +5,6 @@ Statistics, estimates and distances are built-in column expressions throughout.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +24,15 @@ DIMENSIONS = len(SPREADS)
 # half nearest to the centre understates that of all, and the 0.9999 quantile.
 HALF_CORRECTION = 1.92
 CUTOFF = 25.74
-# Smaller groups are judged together.
-LEAST_GROUP = 50
+# A group's estimates count as much as those of the next wider group when its nearest half
+# has this many documents, and more the larger it is.
+EVEN_SIZE = 25
 STEPS = 6
 
+# Centres and covariances (lower triangle) of the compared statistics, by place.
+CELLS = [(i, j) for i in range(DIMENSIONS) for j in range(i + 1)]
+ESTIMATES = [*(f"m_{i}" for i in range(DIMENSIONS)), *(f"c_{i}_{j}" for i, j in CELLS)]
+
 
 def _repeated_words(tokens: Column) -> Column:
     """Words inside windows of five words that occur twice or more in the text."""
@@ -89,8 +92,9 @@ def _vector() -> dict[str, Column]:
 
 
 def _whitened(estimates: DataFrame) -> DataFrame:
-    """Add ``w_i_j``, the inverse of the covariance's Cholesky factor, to each group's estimates."""
+    """Add the inverse ``w_i_j`` of the covariance's Cholesky factor, and the log determinant."""
     at = range(DIMENSIONS)
+    given = estimates.columns
     for j in at:
         inner = sum((F.col(f"l_{j}_{k}") ** 2 for k in range(j)), F.lit(0.0))
         estimates = estimates.withColumn(f"l_{j}_{j}", F.sqrt(F.col(f"c_{j}_{j}") - inner))
@@ -102,7 +106,8 @@ def _whitened(estimates: DataFrame) -> DataFrame:
     for i in at:
         row = {f"w_{i}_{j}": -sum(F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)) / F.col(f"l_{i}_{i}") for j in range(i)}
         estimates = estimates.withColumns(row | {f"w_{i}_{i}": 1 / F.col(f"l_{i}_{i}")})
-    return estimates.select("peers", *(f"m_{i}" for i in at), *(f"w_{i}_{j}" for i in at for j in range(i + 1)))
+    log_determinant = sum(2 * F.log(f"l_{i}_{i}") for i in at)
+    return estimates.select(*given, *(f"w_{i}_{j}" for i, j in CELLS), log_determinant.alias("log_determinant"))
 
 
 def _distance() -> Column:
@@ -111,27 +116,74 @@ def _distance() -> Column:
     return sum(F.pow(off(i), 2) for i in range(DIMENSIONS))
 
 
-def _start(vectors: DataFrame) -> DataFrame:
-    """First estimates by group: medians and quartile ranges, without correlations."""
+def _moments(scale: float) -> list[Column]:
+    """Mean and covariance of a group's rows, the latter times ``scale`` and with the ordinary spread."""
+    names = list(SPREADS)
+    ordinary = lambda i, j: SPREADS[names[i]] ** 2 if i == j else 0.0
+    return [
+        *(F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)),
+        *((F.covar_pop(names[i], names[j]) * scale + ordinary(i, j)).alias(f"c_{i}_{j}") for i, j in CELLS),
+    ]
+
+
+def _medians(vectors: DataFrame) -> DataFrame:
+    """Medians and quartile ranges by group, without correlations."""
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(SPREADS)]
-    diagonal = {f"m_{i}": F.col(f"q_{i}")[1] for i in range(DIMENSIONS)}
-    for (i, spread), j in product(enumerate(SPREADS.values()), range(DIMENSIONS)):
-        if j <= i:
-            width = (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349
-            diagonal[f"c_{i}_{j}"] = F.pow(width, 2) + spread**2 if i == j else F.lit(0.0)
-    return _whitened(vectors.groupBy("peers").agg(*quartiles).withColumns(diagonal))
-
-
-def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Mean and covariance of the half of each group that is nearest to its centre."""
-    near = vectors.join(estimates, "peers").select("peers", *SPREADS, _distance().alias("d"))
-    half = near.groupBy("peers").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
-    moments = [F.avg(name).alias(f"m_{i}") for i, name in enumerate(SPREADS)]
-    for i, a in enumerate(SPREADS):
-        for j, b in enumerate(list(SPREADS)[: i + 1]):
-            covariance = F.covar_pop(a, b) * HALF_CORRECTION
-            moments.append((covariance + (SPREADS[a] ** 2 if i == j else 0)).alias(f"c_{i}_{j}"))
-    return _whitened(near.join(half, "peers").where("d <= half").groupBy("peers").agg(*moments))
+    width = lambda i: (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349
+    spreads = list(SPREADS.values())
+    found = {f"m_{i}": F.col(f"q_{i}")[1] for i in range(DIMENSIONS)}
+    found |= {f"c_{i}_{j}": F.pow(width(i), 2) + spreads[i] ** 2 if i == j else F.lit(0.0) for i, j in CELLS}
+    return vectors.groupBy("peers").agg(*quartiles).withColumns(found).select("peers", *ESTIMATES)
+
+
+def _directions(vectors: DataFrame, medians: DataFrame) -> DataFrame:
+    """Medians again, with correlations to which every row adds its direction but not its distance."""
+    names = list(SPREADS)
+    near = vectors.join(medians, "peers").withColumn("d", _distance() + 1e-6)
+    off = lambda i: F.col(names[i]) - F.col(f"m_{i}")
+    spread = lambda i, j: F.avg(off(i) * off(j) / F.col("d")) + (SPREADS[names[i]] ** 2 / DIMENSIONS if i == j else 0.0)
+    return near.groupBy("peers").agg(*(F.first(f"m_{i}").alias(f"m_{i}") for i in range(DIMENSIONS)), *(spread(i, j).alias(f"c_{i}_{j}") for i, j in CELLS))
+
+
+def least_determinants(spark: SparkSession, vectors: DataFrame, folder: str, steps: int = STEPS) -> DataFrame:
+    """Minimum-covariance-determinant estimates of every group (``peers``) of ``vectors``.
+
+    Three starts are tried: medians with quartile ranges, medians with correlations of
+    directions, and plain moments.  Each step takes mean and covariance from the half of the
+    group that is nearest to the last centre, which never raises the determinant; the start
+    that ends with the least one counts.  Groups are only ever aggregated, and each step's
+    estimates are a stored table of one row per group and start, which Spark broadcasts
+    while it is small.  ``size`` is the number of rows in the nearest half.
+    """
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    medians = stored(_whitened(_medians(vectors)), "medians")
+    starts = [medians.select("peers", *ESTIMATES), _directions(vectors, medians), vectors.groupBy("peers").agg(*_moments(1.0))]
+    labelled = [start.select(F.lit(n).alias("start"), "peers", *ESTIMATES) for n, start in enumerate(starts)]
+    estimates = stored(_whitened(labelled[0].unionByName(labelled[1]).unionByName(labelled[2])), "starts")
+    for step in range(steps):
+        near = vectors.join(estimates, "peers").select("start", "peers", *SPREADS, _distance().alias("d"))
+        half = stored(near.groupBy("start", "peers").agg(F.percentile_approx("d", 0.5, 1000).alias("half")), f"half-{step}")
+        nearest = near.join(half, ["start", "peers"]).where("d <= half").groupBy("start", "peers")
+        estimates = stored(_whitened(nearest.agg(F.count("*").alias("size"), *_moments(HALF_CORRECTION))), f"estimates-{step}")
+    best = F.min_by(F.struct("size", *ESTIMATES), F.struct("log_determinant", "start"))
+    return estimates.groupBy("peers").agg(best.alias("best")).select("peers", "best.*")
+
+
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each group's estimates, drawn towards those of its language and of all documents if it is small."""
+    at = lambda level: estimates.select(F.col("peers").alias(level), F.struct("size", *ESTIMATES).alias(f"of_{level}"))
+    joined = groups.join(at("peers"), "peers").join(at("language"), "language").join(at("everyone"), "everyone")
+    trust = lambda level: F.col(f"of_{level}.size") / (F.col(f"of_{level}.size") + EVEN_SIZE)
+
+    def mixed(name: str) -> Column:
+        wider = trust("language") * F.col(f"of_language.{name}") + (1 - trust("language")) * F.col(f"of_everyone.{name}")
+        return trust("peers") * F.col(f"of_peers.{name}") + (1 - trust("peers")) * wider
+
+    return _whitened(joined.select("peers", *(mixed(name).alias(name) for name in ESTIMATES)))
 
 
 def judge_quality(spark: SparkSession, docs: DataFrame, steps: int = STEPS, cutoff: float = CUTOFF) -> DataFrame:
@@ -140,36 +192,28 @@ def judge_quality(spark: SparkSession, docs: DataFrame, steps: int = STEPS, cuto
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept`` and ``distance``.  ``base_failed``: under ten words, or over a
     fifth of them in repeated five-word windows.  The others are kept unless their squared
-    Mahalanobis distance from the peers' centre exceeds ``cutoff``.  Centre and covariance
-    are minimum-covariance-determinant estimates: starting from medians, each step takes
-    them from the nearest half of the group, which never raises the determinant.
+    Mahalanobis distance from the peers' centre exceeds ``cutoff``.
 
-    Groups of under 50 documents are judged as one; if that is still under 50, they have
-    no peers (null distance) and only the base rule counts.  A null language or source
-    is a value of its own.
+    Centre and covariance are minimum-covariance-determinant estimates, made for each pair
+    of language and source, for each language and for all documents.  A pair's own are
+    mixed with the wider ones by a weight that rises smoothly with its size, so documents
+    of rare sources are judged too.  A null language or source is a value of its own, and
+    documents without an id are judged like others.
     """
     folder = work_dir(spark, "quality")
-    named = text_statistics(docs, F.to_json(F.array("lang", "source")).alias("peers"))
-    named.withColumns(_vector()).write.parquet(f"{folder}/vectors")
+    levels = (F.to_json(F.array("lang", "source")).alias("peers"), F.to_json(F.array("lang")).alias("language"), F.lit("").alias("everyone"))
+    text_statistics(docs, *levels).withColumns(_vector()).write.parquet(f"{folder}/vectors")
     rows = spark.read.parquet(f"{folder}/vectors")
-    sizes = rows.groupBy("peers").agg((F.count("*") >= LEAST_GROUP).alias("large"))
-    own = F.when(F.col("large"), F.col("peers")).otherwise("")
-    rows = rows.join(sizes, "peers").withColumn("peers", own)
-    vectors = rows.select("peers", *SPREADS)
-    estimates = _start(vectors)
-    for step in range(steps):
-        estimates.write.parquet(f"{folder}/estimates-{step}")
-        estimates = _concentrated(vectors, spark.read.parquet(f"{folder}/estimates-{step}"))
-    pooled = rows.where("peers = ''").count()
-    if pooled < LEAST_GROUP:
-        estimates = estimates.where("peers <> ''")
+    vectors = rows.select(F.explode(F.array("peers", "language", "everyone")).alias("peers"), *SPREADS)
+    groups = rows.select("peers", "language", "everyone").distinct()
+    _blended(groups, least_determinants(spark, vectors, folder, steps)).write.parquet(f"{folder}/peers")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        rows.join(estimates, "peers", "left")
+        rows.join(spark.read.parquet(f"{folder}/peers"), "peers")
         .select("*", failed.alias("base_failed"), _distance().alias("distance"))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-            (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept"),
+            (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"),
             "distance",
         )
     )

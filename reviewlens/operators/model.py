@@ -142,6 +142,29 @@ def search_parameters(
     return fit.sparkSession.createDataFrame(rows, schema)
 
 
+def backtest_years(ratings: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+    """Error on each year's ratings of a model that knows only the years before.
+
+    ``ratings`` are encoded ratings with their ``year`` (null: left out).  One row per year
+    but the first: ``year, n_train, n_test, n_scored, rmse, baseline_rmse``.  Only ratings
+    whose user and item both occur in earlier years are scored; the baseline predicts the
+    mean earlier rating for them.  One fit a year; only the years and one metrics row for
+    each visit the driver.
+    """
+    sizes = sorted(ratings.where("year is not null").groupBy("year").agg(F.count("*"), F.sum("overall")).collect())
+    rows, n_train, total = [], 0, 0.0
+    for year, n_test, rated in sizes:
+        if n_train:
+            fitted = fit_recommender(ratings.where(F.col("year") < year), blocks=blocks)
+            scored = score(fitted, ratings.where(F.col("year") == year))
+            root = lambda predicted: F.sqrt(F.avg(F.pow(predicted - F.col("overall"), 2)))
+            error = scored.agg(F.count("*"), root(F.col("prediction").cast("double")), root(F.lit(total / n_train))).first()
+            rows.append((year, n_train, n_test, *error))
+        n_train, total = n_train + n_test, total + rated
+    schema = "year int, n_train bigint, n_test bigint, n_scored bigint, rmse double, baseline_rmse double"
+    return ratings.sparkSession.createDataFrame(rows, schema)
+
+
 def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Every trained user's ``n`` best trained items: ``user_idx``, ``recommendations``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.checkpoints import work_dir
+from reviewlens.functions.columns import review_day
 from reviewlens.operators import (
     approx,
     encoding,
@@ -27,6 +28,7 @@ from reviewlens.operators import (
     related_items,
     reliability,
     review_history,
+    review_words,
     sampling,
     scoring,
 )
@@ -110,6 +112,11 @@ def verified_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.verified_rating_gap(reviews_table(spark, data_dir))
 
 
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words by the share of low and of high rated reviews that use them, per category file."""
+    return review_words.complaint_words(reviews_table(spark, data_dir))
+
+
 def parsed_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct vote text with its parsed number."""
     return helpfulness.vote_values(reviews_table(spark, data_dir))
@@ -492,6 +499,13 @@ def model_parameter_search(spark: SparkSession, data_dir: str, blocks: int = mod
     return model.search_parameters(fit, validation, m.test, blocks=blocks)
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str, blocks: int = model.BLOCKS) -> DataFrame:
+    """Each year's prediction error of a model fitted on earlier years alone."""
+    year = F.year(review_day("unixReviewTime"))
+    dated = model_inputs(reviews_table(spark, data_dir)).encoded.withColumn("year", F.when(year.between(1, 9999), year))
+    return model.backtest_years(dated, blocks)
+
+
 def recommend_for_new_users(spark: SparkSession, data_dir: str, n: int = 5, blocks: int = model.BLOCKS) -> DataFrame:
     """The trained items' factors, and factors and n best items of users who have test ratings alone."""
     m = model_inputs(reviews_table(spark, data_dir))

@@ -280,3 +280,17 @@ def test_reports_without_ratings(spark, scratch):
     rows = jobs.model_parameter_search(spark, scratch).collect()
     assert [(r["rank"], r.regularization) for r in rows if r.chosen] == [(10, 0.03)]
     assert all((r.n_validation, r.validation_rmse, r.test_rmse) == (0, None, None) for r in rows)
+
+
+def test_backtest_knows_only_earlier_years(spark):
+    """Made-up ratings over three years; the last year has a user and an item never seen before."""
+    rows = [(u, i, float(1 + (u + i) % 5), 2001 + (u * i) % 2) for u in range(12) for i in range(8)]
+    rows += [(0, 1, 5.0, 2003), (99, 1, 4.0, 2003), (0, 99, 3.0, 2003), (1, 1, 2.0, None)]
+    ratings = spark.createDataFrame(rows, "user_idx int, item_idx int, overall double, year int")
+    found = {row.year: row for row in model.backtest_years(ratings, blocks=2).collect()}
+    sizes = {year: sum(row[3] == year for row in rows) for year in (2001, 2002, 2003)}
+    assert {year: (row.n_train, row.n_test) for year, row in found.items()} == {
+        2002: (sizes[2001], sizes[2002]), 2003: (sizes[2001] + sizes[2002], 3)
+    }
+    mean = sum(row[2] for row in rows[:96]) / 96
+    assert found[2003].n_scored == 1 and abs(found[2003].baseline_rmse - abs(mean - 5.0)) < 1e-9

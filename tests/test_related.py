@@ -34,6 +34,19 @@ def test_shared_counts_in_steps(monkeypatch):
     assert (related_items.shared_counts(a, ua, b, ub, (20, 20)) == expected).all()
 
 
+def test_items_without_a_common_reviewer_cost_nothing(spark):
+    # Reviewer n reviewed items n and n + 1, so each item meets its neighbours alone, however many blocks there are.
+    rows = [(f"i{n + more:04}", f"u{n}", 5.0, 0, None) for n in range(2000) for more in (0, 1)]
+    for block_items in (1, 5000):
+        found = related_items.also_reviewed_items(reviews_from(spark, rows), 5, block_items).collect()
+        partners = collections.defaultdict(list)
+        for r in sorted(found, key=lambda r: r.rank):
+            partners[r.asin].append((r.other_asin, r.shared_reviewers))
+        assert len(partners) == 2001 and partners["i0000"] == [("i0001", 1)]
+        assert partners["i0001"] == [("i0000", 1), ("i0002", 1)]  # the first item has one reviewer less
+        assert all(partners[f"i{n:04}"] == [(f"i{n - 1:04}", 1), (f"i{n + 1:04}", 1)] for n in range(2, 1999))
+
+
 def test_history_in_short_spans(spark, odd):
     reviews = reviews_table(spark, odd)
     assert_same(review_history.rating_before_review(reviews, 1000), duck(odd), review_history.RATING_BEFORE_REVIEW_SQL)

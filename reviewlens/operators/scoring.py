@@ -4,23 +4,27 @@ A factor model is two tables ``(id int, features array<float|double>)``, one for
 users and one for items; a prediction is the dot product of the two vectors,
 computed with built-in array functions and never clipped.
 
-Top-N over all items must score every user against every item, so it is blocked
-the way MLlib's recommender is: users and items are grouped into blocks of a few
-thousand rows, each pair of blocks is scored as one vectorised matrix product in
-an Arrow batch, and only each user's best ``n`` per block pair leave the task.  The
-rows crossing the network are (user blocks x item blocks), never (users x items).
+Top-N over all items is exact without scoring every user against every item.  A score
+is at most the product of both vectors' lengths, so each user first scores the items with
+the longest vectors; the n-th best score found there tells how long another item's vector
+must be to enter the list.  Users whose list can still change meet the other items in
+blocks of similar length, and only the blocks that are long enough for them.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.checkpoints import work_dir
 from reviewlens.operators.encoding import dense_rank_ids
 
 DEFAULT_BLOCK_ROWS = 2048
@@ -73,26 +77,6 @@ def predict_ratings(
     return joined.withColumn("prediction", dot(F.col("_uf"), F.col("_if"))).drop("_uf", "_if")
 
 
-def _blocks(factors: DataFrame, n_blocks: int) -> DataFrame:
-    """Group factor rows into ``n_blocks`` blocks, each holding its IDs and a flat row-major matrix."""
-    blk = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    grouped = factors.groupBy(blk.alias("blk")).agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("id"), F.col("features").cast("array<double>").alias("features")))
-        ).alias("rows")
-    )
-    return grouped.select(
-        "blk",
-        F.transform("rows", lambda r: r["id"]).alias("ids"),
-        F.flatten(F.transform("rows", lambda r: r["features"])).alias("mat"),
-    )
-
-
-def _block_count(factors: DataFrame, block_rows: int) -> int:
-    rows = factors.count()
-    return max(1, math.ceil(rows / block_rows))
-
-
 _TOP_SCHEMA = T.StructType(
     [
         T.StructField("user", T.IntegerType()),
@@ -102,6 +86,32 @@ _TOP_SCHEMA = T.StructType(
 )
 
 
+def _best(scores: np.ndarray, n: int, floors: np.ndarray | float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``n`` best finite scores of at least its floor, best first.
+
+    Columns stand for items in the order of their IDs, so ties go to the smaller ID.
+    """
+    k = min(n, scores.shape[1])
+    reached = np.isfinite(scores) & (scores >= np.reshape(floors, (-1, 1)))
+    crowded = np.flatnonzero(reached.sum(axis=1) > k)
+    if len(crowded):
+        own = np.where(reached[crowded], scores[crowded], -np.inf)
+        reached[crowded] &= own >= np.partition(own, -k, axis=1)[:, -k, None]
+    rows, columns = np.nonzero(reached)
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows = rows[order]
+    best = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+    return rows[best], columns[order][best]
+
+
+def _mask(scores: np.ndarray, u_ids: np.ndarray, i_ids: np.ndarray, users: np.ndarray, items: np.ndarray) -> None:
+    """Rule out the pairs of ``users`` and ``items``; IDs are sorted, and unknown ones find no match."""
+    rows = np.minimum(np.searchsorted(u_ids, users), len(u_ids) - 1)
+    columns = np.minimum(np.searchsorted(i_ids, items), len(i_ids) - 1)
+    hit = (u_ids[rows] == users) & (i_ids[columns] == items)
+    scores[rows[hit], columns[hit]] = -np.inf
+
+
 def _top_in_block_pairs(n: int):
     def run(batches):
         for pdf in batches:
@@ -116,23 +126,12 @@ def _top_in_block_pairs(n: int):
                 im = np.asarray(row.i_mat, dtype=np.float64).reshape(len(i_ids), rank)
                 scores = um @ im.T
                 if row.x_users is not None and len(row.x_users) > 0:
-                    # IDs are sorted within a block; excluded pairs whose user or
-                    # item has no factors simply find no match.
-                    xu = np.asarray(row.x_users, dtype=np.int64)
-                    xi = np.asarray(row.x_items, dtype=np.int64)
-                    rr = np.minimum(np.searchsorted(u_ids, xu), len(u_ids) - 1)
-                    cc = np.minimum(np.searchsorted(i_ids, xi), len(i_ids) - 1)
-                    hit = (u_ids[rr] == xu) & (i_ids[cc] == xi)
-                    scores[rr[hit], cc[hit]] = -np.inf
-                # Item IDs are sorted ascending in the block, so a stable sort on the
-                # negated score breaks ties by the smaller item ID.
-                k = min(n, len(i_ids))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                top = np.take_along_axis(scores, best, axis=1)
-                keep = np.isfinite(top)
-                users_out.append(np.repeat(u_ids, k).reshape(len(u_ids), k)[keep])
-                items_out.append(i_ids[best][keep])
-                scores_out.append(top[keep])
+                    _mask(scores, u_ids, i_ids, np.asarray(row.x_users, np.int64), np.asarray(row.x_items, np.int64))
+                floors = getattr(row, "u_floors", None)
+                users, items = _best(scores, n, -np.inf if floors is None else np.asarray(floors))
+                users_out.append(u_ids[users])
+                items_out.append(i_ids[items])
+                scores_out.append(scores[users, items])
             if users_out:
                 yield pd.DataFrame(
                     {
@@ -145,6 +144,54 @@ def _top_in_block_pairs(n: int):
     return run
 
 
+@dataclass
+class _Head:
+    """The items that every user scores: those with the longest vectors and those with the smallest IDs."""
+
+    ids: np.ndarray  # sorted
+    matrix: np.ndarray
+    last_id: int  # no item up to this ID is missing
+
+    def search(self, users: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], n: int) -> tuple[np.ndarray, ...]:
+        """Rows, items and scores of the best; each row's n-th best score, and the length that can beat it."""
+        scores = users @ self.matrix.T
+        _mask(scores, np.arange(len(users)), self.ids, *excluded)
+        rows, columns = _best(scores, n)
+        values, items = scores[rows, columns], self.ids[columns]
+        full = np.flatnonzero(np.bincount(rows, minlength=len(users)) == n)
+        last = np.searchsorted(rows, full, "right") - 1
+        floors, needs = np.full(len(users), -np.inf), np.zeros(len(users))
+        floors[full] = values[last]
+        lengths = np.sqrt((users[full] ** 2).sum(axis=1))
+        # A little less than the bound, so that rounding never rules an item out.
+        reach = np.maximum(values[last], 0) * (1 - 1e-9) / np.where(lengths > 0, lengths, 1)
+        # Without a vector all scores are 0, and the smallest IDs make the list.
+        needs[full] = np.where(lengths > 0, reach, np.where(items[last] <= self.last_id, np.inf, 0))
+        return rows, items, values, floors, needs
+
+
+def _head_batches(batches: Iterator[pa.RecordBatch], head: _Head, n: int) -> Iterator[pa.RecordBatch]:
+    step = max(1, (1 << 22) // max(1, len(head.ids)))
+    for whole in batches:
+        for at in range(0, whole.num_rows, step):
+            batch = whole.slice(at, step)
+            users = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+            excluded = batch.column("excluded")
+            owners = np.repeat(np.arange(len(batch)), excluded.value_lengths().to_numpy())
+            rows, items, values, floors, needs = head.search(users, (owners, excluded.flatten().to_numpy()), n)
+            offsets = pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(column, kind)) for column, kind in ((items, pa.int32()), (values, pa.float64()))]
+            yield pa.record_batch(
+                [*batch.columns, pa.array(floors), pa.array(needs), *lists], names=[*batch.schema.names, "floor", "need", "items", "scores"]
+            )
+
+
+def _ranges(rows: DataFrame, by: str, block_rows: int) -> DataFrame:
+    """Deal rows to blocks of about ``block_rows`` with similar values of ``by``."""
+    blocks = max(1, -(-rows.count() // block_rows))
+    return rows.repartitionByRange(blocks, F.desc(by), "id").withColumn("block", F.spark_partition_id())
+
+
 def top_n_pairs(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -156,43 +203,66 @@ def top_n_pairs(
 
     Ties are broken by the smaller item ID, so the result is fully determined.
     ``exclude`` holds ``(user, item)`` pairs that may not be recommended (for example
-    items already rated); they are masked inside the block products, so every user
+    items already rated); they are masked where scores are computed, so every user
     still gets ``min(n, candidates)`` items without any cap on how many they rated.
+
+    The result is exact for any ``block_rows``.  Of the items, only about twice that many
+    pass through the driver: the first that every user scores.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    n_user_blocks = _block_count(user_factors, block_rows)
-    n_item_blocks = _block_count(item_factors, block_rows)
-    ub = _blocks(user_factors, n_user_blocks).select(
-        F.col("blk").alias("u_blk"), F.col("ids").alias("u_ids"), F.col("mat").alias("u_mat")
-    )
-    ib = _blocks(item_factors, n_item_blocks).select(
-        F.col("blk").alias("i_blk"), F.col("ids").alias("i_ids"), F.col("mat").alias("i_mat")
-    )
-    # The block tables have one row per block: their product has (user blocks x item blocks) rows.
-    if exclude is not None:
-        x = exclude.select(F.col("user").cast("int").alias("u"), F.col("item").cast("int").alias("i")).distinct()
-        x = x.select(
-            F.pmod(F.xxhash64("u"), F.lit(n_user_blocks)).cast("int").alias("u_blk"),
-            F.pmod(F.xxhash64("i"), F.lit(n_item_blocks)).cast("int").alias("i_blk"),
-            "u",
-            "i",
-        )
-        x = x.groupBy("u_blk", "i_blk").agg(F.collect_list("u").alias("x_users"), F.collect_list("i").alias("x_items"))
-        x = x.groupBy("u_blk").agg(
-            F.map_from_entries(F.collect_list(F.struct("i_blk", F.struct("x_users", "x_items")))).alias("x_by_blk")
-        )
-        # Exclusions travel with their user block, so nothing is shuffled after the product.
-        pairs = ub.join(x, "u_blk", "left").crossJoin(ib).withColumn("x", F.try_element_at("x_by_blk", "i_blk"))
-        block_pairs = pairs.withColumn("x_users", F.col("x.x_users")).withColumn("x_items", F.col("x.x_items"))
+    spark = user_factors.sparkSession
+    vector = F.col("features").cast("array<double>")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    items = item_factors.select("id", vector.alias("features"))
+    if exclude is None:
+        # Items with one vector have equal scores, so only the first n of them can be listed.
+        alike = Window.partitionBy("features").orderBy("id")
+        items = items.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= n).drop("place")
+    path = work_dir(spark, "top_items")
+    items.withColumn("length", length).write.parquet(f"{path}/items")
+    items = spark.read.parquet(f"{path}/items")
+
+    longest = items.orderBy(F.desc("length"), "id").limit(block_rows).collect()
+    first = items.orderBy("id").limit(block_rows).collect()
+    if not first:
+        return spark.createDataFrame([], "user int, rank int, item int, score double")
+    chosen = {row.id: row.features for row in (*longest, *first)}
+    ids = np.array(sorted(chosen), np.int64)
+    head = _Head(ids, np.array([chosen[i] for i in ids.tolist()], np.float64).reshape(len(ids), -1), first[-1].id)
+
+    users = user_factors.select("id", vector.alias("features"))
+    if exclude is None:
+        users = users.withColumn("excluded", F.array().cast("array<int>"))
     else:
-        none = F.lit(None).cast("array<int>")
-        block_pairs = ub.crossJoin(ib).withColumn("x_users", none).withColumn("x_items", none)
-    candidates = block_pairs.select("u_ids", "u_mat", "i_ids", "i_mat", "x_users", "x_items").mapInPandas(
-        _top_in_block_pairs(n), _TOP_SCHEMA
+        own = exclude.groupBy(F.col("user").cast("int").alias("id")).agg(F.collect_set(F.col("item").cast("int")).alias("excluded"))
+        users = users.join(own, "id", "left").withColumn("excluded", F.coalesce("excluded", F.array().cast("array<int>")))
+    schema = "id int, features array<double>, excluded array<int>, floor double, need double, items array<int>, scores array<double>"
+    users.mapInArrow(partial(_head_batches, head=head, n=n), schema).write.parquet(f"{path}/users")
+    users = spark.read.parquet(f"{path}/users")
+    found = users.select(F.col("id").alias("user"), F.explode(F.arrays_zip("items", "scores")).alias("best"))
+
+    shortest = longest[-1]
+    others = items.where((F.col("length") < shortest.length) | ((F.col("length") == shortest.length) & (F.col("id") > shortest.id)))
+    others = _ranges(others.where(F.col("id") > head.last_id), "length", block_rows)
+    unsure = _ranges(users.where(F.col("need") <= (shortest.length if len(longest) == block_rows else -1.0)), "need", block_rows)
+    entries = lambda *names: F.sort_array(F.collect_list(F.struct("id", *names))).alias("rows")
+    ub = unsure.groupBy("block").agg(entries("features", "floor", "excluded"), F.min("need").alias("need")).select(
+        "need",
+        F.col("rows.id").alias("u_ids"),
+        F.flatten("rows.features").alias("u_mat"),
+        F.col("rows.floor").alias("u_floors"),
+        F.flatten(F.transform("rows", lambda r: F.transform(r["excluded"], lambda _: r["id"]))).alias("x_users"),
+        F.flatten("rows.excluded").alias("x_items"),
+    )
+    ib = others.groupBy("block").agg(entries("features"), F.max("length").alias("length")).select(
+        "length", F.col("rows.id").alias("i_ids"), F.flatten("rows.features").alias("i_mat")
     )
-    # At most n candidates per user and item block reach this window.
+    # One row for each block: users meet only blocks with a vector that is long enough.
+    met = ub.join(ib, F.col("length") >= F.col("need")).select("u_ids", "u_mat", "u_floors", "i_ids", "i_mat", "x_users", "x_items")
+    more = met.mapInPandas(_top_in_block_pairs(n), _TOP_SCHEMA)
     order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+    candidates = found.select("user", F.col("best.items").alias("item"), F.col("best.scores").alias("score")).unionAll(more)
     ranked = candidates.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= n).select("user", "rank", "item", "score")
 

@@ -1,10 +1,15 @@
 """Laws of the trained factor model and its recommendations, on the stored reviews."""
 
+import glob
+import os
+from urllib.parse import unquote, urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fixtures import plan_text, reviews_from
+from reviewlens.checkpoints import checkpoint_root
 from reviewlens.operators import evaluation, model, sampling, scoring
 from reviewlens.plans import jobs, runs
 from reviewlens.plans.prepare import model_inputs
@@ -294,3 +299,25 @@ def test_backtest_knows_only_earlier_years(spark):
     }
     mean = sum(row[2] for row in rows[:96]) / 96
     assert found[2003].n_scored == 1 and abs(found[2003].baseline_rmse - abs(mean - 5.0)) < 1e-9
+
+
+def test_most_users_score_only_the_items_that_can_enter_their_list(spark):
+    # 3,000 users and items of random directions; a few items stand out, as after a wrong rating of 50.
+    rng = np.random.default_rng(3)
+    users, items = rng.random((3000, 4)), rng.random((3000, 4))
+    items[::300] *= 10
+    users[:3] = 0  # no vector: every item scores 0
+    table = lambda rows: spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "id int, features array<double>")
+    rated = [(user, item) for user in (0, 5, 7) for item in range(0, 3000, 300)] + [(0, 1)]
+    exclude = spark.createDataFrame(rated, "user int, item int")
+    for pairs in (None, exclude):
+        top = scoring.top_n_pairs(table(users), table(items), 5, exclude=pairs, block_rows=64)
+        scores = users @ items.T
+        if pairs is not None:
+            scores[tuple(np.transpose(rated))] = -np.inf
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+        found = {(r.user, r.rank): r.item for r in top.collect()}
+        assert found == {(u, k + 1): i for u, row in enumerate(expected.tolist()) for k, i in enumerate(row)}
+    stored = spark.read.parquet(max(glob.glob(f"{unquote(urlparse(checkpoint_root(spark)).path)}/reviewlens/top_items-*/users"), key=os.path.getmtime))
+    # Beside the excluded users, the ten outstanding items settle the lists.
+    assert stored.where("need <= 2").count() < 10

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.evaluation import prediction_rmse
-from reviewlens.operators.scoring import decode_recommendations, predict_ratings, top_n_pairs
+from reviewlens.operators.scoring import as_recommendation_lists, decode_recommendations, predict_ratings, top_n_pairs
 
 RANK = 25
 MAX_ITER = 5
@@ -44,13 +44,6 @@ class EmptyModel:
         factors = spark.createDataFrame([], "id int, features array<float>")
         return cls(factors, factors)
 
-    def recommendForAllUsers(self, n: int) -> DataFrame:
-        none = F.lit(None).cast("array<struct<item_idx:int,rating:float>>")
-        return self.userFactors.select(F.col("id").alias("user_idx"), none.alias("recommendations"))
-
-    def recommendForUserSubset(self, users: DataFrame, n: int) -> DataFrame:
-        return self.recommendForAllUsers(n)
-
     def save(self, path: str) -> None:
         self.userFactors.write.parquet(os.path.join(path, "userFactors"))
         self.itemFactors.write.parquet(os.path.join(path, "itemFactors"))
@@ -168,13 +161,15 @@ def backtest_years(ratings: DataFrame, blocks: int = BLOCKS) -> DataFrame:
 def recommend_for_users(model: ALSModel | EmptyModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Every trained user's ``n`` best trained items: ``user_idx``, ``recommendations``.
 
-    ``users`` (``user_idx``) limits the work to the trained users among them.
-    Uses MLlib's blocked scoring, which never materialises user-item pairs.  Rated
-    items stay eligible, and the order among tied scores is unspecified.
+    ``users`` (``user_idx``) limits the work to the trained users among them.  Rated
+    items stay eligible, and ties go to the smaller item index.
     """
     if not 1 <= n <= 20:
         raise ValueError("n must be between 1 and 20")
-    return model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
+    asked = model.userFactors
+    if users is not None:
+        asked = asked.join(users.select(F.col("user_idx").alias("id")), "id", "left_semi")
+    return as_recommendation_lists(top_n_pairs(asked, model.itemFactors, n))
 
 
 def recommend_unrated(model: ALSModel | EmptyModel, rated: DataFrame, n: int = 5) -> DataFrame:

@@ -252,7 +252,8 @@ def _serve_files(spark: SparkSession, data_dir: str, requests: DataFrame, serve,
     out = work_dir(spark, "requested_runs")
     files = requests.select(F.col("dataset_file").alias("source_file")).distinct()
     source = read_table(spark, data_dir, "reviews").select(*REVIEW_FIELDS, "source_file")
-    source.join(files, "source_file", "left_semi").write.partitionBy("source_file").parquet(f"{out}/reviews")
+    # A join by file name would gather all reviews of a file in one task.
+    source.join(F.broadcast(files), "source_file", "left_semi").write.partitionBy("source_file").parquet(f"{out}/reviews")
     stored = spark.read.schema(source.schema).parquet(f"{out}/reviews")
     names = [r.source_file for r in files.orderBy("source_file").collect()]
 
@@ -282,7 +283,7 @@ def requested_runs_recommendations(
 
     schema = "reviewerID string, rank int, asin string, score double"
     tables = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
-    served = accepted.join(tables, "dataset_file").where("rank <= num_predictions")
+    served = F.broadcast(accepted).join(tables, "dataset_file").where("rank <= num_predictions")
     out = work_dir(spark, "requested_recommendations")
     served.select("run_id", "reviewerID", "rank", "asin", "score").write.partitionBy("run_id").parquet(out)
     return spark.read.schema(f"run_id bigint, {schema}").parquet(out).select("run_id", "reviewerID", "rank", "asin", "score")
@@ -329,7 +330,7 @@ def requested_runs_analyses(
 
     schema = "analysis string, asin string, unixReviewTime bigint, overall double, n bigint, votes bigint, place int"
     charts = _serve_files(spark, data_dir, accepted, serve, schema, parallel)
-    served = accepted.join(charts, "dataset_file").where("place is null or place <= rows")
+    served = F.broadcast(accepted).join(charts, "dataset_file").where("place is null or place <= rows")
     return served.select("run_id", "analysis", "asin", "unixReviewTime", "overall", "n", "votes")
 
 

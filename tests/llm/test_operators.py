@@ -13,8 +13,8 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from reviewlens.llm import entropy_model, repeated_passages, tagger
 from reviewlens.llm import personal_data as pii
-from reviewlens.llm import repeated_passages, tagger
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.entropy_model import class_of, score_documents
 from reviewlens.llm.leaked_items import leaked_items
@@ -81,6 +81,23 @@ def test_language_model_tells_words_of_a_class_by_context(spark):
     assert found[1000].score > found[1001].score + 0.3 and found[1002].score > found[1003].score + 0.3
 
 
+def test_language_model_step_adds_up_repeated_features():
+    rng, size = np.random.default_rng(3), 16
+    start = rng.normal(0, 0.1, (2 * entropy_model.TEMPLATES * size, 4)).astype(np.float32)
+    features = np.stack([rng.integers(0, 5, 60) + n * size for n in range(entropy_model.TEMPLATES)]).astype(np.int32)
+    factor = entropy_model.Factor(rng.integers(0, 4, 60), np.zeros((1, 4), np.float32), np.zeros(60, np.int64), features)
+    error = factor.chances(start, np.arange(60))
+    assert np.allclose(error.sum(axis=1), 1, atol=1e-5)
+    error[np.arange(60), factor.answers] -= 1
+    gradient = np.zeros(start.shape)
+    for row in features:
+        np.add.at(gradient, row, error)
+    weights, squares = start.copy(), np.ones_like(start)
+    entropy_model._learn(factor, np.arange(60), weights, squares)
+    assert np.allclose(squares, 1 + gradient**2, atol=1e-4)
+    assert np.allclose(weights, start - entropy_model.RATE * gradient / np.sqrt(1 + gradient**2), atol=1e-5)
+
+
 def test_tagger_gradient_and_fit():
     rng = np.random.default_rng(0)
     codes = rng.integers(0, 6, (200, 12))

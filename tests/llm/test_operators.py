@@ -81,6 +81,32 @@ def test_language_model_tells_words_of_a_class_by_context(spark):
     assert found[1000].score > found[1001].score + 0.3 and found[1002].score > found[1003].score + 0.3
 
 
+def test_language_model_tells_rare_words_of_a_seat_by_context(spark):
+    """Made-up words, too many for seats of their own: each one follows the same word every time."""
+    seat = lambda word: (class_of(word.encode()), zlib.crc32(word.encode()) % entropy_model.SHARED)
+    group = lambda word: zlib.crc32(word.encode()) % entropy_model.GROUPS
+    before = ["oak", next(w for w in ("elm", "fir", "ash", "yew", "bay") if group(w) != group("oak"))]
+    rare = [f"r{i}ing" for i in range(3000)]
+    first, second = [w for w in rare if seat(w) == seat(rare[-1])][-2:]
+    texts = [(i, " ".join(f"{before[k % 2]} {w}" for k, w in enumerate(rare) if w not in (first, second))) for i in range(1, 5)]
+    texts += [(100 + i, f"{before[0]} {first} {before[1]} {second}") for i in range(3)]
+    tried = [(1000 + 2 * i + j, f"{before[i]} {w}") for i in range(2) for j, w in enumerate((first, second))]
+    found = by_id(score_documents(spark, spark.createDataFrame(texts + tried, "doc_id long, text string")))
+    gain = found[1000].score - found[1001].score + found[1003].score - found[1002].score
+    assert gain > 0.5
+
+
+def test_language_model_shares_of_a_seat_add_up():
+    counts = np.array([[4, 0], [1, 2], [1, 0], [0, 0]])
+    weights = entropy_model.group_weight(counts.sum(axis=1)[:, None], counts)[:3].sum(axis=0)
+    row = {"group": 9, "tokens": 8, "distinct": 3, "weights": weights.tolist()}
+    words, kinds = entropy_model.Vocabulary.build([row], []), np.full(4, 1)
+    seats = np.full(4, entropy_model.SEATS - entropy_model.SHARED + 1)
+    for group in range(entropy_model.GROUPS):
+        shares = words.shares(kinds, seats, np.full(4, group), counts.sum(axis=1), counts[:, group])
+        assert math.isclose(shares.sum(), 1) and (shares > 0).all()
+
+
 def test_language_model_step_adds_up_repeated_features():
     rng, size = np.random.default_rng(3), 16
     start = rng.normal(0, 0.1, (2 * entropy_model.TEMPLATES * size, 4)).astype(np.float32)

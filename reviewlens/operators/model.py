@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -71,6 +72,22 @@ def fit_recommender(
     dropped at scoring time rather than given NaN predictions.  Without any rating the
     result is an :class:`EmptyModel`.
     """
+    # ALS passes over its input several times while it builds rating blocks; keep the
+    # triples materialised for the fit instead of re-running the encoding each time.
+    triples = _stored_triples(train)
+    try:
+        return _fit_triples(triples, rank, max_iter, reg, nonnegative, seed, blocks)
+    finally:
+        triples.unpersist()
+
+
+def _stored_triples(ratings: DataFrame) -> DataFrame:
+    return ratings.select("user_idx", "item_idx", "overall").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fit_triples(
+    triples: DataFrame, rank: int, max_iter: int, reg: float, nonnegative: bool, seed: int, blocks: int
+) -> ALSModel | EmptyModel:
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -85,13 +102,7 @@ def fit_recommender(
         ratingCol="overall",
         coldStartStrategy="drop",
     )
-    # ALS passes over its input several times while it builds rating blocks; keep the
-    # triples materialised for the fit instead of re-running the encoding each time.
-    triples = train.select("user_idx", "item_idx", "overall").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return EmptyModel.create(train.sparkSession) if triples.isEmpty() else als.fit(triples)
-    finally:
-        triples.unpersist()
+    return EmptyModel.create(triples.sparkSession) if triples.isEmpty() else als.fit(triples)
 
 
 def factor_table(model: ALSModel | EmptyModel, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -115,6 +126,7 @@ def search_parameters(
     ranks: Sequence[int] = (10, 25),
     regularizations: Sequence[float] = (0.03, 0.09, 0.3),
     blocks: int = BLOCKS,
+    parallel: int = 3,
 ) -> DataFrame:
     """Try every setting on ``validation`` and report the best one's error on ``test``.
 
@@ -122,14 +134,25 @@ def search_parameters(
     test_rmse``.  The lowest validation error wins, ties to the smaller rank, then the smaller
     regularization.  The winner is refitted on the fit and validation rows together; only
     then are test rows read.  One metrics row per setting visits the driver.
+
+    All settings read the same stored ratings.  ``parallel`` of them are fitted at a time: a
+    fit has no more tasks than ``blocks``, and most of these wait for the most popular item's.
     """
 
-    def error(train: DataFrame, held_out: DataFrame, rank: int, reg: float) -> Row:
-        return prediction_rmse(score(fit_recommender(train, rank, reg=reg, blocks=blocks), held_out)).first()
+    def error(triples: DataFrame, held_out: DataFrame, rank: int, reg: float) -> Row:
+        fitted = _fit_triples(triples, rank, MAX_ITER, reg, True, SEED, blocks)
+        return prediction_rmse(score(fitted, held_out)).first()
 
-    tried = {(rank, reg): error(fit, validation, rank, reg) for rank in sorted(ranks) for reg in sorted(regularizations)}
-    best = min(tried, key=lambda setting: (math.inf if tried[setting].rmse is None else tried[setting].rmse, setting))
-    final = error(fit.unionByName(validation), test, *best).rmse
+    settings = [(rank, reg) for rank in sorted(ranks) for reg in sorted(regularizations)]
+    known, checked = _stored_triples(fit), _stored_triples(validation)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            tried = dict(zip(settings, pool.map(lambda setting: error(known, checked, *setting), settings), strict=True))
+        best = min(tried, key=lambda setting: (math.inf if tried[setting].rmse is None else tried[setting].rmse, setting))
+        final = error(known.unionByName(checked), test, *best).rmse
+    finally:
+        known.unpersist()
+        checked.unpersist()
     rows = [(*setting, e.n, e.rmse, setting == best, final if setting == best else None) for setting, e in tried.items()]
     schema = "rank int, regularization double, n_validation bigint, validation_rmse double, chosen boolean, test_rmse double"
     return fit.sparkSession.createDataFrame(rows, schema)

@@ -268,6 +268,20 @@ def test_hit_report_matches_brute_force(spark, sf01, fitted):
         assert (row.precision, row.recall) == pytest.approx((hits / len(listed), hits / len(liked)))
 
 
+def test_parameter_search_computes_its_ratings_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def rating(i):
+        computed.add(1)
+        return float(1 + i % 5)
+
+    pairs = spark.range(0, 60, 1, 1).select((F.col("id") % 10).cast("int").alias("user_idx"), (F.col("id") % 6).cast("int").alias("item_idx"), "id")
+    fit = pairs.withColumn("overall", F.udf(rating, "double").asNondeterministic()("id"))
+    held_out = pairs.withColumn("overall", F.lit(3.0))
+    found = model.search_parameters(fit, held_out, held_out, ranks=(2, 3), regularizations=(0.1, 0.3), blocks=2).collect()
+    assert len(found) == 4 and computed.value == 60
+
+
 def test_parameter_search_reports_the_best_setting(spark, sf01):
     rows = jobs.model_parameter_search(spark, sf01).collect()
     assert {(r["rank"], r.regularization) for r in rows} == {(k, reg) for k in (10, 25) for reg in (0.03, 0.09, 0.3)}

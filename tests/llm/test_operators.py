@@ -173,6 +173,18 @@ def test_quality_vote_knows_words(spark):
     assert all(found[i].predicted == i % 2 for i in range(60, 80))
 
 
+@pytest.mark.parametrize("length", [1, 7, 8, 30])
+def test_suffix_order_groups_equal_strings(length):
+    draw = np.random.default_rng(length)
+    for size in (1, 2, 40, 300):
+        text = draw.choice([0, 1, 256], size)
+        order, classes = repeated_passages.repeat_classes(text, length)
+        strings = [tuple(text[(place + np.arange(length)) % size]) for place in order]
+        assert sorted(order) == list(range(size)) and strings == sorted(strings)
+        same = [a == b for a, b in zip(strings, strings[1:])]
+        assert same == (np.diff(classes) == 0).tolist()
+
+
 @pytest.mark.parametrize("task_contexts", [2, 10_000])
 def test_repeated_passages_match_brute_force(spark, rows, docs, no_docs, monkeypatch, task_contexts):
     monkeypatch.setattr(repeated_passages, "repeated_runs", partial(repeated_passages.repeated_runs, task_contexts=task_contexts))

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.checkpoints import work_dir
@@ -358,16 +358,19 @@ def chart_rows(reviews: DataFrame) -> DataFrame:
 MERGED_FIELDS = REVIEW_FIELDS + ["source_file"]
 
 
+def _latest(records: DataFrame, order: Column) -> DataFrame:
+    """The record of greatest ``order`` per review key, as ``w``; records without an order do not count."""
+    value = F.struct(*[F.col(c) for c in MERGED_FIELDS], "arrived_at", "feed_offset")
+    return records.groupBy(*REVIEW_KEY).agg(F.max_by(value, order).alias("w"))
+
+
 def feed_winners(records: DataFrame) -> DataFrame:
     """One record per review key among valid feed records: the latest arrival, ties to the higher offset.
 
     ``records`` are parsed feed rows with ``reason`` null, ``arrived_at`` and
     ``feed_offset``.  The choice is an aggregate (``max_by``), merged map-side.
     """
-    value = F.struct(*[F.col(c) for c in MERGED_FIELDS], "arrived_at", "feed_offset")
-    order = F.struct("arrived_at", "feed_offset")
-    best = records.groupBy(*REVIEW_KEY).agg(F.max_by(value, order).alias("w"))
-    return best.select("w.*")
+    return _latest(records, F.struct("arrived_at", "feed_offset")).select("w.*")
 
 
 def merge_feed(reviews: DataFrame, feed: DataFrame) -> DataFrame:
@@ -377,8 +380,9 @@ def merge_feed(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     included); each winning record replaces every row with its key.  Merging the
     same feed again gives the same table.
     """
-    records = feed_records(feed).where(F.col("reason").isNull())
-    winners = feed_winners(records)
+    # A filter on ``reason`` would move below the parser and parse each line again for every check.
+    order = F.when(F.col("reason").isNull(), F.struct("arrived_at", "feed_offset"))
+    winners = _latest(feed_records(feed), order).where("w is not null").select("w.*")
     kept = reviews.join(winners.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
     return kept.select(*MERGED_FIELDS).unionByName(winners.select(*MERGED_FIELDS))
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import row_bag
+from fixtures import plan_text, reviews_from, row_bag
 from reviewlens.plans import runs
 from reviewlens.schema import FEED_SCHEMA, REVIEW_SCHEMA
 from reviewlens.sources.json_lines import feed_records, parse_review_lines, read_reviews
@@ -121,6 +121,29 @@ def test_merge_is_idempotent(spark, data_root, scratch):
     assert row_bag(twice) == row_bag(stored)
 
 
+def test_merge_parses_no_line_in_a_filter(spark, odd):
+    # Filters evaluate a shared expression again for each of its uses.
+    merged = runs.merge_feed(read_table(spark, odd, "reviews"), read_table(spark, odd, "review_feed"))
+    conditions = [line for line in plan_text(merged).splitlines() if line.startswith("Condition")]
+    assert conditions and not any("parseJson" in line for line in conditions)
+
+
+def test_merge_ignores_unusable_lines(spark):
+    # Made-up lines: a key's later record without a usable rating, a key with such records alone, and no key.
+    lines = [
+        '{"asin": "A1", "reviewerID": "U1", "overall": 4.0, "unixReviewTime": 1}',
+        '{"asin": "A1", "reviewerID": "U1", "overall": "five", "unixReviewTime": 1}',
+        '{"asin": "A2", "reviewerID": "U2", "overall": null, "unixReviewTime": 1}',
+        '{"asin": "", "reviewerID": "U3", "overall": 1.0, "unixReviewTime": 1}',
+        "{broken",
+        None,
+    ]
+    stored = [("A1", "U1", 1.0, 1), ("A1", "U1", 1.0, 1), ("A2", "U2", 2.0, 1), ("", "U3", 3.0, 1), (None, None, 5.0, None), (None, None, 5.0, None)]
+    reviews = reviews_from(spark, [(*row, None) for row in stored]).withColumn("source_file", F.lit("a.json"))
+    merged = runs.merge_feed(reviews, feed_frame(spark, lines)).select("asin", "reviewerID", "overall", "unixReviewTime")
+    assert row_bag(merged) == collections.Counter([("A1", "U1", 4.0, 1), *stored[2:]])
+
+
 def _stage(spark, df, folder, parts):
     """Write the feed into ``parts`` files in offset order, one file per write."""
     pdf = df.orderBy("feed_offset").toPandas()

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same, duck
-from fixtures import reviews_from
+from fixtures import plan_text, reviews_from
 from reviewlens.operators import item_index, new_users, related_items, review_history, scoring
 from reviewlens.operators.rating_alerts import rating_alerts
 from reviewlens.operators.reliability import reviewer_reliability
@@ -54,6 +54,21 @@ def test_history_in_short_spans(spark, odd):
     assert_same(sessions, duck(odd), review_history.REVIEW_SESSIONS_SQL.replace("604800", "86400"))
 
 
+def test_sessions_read_the_reviews_once(spark, odd):
+    # Only the columns of sessions move, and no join brings their items back.
+    plan = plan_text(review_history.review_sessions(reviews_table(spark, odd)))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Scan") == 1 and "Join" not in tree
+
+
+def test_items_met_again_count_once_a_session(spark):
+    # Times in a gap of 10: a session over three spans, a pause, and a session with items of the first.
+    rows = [("a", 5), ("b", 8), ("b", 8), ("c", 14), ("a", 21), (None, 22), ("c", 22), ("d", 22), ("a", 32), (None, 33), ("d", 41)]
+    reviews = reviews_from(spark, [(i, u, None if t == 33 else 4.0, t, None) for u in ("u", "") for i, t in rows] + [("a", None, 1.0, 5, None), ("a", "u", 1.0, None, None), (None, "w", float("nan"), -1, None)])
+    found = {tuple(r) for r in review_history.review_sessions(reviews, 10).collect()}
+    assert found == {(u, *r) for u in ("u", "") for r in ((5, 22, 8, 4, 4.0), (32, 41, 3, 2, 4.0))} | {("w", -1, -1, 1, 0, None)}
+
+
 def test_times_beyond_64_bits_apart(spark):
     most = (1 << 63) - 1
     rows = [("i", "u", 5.0, t, None) for t in (-most - 1, -1, 0, 604798, 1209598, most)]

@@ -210,6 +210,48 @@ def test_leaked_items(spark, docs, rows, no_docs):
     assert leaked_items(spark, no_docs, benchmark).count() == 0 and leaked_items(spark, docs, benchmark.where("false")).count() == 0
 
 
+def best_windows(texts, item):
+    """Similarity and start of each text's best window, by a search over all of them."""
+    shingles = lambda text: collections.Counter(tuple(text[k : k + 5]) for k in range(len(text) - 4))
+    best = {}
+    for i, text in enumerate(texts):
+        for start in range(max(1, len(text) - len(item) + 1)):
+            own, theirs = shingles(text[start : start + len(item)]), shingles(item)
+            found = (own & theirs).total() / (own | theirs).total()
+            if found >= 0.8 and found > best.get(i, (0, 0))[0]:
+                best[i] = (found, start)
+    return best
+
+
+def test_leaked_items_with_repeated_shingles(spark):
+    # Made-up texts that have a phrase less or more often than the item; one lacks an id, one comes twice, and two share an id.
+    phrase = [f"p{k}" for k in range(7)]
+    rest = [f"r{k}" for k in range(60)]
+    item = [*phrase * 3, *rest]
+    texts = [[*phrase * 2, *rest], [*phrase * 5, *rest], ["x", *phrase * 3, *rest, "y"], [*phrase * 9]]
+    expected = best_windows(texts, item)
+    assert set(expected) == {0, 1, 2} and expected[0][0] < 1
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    made = spark.createDataFrame([*rows, rows[0], (3, rows[2][1]), (None, rows[1][1]), (None, None), (5, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (1, " ".join(item)), (None, " ".join(item))], "item_id int, text string")
+    found = leaked_items(spark, made, benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in found} == {(d, 1): expected[i] for d, i in ((0, 0), (1, 1), (2, 2), (3, 2), (None, 1))}
+    assert len(found) == 5
+
+
+def test_windows_stay_with_their_text(spark, docs, rows, capsys):
+    # There are many windows to a text, so moving texts is cheaper than moving the shingles of each window.
+    benchmark = spark.createDataFrame([(1, " ".join(dict(rows)[1].split()[100:140]))], "item_id int, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        leaked_items(spark, docs, benchmark).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert any("text_key#" in keys for keys in moved) and not any("start#" in keys for keys in moved)
+
+
 def test_leaked_items_in_another_order(spark):
     """Best windows against a search over all of them; the made-up leaks swap an item's parts."""
     item = [f"i{k}" for k in range(59)]
@@ -220,14 +262,7 @@ def test_leaked_items_in_another_order(spark):
     ]
     made = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
-    shingles = lambda text: collections.Counter(tuple(text[k : k + 5]) for k in range(len(text) - 4))
-    expected = {}
-    for i, text in enumerate(texts):
-        for start in range(max(1, len(text) - len(item) + 1)):
-            own, theirs = shingles(text[start : start + len(item)]), shingles(item)
-            found = (own & theirs).total() / (own | theirs).total()
-            if found >= 0.8 and found > expected.get(i, (0, 0))[0]:
-                expected[i] = (found, start)
+    expected = best_windows(texts, item)
     assert set(expected) == {0, 1, 3, 4, 5}
     assert {r.doc_id: (r.similarity, r.first_word) for r in leaked_items(spark, made, benchmark).collect()} == expected
 
